@@ -114,3 +114,71 @@ def with_quality_flags(raw: DataFrame, stats: DataFrame | None = None, min_minut
             "is_clean": F.col("is_valid") & F.coalesce(inlier(bound, min_minutes), F.lit(False)),
         }
     )
+
+
+def duration_histogram_counts(valid: DataFrame) -> DataFrame:
+    """Valid trips per whole-minute duration: the input of iterative trims.
+
+    One row per distinct duration, so repeated passes read a table as large as
+    the range of durations rather than the trips.
+    """
+    return valid.groupBy(F.col(DURATION).alias("d")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _moments(hist: DataFrame) -> tuple[int, int, int]:
+    exact = "decimal(38,0)"
+    n, d = F.col("n").cast(exact), F.col("d").cast(exact)
+    row = hist.agg(
+        F.coalesce(F.sum(n), F.lit(0).cast(exact)),
+        F.coalesce(F.sum(n * d), F.lit(0).cast(exact)),
+        F.coalesce(F.sum(n * d * d), F.lit(0).cast(exact)),
+    ).first()
+    return int(row[0]), int(row[1]), int(row[2])
+
+
+def _mean_sd(n: int, s1: int, s2: int) -> tuple[float | None, float | None]:
+    from fractions import Fraction
+    import math
+
+    if n == 0:
+        return None, None
+    mean = Fraction(s1, n)
+    if n < 2:
+        return float(mean), None
+    var = (Fraction(s2) - Fraction(s1 * s1, n)) / (n - 1)
+    return float(mean), math.sqrt(float(var))
+
+
+def converged_trim(valid: DataFrame, sigmas: float = SIGMAS, min_minutes: int = MIN_MINUTES, max_passes: int = 1000) -> DataFrame:
+    """Repeat the duration trim on the surviving trips until a pass removes nothing.
+
+    Works on the per-duration histogram with exact integer moments; each pass
+    is one small aggregate whose one-row result sets the next band. Returns
+    one row: passes that removed trips, and count, mean, sample deviation and
+    upper bound of the final set.
+    """
+    from fareflow.session import checkpoint_root
+
+    checkpoint_root(valid.sparkSession)
+    hist = duration_histogram_counts(valid).checkpoint()
+    current = hist
+    rounds = 0
+    n, s1, s2 = _moments(current)
+    mean, sd = _mean_sd(n, s1, s2)
+    for _ in range(max_passes):
+        if sd is None:
+            break
+        bound = mean + sigmas * sd
+        kept = hist.where(F.col("d").between(F.lit(min_minutes), F.lit(bound)))
+        kn, k1, k2 = _moments(kept)
+        if kn == n:
+            break
+        rounds += 1
+        current, n, s1, s2 = kept, kn, k1, k2
+        mean, sd = _mean_sd(n, s1, s2)
+    upper = None if sd is None else mean + sigmas * sd
+    spark = valid.sparkSession
+    return spark.createDataFrame(
+        [(rounds, n, mean, sd, upper)],
+        "rounds long, n_trips long, mean_duration_min double, stddev_duration_min double, upper_bound_min double",
+    )

@@ -222,3 +222,40 @@ def pending_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.file_row_audit(_tables(spark, tables_dir).trips)
+
+
+# ---------------------------------------------------------------- iterative, graph and approximate
+
+
+def converged_duration_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.converged_trim(_valid(_tables(spark, tables_dir)))
+
+
+def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fareflow.operators.graph import zone_flow_rank as rank
+
+    return rank(_clean(_tables(spark, tables_dir)))
+
+
+def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fareflow.operators.approx import duration_quantiles
+
+    return duration_quantiles(_clean(_tables(spark, tables_dir)))
+
+
+def approx_distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fareflow.operators.approx import distinct_routes_by_month
+
+    return distinct_routes_by_month(_valid(_tables(spark, tables_dir), with_month=True))
+
+
+def approx_zone_fare_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fareflow.operators.approx import zone_fare_medians
+
+    return zone_fare_medians(_clean(_tables(spark, tables_dir)))
+
+
+def approx_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fareflow.operators.approx import top_routes
+
+    return top_routes(_valid(_tables(spark, tables_dir)))

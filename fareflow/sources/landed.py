@@ -60,7 +60,7 @@ def schema_drift(catalog: DataFrame) -> DataFrame:
     ).where(F.col("file_name") != F.col("base_file"))
 
     def first_match(b):
-        return F.element_at(F.filter("cols", lambda f: f["key"] == b["key"]), 1)
+        return F.try_element_at(F.filter("cols", lambda f: f["key"] == b["key"]), F.lit(1))
 
     per_base = F.transform(
         "base_cols",
@@ -190,8 +190,8 @@ def landed_file_name() -> F.Column:
     """
     path = F.col("_metadata.file_path")
     parts = F.split(path, "/")
-    last = F.element_at(parts, -1)
-    parent = F.element_at(parts, -2)
+    last = F.try_element_at(parts, F.lit(-1))
+    parent = F.try_element_at(parts, F.lit(-2))
     return F.when(last.startswith("part-"), parent).otherwise(last)
 
 
@@ -219,3 +219,45 @@ def conform_landed_files(spark: SparkSession, landing_dir: str, catalog: DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+LANDED_SCHEMA_PROFILE_SQL = """
+SELECT file_name, CAST(pos AS BIGINT) AS column_position, c.name AS column_name, c.physical_type
+FROM (SELECT file_name, unnest(file_columns) AS c, unnest(generate_series(1, len(file_columns))) AS pos
+      FROM landed_files)
+ORDER BY file_name, column_position
+"""
+
+SCHEMA_DRIFT_CHECK_SQL = """
+WITH c2 AS (
+  SELECT file_name, c.name AS name, lower(c.name) AS key, c.physical_type AS t
+  FROM (SELECT file_name, unnest(file_columns) AS c FROM landed_files)
+),
+bf AS (SELECT file_name FROM landed_files ORDER BY trip_month NULLS LAST, file_name LIMIT 1),
+base AS (SELECT * FROM c2 WHERE file_name = (SELECT file_name FROM bf)),
+files AS (SELECT file_name FROM landed_files WHERE file_name <> (SELECT file_name FROM bf))
+SELECT c.file_name, b.name AS column_name, 'type' AS drift_kind, b.t AS baseline_type, c.t AS file_type
+FROM c2 c JOIN base b ON c.key = b.key JOIN files f ON f.file_name = c.file_name WHERE c.t <> b.t
+UNION ALL
+SELECT c.file_name, b.name, 'name_case', b.t, c.t
+FROM c2 c JOIN base b ON c.key = b.key JOIN files f ON f.file_name = c.file_name WHERE c.name <> b.name
+UNION ALL
+SELECT f.file_name, b.name, 'missing', b.t, NULL
+FROM files f, base b
+WHERE NOT EXISTS (SELECT 1 FROM c2 c WHERE c.file_name = f.file_name AND c.key = b.key)
+UNION ALL
+SELECT c.file_name, c.name, 'extra', NULL, c.t
+FROM c2 c JOIN files f ON f.file_name = c.file_name
+WHERE NOT EXISTS (SELECT 1 FROM base b WHERE b.key = c.key)
+"""
+
+PENDING_MONTHS_SQL = """
+SELECT file_name, trip_month, landed_at,
+  CASE WHEN loaded_at IS NULL THEN 'never_loaded' ELSE 'landed_again' END AS reason
+FROM landed_files WHERE loaded_at IS NULL OR loaded_at < landed_at
+ORDER BY trip_month, file_name
+"""
+
+FILE_ROW_AUDIT_SQL = """
+SELECT source_file AS filename, COUNT(*) AS rows FROM taxi_trips GROUP BY 1 ORDER BY 1
+"""

@@ -96,3 +96,8 @@ def zones_path(root: str) -> str:
 
 def catalog_path(root: str) -> str:
     return _join(root, CATALOG_FILE)
+
+
+LOAD_ZONES_SQL = """
+SELECT CAST(LocationID AS BIGINT) AS LocationID, Borough, Zone, service_zone FROM taxi_zones
+"""
