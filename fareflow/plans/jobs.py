@@ -259,3 +259,53 @@ def approx_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     from fareflow.operators.approx import top_routes
 
     return top_routes(_valid(_tables(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- warehouse lifecycle
+
+
+def _warehouse(spark: SparkSession, root: str | None):
+    from fareflow.plans.warehouse import Warehouse
+    from fareflow.session import scratch_folder
+
+    return Warehouse(spark, root or scratch_folder(spark, "warehouse"))
+
+
+def warehouse_main_run(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Build missing or incomplete tables (profiling the inputs first), then export the reports."""
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, warehouse_root)
+    wh.ensure_built(t.trips, t.catalog, t.zones)
+    return wh.export_reports()
+
+
+def export_reports(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Export the seven reports of the warehouse, building it first if it is incomplete."""
+    return warehouse_main_run(spark, tables_dir, warehouse_root)
+
+
+def full_refresh(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Rebuild every table from every landed file, export the reports, and count the tables."""
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, warehouse_root)
+    wh.refresh(t.trips, t.catalog, t.zones)
+    wh.export_reports()
+    return wh.table_counts()
+
+
+def incremental_month_ingest(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load the pending monthly files into the warehouse, replacing only their months.
+
+    Without ``warehouse_root`` a new warehouse is first built from the files
+    the catalog records as loaded, which is the state the catalog describes.
+    """
+    from pyspark.sql import functions as F
+
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, warehouse_root)
+    if warehouse_root is None:
+        loaded_files = t.catalog.where(F.col("loaded_at").isNotNull())
+        wh.ensure_built(t.trips, loaded_files, t.zones)
+    pending = [r["file_name"] for r in landed.pending_files(t.catalog, wh.load_log()).collect()]
+    wh.ingest(t.trips, t.catalog, pending)
+    return wh.month_counts()
