@@ -309,3 +309,89 @@ def incremental_month_ingest(spark: SparkSession, tables_dir: str, warehouse_roo
     pending = [r["file_name"] for r in landed.pending_files(t.catalog, wh.load_log()).collect()]
     wh.ingest(t.trips, t.catalog, pending)
     return wh.month_counts()
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_out(spark: SparkSession, purpose: str) -> str:
+    from fareflow.session import scratch_folder
+
+    return scratch_folder(spark, purpose)
+
+
+def _trip_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fareflow.sources.tables import TRIPS_FILE
+    from fareflow.streaming import jobs as streaming
+
+    return streaming.trip_stream(spark, tables_dir, file_glob=TRIPS_FILE)
+
+
+def streaming_trip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw rows into the trips table and quarantine; returns the trips table."""
+    from fareflow.sources.schema import TRIP_COLUMNS
+    from fareflow.streaming import jobs as streaming
+
+    out = _stream_out(spark, "stream-trips")
+    trips_path, _ = streaming.ingest_trips(_trip_stream(spark, tables_dir), _tables(spark, tables_dir).catalog, out)
+    return spark.read.parquet(trips_path).select(*TRIP_COLUMNS)
+
+
+def streaming_hourly_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fareflow.streaming import jobs as streaming
+
+    return streaming.hourly_windows(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-hourly"))
+
+
+def streaming_zone_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fareflow.streaming import jobs as streaming
+
+    return streaming.zone_totals(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-zones"))
+
+
+def streaming_airport_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fareflow.streaming import jobs as streaming
+
+    return streaming.airport_share(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-airport"))
+
+
+def streaming_duration_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the duration statistics of the table, then flag arriving anomalous trips against them."""
+    from fareflow.streaming import jobs as streaming
+
+    out = _stream_out(spark, "stream-alerts")
+    cleaning.duration_stats(_valid(_tables(spark, tables_dir))).coalesce(1).write.mode("errorifexists").parquet(
+        f"{out}/stats"
+    )
+    stored = spark.read.parquet(f"{out}/stats")
+    path = streaming.duration_alerts(_trip_stream(spark, tables_dir), stored, out)
+    return spark.read.parquet(path)
+
+
+def streaming_raw_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fareflow.sources.schema import RAW_TRIP_COLUMNS
+    from fareflow.streaming import jobs as streaming
+
+    path = streaming.dedup_raw(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-dedup"))
+    return spark.read.parquet(path).select(*RAW_TRIP_COLUMNS)
+
+
+def streaming_pickup_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fareflow.streaming import jobs as streaming
+
+    path = streaming.pickup_events(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-pickups"))
+    return streaming.pickup_sessions(spark, path)
+
+
+def streaming_file_ingest(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Watch the landing catalog and ingest each newly landed file into the warehouse."""
+    from fareflow.sources.tables import CATALOG_FILE
+    from fareflow.streaming import jobs as streaming
+
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, warehouse_root)
+    if "zones" not in wh.state()["tables"]:
+        wh.write_zones(t.zones)
+    catalog = streaming.catalog_stream(spark, tables_dir, file_glob=CATALOG_FILE)
+    streaming.ingest_landed_files(catalog, t.trips, wh, f"{wh.root}/_checkpoints/catalog")
+    return wh.month_counts()

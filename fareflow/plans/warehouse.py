@@ -208,12 +208,16 @@ class Warehouse:
 
     # ------------------------------------------------------------ writers
 
-    def write_trips(self, raw: DataFrame, catalog: DataFrame, files: list[str] | None = None) -> list[str]:
+    def write_trips(
+        self, raw: DataFrame, catalog: DataFrame, files: list[str] | None = None, drop_missing: bool = True
+    ) -> list[str]:
         """Validate the rows of ``files`` (default: every catalogued file) into new month snapshots.
 
-        Replaces exactly the months of those files, and drops months whose
-        file left the catalog. Invalid rows go to the quarantine beside it.
-        Commits only after both writes succeed; returns the months written.
+        Replaces exactly the months of those files. With ``drop_missing`` the
+        catalog is taken as complete and months whose file left it are
+        dropped; without it, the catalog may list only the arriving files and
+        every other month is kept. Invalid rows go to the quarantine beside
+        it. Commits only after both writes succeed; returns the months written.
         """
         current = catalog_files(catalog)
         names = sorted(current) if files is None else sorted(set(files) & set(current))
@@ -221,7 +225,11 @@ class Warehouse:
         tables = st["tables"]
         old = tables.get("trips", {}).get("months", {})
         old_q = tables.get("quarantine", {}).get("months", {})
-        keep_months = {m["month"] for n, m in current.items() if n not in names}
+        replaced = {current[n]["month"] for n in names}
+        if drop_missing:
+            keep_months = {m["month"] for n, m in current.items() if n not in names}
+        else:
+            keep_months = set(old) - replaced
         months_now = {m: info for m, info in old.items() if m in keep_months}
         quarantine_now = {m: info for m, info in old_q.items() if m in keep_months}
         if names:
@@ -339,9 +347,9 @@ class Warehouse:
         self.write_clean()
         self.write_zones(zones)
 
-    def ingest(self, raw: DataFrame, catalog: DataFrame, files: list[str]) -> list[str]:
+    def ingest(self, raw: DataFrame, catalog: DataFrame, files: list[str], drop_missing: bool = True) -> list[str]:
         """Replace the months of ``files`` in trips, then rebuild statistics and trips_clean."""
-        months = self.write_trips(raw, catalog, files)
+        months = self.write_trips(raw, catalog, files, drop_missing)
         if months:
             self.write_stats()
             self.write_clean()
@@ -427,3 +435,37 @@ class Warehouse:
             .unionByName(c.select(F.lit("trips_clean").alias("table_name"), "source_month", "row_count"))
             .orderBy("table_name", "source_month")
         )
+
+
+# Reference statements in DuckDB for the results of the lifecycle jobs.
+MONTH_COUNTS_SQL = reports.CLEAN_TRIPS_SQL + """
+SELECT v.source_month, COUNT(*) AS trip_rows,
+  COUNT(*) FILTER (WHERE v.trip_duration_min BETWEEN 1 AND s.upper_bound_min) AS clean_rows
+FROM valid v, stats s GROUP BY v.source_month ORDER BY v.source_month
+"""
+
+TABLE_COUNTS_SQL = reports.CLEAN_TRIPS_SQL + """
+SELECT 'trips' AS table_name, (SELECT COUNT(*) FROM valid) AS row_count
+UNION ALL SELECT 'trips_clean', (SELECT COUNT(*) FROM clean)
+UNION ALL SELECT 'zones', (SELECT COUNT(*) FROM taxi_zones)
+"""
+
+TABLE_MONTH_COUNTS_SQL = reports.CLEAN_TRIPS_SQL + """
+SELECT 'trips' AS table_name, source_month, COUNT(*) AS row_count FROM valid GROUP BY 2
+UNION ALL SELECT 'trips_clean', source_month, COUNT(*) FROM clean GROUP BY 2
+ORDER BY 1, 2
+"""
+
+_REPORT_SQL = {
+    "q1_demand_pattern": reports.HOURLY_DEMAND_SQL,
+    "q2_revenue_zone": reports.ZONE_REVENUE_EFFICIENCY_SQL,
+    "q3_tip_analysis": reports.TIP_BY_HOUR_PAYMENT_SQL,
+    "q4_anomaly_detection": reports.DURATION_ANOMALIES_SQL,
+    "q5_weekday_weekend": reports.WEEKDAY_WEEKEND_SUMMARY_SQL,
+    "q6_airport_compare": reports.AIRPORT_COMPARISON_SQL,
+    "q6_airport_zone": reports.AIRPORT_ZONE_DETAIL_SQL,
+}
+REPORT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({_REPORT_SQL[name]})"
+    for name in REPORT_NAMES
+)
