@@ -57,13 +57,28 @@ def trips_table(valid: DataFrame) -> DataFrame:
 def duration_stats(valid: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """One row: ``n_trips``, mean, sample deviation and upper bound of duration.
 
+    Durations are whole minutes, so the count, sum and sum of squares are
+    summed exactly (as decimals) and each statistic is rounded once at the
+    end. The row is therefore the same whatever the partitioning or the
+    order rows arrive in, which keeps incremental and full builds equal.
     The deviation is NULL for fewer than two trips, and so is the bound.
     """
-    d = F.col(DURATION)
-    return valid.agg(
+    exact = "decimal(38,0)"
+    d = F.col(DURATION).cast("decimal(20,0)")
+    sums = valid.agg(
         F.count(F.lit(1)).alias("n_trips"),
-        F.avg(d).alias("mean_duration_min"),
-        F.stddev_samp(d).alias("stddev_duration_min"),
+        F.sum(d).cast(exact).alias("_s1"),
+        F.sum(d * d).cast(exact).alias("_s2"),
+    )
+    n = F.col("n_trips")
+    # n * sum((d - mean)^2), exact in integers.
+    m2 = F.col("_s2") * n.cast("decimal(20,0)") - F.col("_s1") * F.col("_s1")
+    mean = F.when(n > 0, F.col("_s1").cast("double") / n.cast("double"))
+    sd = F.when(n > 1, F.sqrt(m2.cast("double") / (n.cast("double") * (n - 1).cast("double"))))
+    return sums.select(
+        "n_trips",
+        mean.alias("mean_duration_min"),
+        sd.alias("stddev_duration_min"),
     ).withColumn(
         "upper_bound_min",
         F.col("mean_duration_min") + F.lit(sigmas) * F.col("stddev_duration_min"),
