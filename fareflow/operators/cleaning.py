@@ -64,11 +64,14 @@ def duration_stats(valid: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     The deviation is NULL for fewer than two trips, and so is the bound.
     """
     exact = "decimal(38,0)"
-    d = F.col(DURATION).cast("decimal(20,0)")
-    sums = valid.agg(
-        F.count(F.lit(1)).alias("n_trips"),
-        F.sum(d).cast(exact).alias("_s1"),
-        F.sum(d * d).cast(exact).alias("_s2"),
+    # Trips per distinct duration first: a partial hash aggregate on one long
+    # key, so the exact decimal arithmetic only runs over the small histogram.
+    hist = valid.groupBy(F.col(DURATION).alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
+    n_d = F.col("_n").cast("decimal(20,0)") * F.col("_d").cast("decimal(20,0)")
+    sums = hist.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_trips"),
+        F.sum(n_d).cast(exact).alias("_s1"),
+        F.sum(n_d * F.col("_d").cast("decimal(20,0)")).cast(exact).alias("_s2"),
     )
     n = F.col("n_trips")
     # n * sum((d - mean)^2), exact in integers.

@@ -51,10 +51,16 @@ class CommitLog:
             return None
         return rows[0]["seq"], json.loads(rows[0]["doc"])
 
-    def commit(self, doc: dict[str, Any]) -> int:
-        """Append ``doc`` as the newest version; returns its sequence number."""
-        last = self.latest()
-        seq = 0 if last is None else last[0] + 1
+    def commit(self, doc: dict[str, Any], after: int | None = None) -> int:
+        """Append ``doc`` as the newest version; returns its sequence number.
+
+        ``after`` is the sequence number the writer last read, which saves
+        reading the log again.
+        """
+        if after is None:
+            last = self.latest()
+            after = -1 if last is None else last[0]
+        seq = after + 1
         run = new_run_id()
         record = self.spark.createDataFrame([(seq, run, json.dumps(doc, sort_keys=True))], _RECORD_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/{seq:012d}-{run}")

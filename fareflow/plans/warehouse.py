@@ -103,15 +103,23 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = CommitLog(spark, self.root)
+        self._latest: tuple[int, dict[str, Any]] | None = None
 
     # ------------------------------------------------------------ state
 
     def state(self) -> dict[str, Any]:
-        latest = self.log.latest()
-        return {"tables": {}, "loaded": {}} if latest is None else latest[1]
+        """A copy of the newest committed state.
+
+        Read from the commit log once, then kept in step with this object's
+        own commits (one writer per warehouse at a time).
+        """
+        if self._latest is None:
+            self._latest = self.log.latest() or (-1, {"tables": {}, "loaded": {}})
+        return json.loads(json.dumps(self._latest[1]))
 
     def _commit(self, state: dict[str, Any]) -> None:
-        self.log.commit(state)
+        seq = self.log.commit(state, after=self._latest[0] if self._latest else None)
+        self._latest = (seq, json.loads(json.dumps(state)))
 
     def _folder(self, table: str) -> str:
         return f"{self.root}/{table}/{new_run_id()}"
