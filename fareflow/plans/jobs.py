@@ -395,3 +395,47 @@ def streaming_file_ingest(spark: SparkSession, tables_dir: str, warehouse_root:
     catalog = streaming.catalog_stream(spark, tables_dir, file_glob=CATALOG_FILE)
     streaming.ingest_landed_files(catalog, t.trips, wh, f"{wh.root}/_checkpoints/catalog")
     return wh.month_counts()
+
+
+# ---------------------------------------------------------------- models
+
+
+def fare_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the charge model on early months, save it, and score the later months."""
+    from fareflow.plans import models
+    from fareflow.session import scratch_folder
+
+    path = model_path or scratch_folder(spark, "fare-model")
+    return models.fare_model(_clean(_tables(spark, tables_dir), with_month=True), path)
+
+
+def tip_propensity_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the tip-propensity model on early months, save it, and score the later months."""
+    from fareflow.plans import models
+    from fareflow.session import scratch_folder
+
+    path = model_path or scratch_folder(spark, "tip-model")
+    return models.tip_propensity_model(_clean(_tables(spark, tables_dir), with_month=True), path)
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly clean-trip forecast per pickup zone for the week after the catalogued months."""
+    from fareflow.plans import models
+
+    t = _tables(spark, tables_dir)
+    return models.seasonal_forecast(_clean(t), models.data_end(t.catalog))
+
+
+def zone_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments of pickup zones by hourly demand shape, charge and tipping."""
+    from fareflow.plans import models
+
+    t = _tables(spark, tables_dir)
+    return models.zone_segments(_clean(t), t.zones)
+
+
+def trip_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joint robust anomaly score of duration, distance and charge for every valid trip."""
+    from fareflow.plans import models
+
+    return models.trip_anomaly_scores(_valid(_tables(spark, tables_dir)))
