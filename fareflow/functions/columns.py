@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # Payment codes and their report labels; any other code, NULL included, is 'Other'.
 PAYMENT_LABELS = {1: "Credit Card", 2: "Cash", 3: "No Charge", 4: "Dispute"}
@@ -90,6 +91,37 @@ def unguarded_tip_percent(tip: Column | str, fare: Column | str) -> Column:
     return F.try_divide(_col(tip), _col(fare)) * F.lit(100)
 
 
+# Stored amounts, distances and minutes are summed at this fixed point: six
+# decimals, up to a trillion per value.
+MEAN_DECIMAL = DecimalType(24, 6)
+
+
+def rounded_mean(x: Column | str, digits: int = 2) -> Column:
+    """Mean of a stored quantity (an amount, a distance, minutes), rounded halves away from zero.
+
+    An aggregate. Values are summed as decimals, so the mean does not depend on
+    the order partial sums meet in: 740.25 over 30 trips is exactly 24.675 and
+    always reports 24.68, where a floating-point sum can land on either side of
+    the half. The sum stays a compact decimal, so the aggregate keeps its
+    map-side partial step and code generation.
+    """
+    c = _col(x).cast(MEAN_DECIMAL)
+    return F.round(F.try_divide(F.sum(c), F.count(c)), digits).cast("double")
+
+
+def rounded_mean_sql(x: str, digits: int = 2) -> str:
+    """The same mean in DuckDB SQL, for reference statements.
+
+    DuckDB divides decimals in floating point; the quotient is within one unit
+    in the last place of the exact mean, so it is pinned to nine decimals before
+    the decimal rounding.
+    """
+    return (
+        f"CAST(ROUND(CAST(SUM(CAST({x} AS DECIMAL(24, 6))) / COUNT({x}) AS DECIMAL(38, 9)), {digits})"
+        " AS DOUBLE)"
+    )
+
+
 def round_half_away(x: Column | str, digits: int = 2) -> Column:
     """Round a double to ``digits`` places, halves away from zero.
 
