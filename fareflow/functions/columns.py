@@ -122,6 +122,24 @@ def rounded_mean_sql(x: str, digits: int = 2) -> str:
     )
 
 
+def rounded_ratio_of_sums(num: Column | str, den: Column | str, digits: int = 2) -> Column:
+    """``sum(num) / sum(den)`` rounded halves away from zero; NULL when the denominator sums to zero.
+
+    An aggregate. Both sums are decimal, so the ratio is decided exactly, as in
+    ``rounded_mean``.
+    """
+    n, d = F.sum(_col(num).cast(MEAN_DECIMAL)), F.sum(_col(den).cast(MEAN_DECIMAL))
+    return F.round(F.try_divide(n, d), digits).cast("double")
+
+
+def rounded_ratio_of_sums_sql(num: str, den: str, digits: int = 2) -> str:
+    """The same ratio in DuckDB SQL, for reference statements."""
+    return (
+        f"CAST(ROUND(CAST(SUM(CAST({num} AS DECIMAL(24, 6))) / NULLIF(SUM(CAST({den} AS DECIMAL(24, 6))), 0)"
+        f" AS DECIMAL(38, 9)), {digits}) AS DOUBLE)"
+    )
+
+
 def round_half_away(x: Column | str, digits: int = 2) -> Column:
     """Round a double to ``digits`` places, halves away from zero.
 

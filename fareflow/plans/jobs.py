@@ -168,6 +168,20 @@ def unmatched_zone_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.unmatched_zone_ids(_clean(t), t.zones)
 
 
+def fare_per_mile_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare per mile of clean trips per delivered month and pickup zone."""
+    t = _tables(spark, tables_dir)
+    return reports.fare_per_mile_by_zone(_clean(t, with_month=True), t.zones)
+
+
+def vendor_store_and_forward_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of delivered rows held in the vehicle before sending, per vendor and month."""
+    from fareflow.operators.joins import with_source_month
+
+    t = _tables(spark, tables_dir)
+    return reports.vendor_store_and_forward_share(with_source_month(t.trips, t.catalog))
+
+
 # ---------------------------------------------------------------- quality audits
 
 
@@ -224,6 +238,12 @@ def file_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.file_row_audit(_tables(spark, tables_dir).trips)
 
 
+def landing_delay_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows delivered and days from month close to landing and loading, per landed file."""
+    t = _tables(spark, tables_dir)
+    return landed.landing_delay(t.catalog, t.trips)
+
+
 # ---------------------------------------------------------------- iterative, graph and approximate
 
 

@@ -138,6 +138,32 @@ def file_row_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def landing_delay(catalog: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per landed file: rows delivered and whole days from the close of its month to landing and to loading.
+
+    A month closes at midnight on the first day of the next month, so a file
+    landing that day has a delay of 0. ``load_delay_days`` is NULL for a file
+    never loaded. Rows are counted per file with a partial aggregate before
+    the shuffle; the catalog then meets one row per file, and a file with no
+    rows counts 0. Rows naming a file the catalog lacks are not reported here.
+    """
+    rows = raw.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("_rows"))
+    closed = F.add_months(F.col("trip_month"), 1)
+    return (
+        catalog.join(rows, "file_name", "left")
+        .select(
+            "file_name",
+            "trip_month",
+            "landed_at",
+            "loaded_at",
+            F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("rows_delivered"),
+            F.datediff(F.to_date("landed_at"), closed).cast("long").alias("landing_delay_days"),
+            F.datediff(F.to_date("loaded_at"), closed).cast("long").alias("load_delay_days"),
+        )
+        .orderBy(F.col("trip_month").asc_nulls_last(), "file_name")
+    )
+
+
 # Physical Parquet types a landed column may carry, as Spark reads them.
 _TIMESTAMP_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
@@ -261,3 +287,12 @@ ORDER BY trip_month, file_name
 FILE_ROW_AUDIT_SQL = """
 SELECT source_file AS filename, COUNT(*) AS rows FROM taxi_trips GROUP BY 1 ORDER BY 1
 """
+
+LANDING_DELAY_BY_FILE_SQL = """
+WITH r AS (SELECT source_file AS file_name, COUNT(*) AS n FROM taxi_trips GROUP BY 1)
+SELECT l.file_name, l.trip_month, l.landed_at, l.loaded_at, COALESCE(r.n, 0) AS rows_delivered,
+  date_diff('day', CAST(l.trip_month + INTERVAL 1 MONTH AS DATE), CAST(l.landed_at AS DATE)) AS landing_delay_days,
+  date_diff('day', CAST(l.trip_month + INTERVAL 1 MONTH AS DATE), CAST(l.loaded_at AS DATE)) AS load_delay_days
+FROM landed_files l LEFT JOIN r ON l.file_name = r.file_name
+ORDER BY l.trip_month NULLS LAST, l.file_name
+"""
