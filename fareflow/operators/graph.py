@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareflow.operators.joins import broadcast_if_small
+from fareflow.operators.joins import DEFAULT_BROADCAST_ROWS
 from fareflow.session import checkpoint_root
 
 
@@ -57,31 +57,25 @@ def pagerank(
     if n == 0:
         return spark.createDataFrame([], "node long, score double")
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
+    # The score vector has one row per node; whether it may be broadcast is
+    # decided once from the node count, not re-checked every step.
+    spread = F.broadcast if n <= DEFAULT_BROADCAST_ROWS else (lambda df: df)
     base = (1.0 - damping) / n
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_steps):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-        small = broadcast_if_small(ranks.select(F.col("node").alias("src"), "score"))
-        contrib = norm.join(small, "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("p") * F.col("score")).alias("c")
-        )
+        contrib = norm.join(spread(ranks.select(F.col("node").alias("src"), "score")), "src").groupBy(
+            F.col("dst").alias("node")
+        ).agg(F.sum(F.col("p") * F.col("score")).alias("c"))
+        score = F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))
         new = (
             ranks.join(contrib, "node", "left")
-            .select(
-                "node",
-                "has_out",
-                (
-                    F.lit(base)
-                    + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))
-                ).alias("score"),
-                F.abs(
-                    F.lit(base)
-                    + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))
-                    - F.col("score")
-                ).alias("change"),
-            )
+            .select("node", "has_out", score.alias("score"), F.abs(score - F.col("score")).alias("change"))
             .checkpoint()
         )
-        delta = new.agg(F.max("change")).first()[0]
+        # One pass gives both the convergence test and the next step's dangling mass.
+        delta, dangling = new.agg(
+            F.max("change"), F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))
+        ).first()
         ranks = new.drop("change")
         if delta is None or delta < tol:
             break
