@@ -48,12 +48,24 @@ def write_report_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_back_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Rows per exported report, read back from the written files."""
+def read_back_counts(
+    spark: SparkSession, paths: dict[str, str], columns: dict[str, list[str]] | None = None
+) -> DataFrame:
+    """Rows per exported report, read back from the written files.
+
+    With the reports' ``columns`` known, the files are read with that header
+    as an all-text schema, which spares one schema-reading job per file.
+    """
     names = spark.createDataFrame([(n,) for n in paths], "report_name string")
-    parts = [
-        spark.read.option("header", True).csv(p).select(F.lit(n).alias("report_name")) for n, p in paths.items()
-    ]
+    known = columns or {}
+
+    def _read(name: str, path: str) -> DataFrame:
+        reader = spark.read.option("header", True)
+        if name in known:
+            reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in known[name]]))
+        return reader.csv(path).select(F.lit(name).alias("report_name"))
+
+    parts = [_read(n, p) for n, p in paths.items()]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)

@@ -43,7 +43,7 @@ from fareflow.operators import cleaning, quality
 from fareflow.operators.joins import with_source_month
 from fareflow.plans import reports
 from fareflow.plans.snapshots import CommitLog
-from fareflow.session import new_run_id
+from fareflow.session import new_run_id, run_concurrently
 from fareflow.sources import landed
 from fareflow.sources.schema import RAW_TRIP_SCHEMA, STATS_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
 
@@ -244,14 +244,23 @@ class Warehouse:
             subset = raw.where(F.col("source_file").isin(names))
             lookup = catalog.where(F.col("file_name").isin(names))
             trips_dir, q_dir = self._folder("trips"), self._folder("quarantine")
-            cleaning.trips_table(cleaning.valid_trips(subset, lookup)).write.partitionBy("source_month").mode(
-                "errorifexists"
-            ).parquet(trips_dir)
-            with_source_month(quality.quarantine(subset), lookup).write.partitionBy("source_month").mode(
-                "errorifexists"
-            ).parquet(q_dir)
-            counts = self._month_counts(trips_dir, TRIP_SCHEMA)
-            q_counts = self._month_counts(q_dir, QUARANTINE_SCHEMA)
+            valid = cleaning.trips_table(cleaning.valid_trips(subset, lookup))
+            rejected = with_source_month(quality.quarantine(subset), lookup)
+            run_concurrently(
+                {
+                    "trips": lambda: valid.write.partitionBy("source_month").mode("errorifexists").parquet(trips_dir),
+                    "quarantine": lambda: rejected.write.partitionBy("source_month")
+                    .mode("errorifexists")
+                    .parquet(q_dir),
+                }
+            )
+            found = run_concurrently(
+                {
+                    "trips": lambda: self._month_counts(trips_dir, TRIP_SCHEMA),
+                    "quarantine": lambda: self._month_counts(q_dir, QUARANTINE_SCHEMA),
+                }
+            )
+            counts, q_counts = found["trips"], found["quarantine"]
             for name in names:
                 month = current[name]["month"]
                 months_now[month] = {
@@ -316,8 +325,15 @@ class Warehouse:
     def write_input_profile(self, raw: DataFrame, catalog: DataFrame) -> str:
         """Store the landed schema profile and the per-file row audit of the inputs."""
         folder = self._folder("audit")
-        landed.schema_profile(catalog).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/schema_profile")
-        landed.file_row_audit(raw).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/file_rows")
+        profile, file_rows = landed.schema_profile(catalog), landed.file_row_audit(raw)
+        run_concurrently(
+            {
+                "schema_profile": lambda: profile.coalesce(1)
+                .write.mode("errorifexists")
+                .parquet(f"{folder}/schema_profile"),
+                "file_rows": lambda: file_rows.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/file_rows"),
+            }
+        )
         st = self.state()
         st["audit"] = {"dir": folder}
         self._commit(st)
@@ -390,16 +406,16 @@ class Warehouse:
         from fareflow.session import checkpoint_root
 
         checkpoint_root(self.spark)
-        computed = {name: df.checkpoint() for name, df in self.reports().items()}
+        computed = run_concurrently({name: df.checkpoint for name, df in self.reports().items()})
         folder = self._folder("exports")
-        paths = {}
-        for name in REPORT_NAMES:
-            paths[name] = f"{folder}/{name}"
-            write_report_csv(computed[name], paths[name])
+        paths = {name: f"{folder}/{name}" for name in REPORT_NAMES}
+        run_concurrently(
+            {name: (lambda df=computed[name], path=paths[name]: write_report_csv(df, path)) for name in REPORT_NAMES}
+        )
         st = self.state()
         st["export"] = {"dir": folder, "reports": paths}
         self._commit(st)
-        return read_back_counts(self.spark, paths)
+        return read_back_counts(self.spark, paths, {name: computed[name].columns for name in REPORT_NAMES})
 
     def current_export(self) -> dict[str, str]:
         return self.state().get("export", {}).get("reports", {})

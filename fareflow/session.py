@@ -9,10 +9,19 @@ replaced by a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+R = TypeVar("R")
+
+# Independent jobs submitted together; each is a full Spark job, so a handful
+# of driver threads is enough to keep the cluster's slots busy.
+MAX_CONCURRENT_JOBS = 8
+
 # Settings that suit these jobs at any scale: adaptive execution re-plans
 # joins and partition counts at run time and splits skewed shuffle partitions.
 RECOMMENDED_CONF = {
@@ -59,3 +68,18 @@ def new_run_id() -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_root(spark)}/{purpose}-{new_run_id()}"
+
+
+def run_concurrently(tasks: dict[str, Callable[[], R]], max_workers: int = MAX_CONCURRENT_JOBS) -> dict[str, R]:
+    """Run independent Spark actions from driver threads and return their results by name.
+
+    Small jobs (a report aggregate, a one-file CSV write) each leave most task
+    slots idle; submitted together, the scheduler runs their tasks side by
+    side. The first failure is raised once every task has finished, so no
+    caller goes on with a partial set.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    return {name: f.result() for name, f in futures.items()}

@@ -69,3 +69,24 @@ def test_rounding_decides_on_the_scaled_binary_value(spark):
     assert got == [1.0, 0.28, 0.13, -0.13, 2.5]
     one = [r[0] for r in df.select(round_half_away(F.col("x") * 10, 0)).collect()]
     assert one[-1] == 25.0
+
+
+def test_run_concurrently_returns_every_result_and_raises_after_all_finish():
+    import pytest
+
+    from fareflow.session import run_concurrently
+
+    done = []
+
+    def ok(v):
+        done.append(v)
+        return v
+
+    def boom():
+        raise ValueError("made-up failure for the test")
+
+    assert run_concurrently({"a": lambda: ok(1), "b": lambda: ok(2)}) == {"a": 1, "b": 2}
+    with pytest.raises(ValueError):
+        run_concurrently({"bad": boom, "c": lambda: ok(3)})
+    assert sorted(done) == [1, 2, 3]
+    assert run_concurrently({}) == {}
