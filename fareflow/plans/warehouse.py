@@ -41,6 +41,7 @@ from pyspark.sql import types as T
 
 from fareflow.operators import cleaning, quality
 from fareflow.operators.joins import with_source_month
+from fareflow.operators.rollup import trip_rollup
 from fareflow.plans import reports
 from fareflow.plans.snapshots import CommitLog
 from fareflow.session import new_run_id, run_concurrently
@@ -381,22 +382,29 @@ class Warehouse:
 
     # ------------------------------------------------------------ outputs
 
-    def reports(self) -> dict[str, DataFrame]:
-        """The seven reports over the current tables, by export name."""
-        clean, zones = self.trips_clean(), self.zones()
+    def reports(self, rollup: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The seven reports over the current tables, by export name.
+
+        Six of them are sums over clean trips; given ``rollup`` (a trip
+        rollup of trips_clean over every rollup key) they are derived from it
+        instead of scanning trips_clean each.
+        """
+        zones = self.zones()
+        r = trip_rollup(self.trips_clean()) if rollup is None else rollup
         return {
-            "q1_demand_pattern": reports.hourly_demand(clean),
-            "q2_revenue_zone": reports.zone_revenue_efficiency(clean, zones),
-            "q3_tip_analysis": reports.tip_by_hour_payment(clean),
+            "q1_demand_pattern": reports.hourly_demand_from_rollup(r),
+            "q2_revenue_zone": reports.zone_revenue_efficiency_from_rollup(r, zones),
+            "q3_tip_analysis": reports.tip_by_hour_payment_from_rollup(r),
             "q4_anomaly_detection": reports.duration_anomalies(self.trips(), self.stats()),
-            "q5_weekday_weekend": reports.weekday_weekend_summary(clean),
-            "q6_airport_compare": reports.airport_comparison(clean),
-            "q6_airport_zone": reports.airport_zone_detail(clean, zones),
+            "q5_weekday_weekend": reports.weekday_weekend_summary_from_rollup(r),
+            "q6_airport_compare": reports.airport_comparison_from_rollup(r),
+            "q6_airport_zone": reports.airport_zone_detail_from_rollup(r, zones),
         }
 
     def export_reports(self) -> DataFrame:
         """Run the seven reports and write each as one headed CSV.
 
+        Six reports come from one rollup of trips_clean, checkpointed once.
         All reports are computed and checkpointed first; the CSV files are
         written only once every report has succeeded, into a new export
         folder that the commit then makes current. Returns one row per
@@ -406,7 +414,10 @@ class Warehouse:
         from fareflow.session import checkpoint_root
 
         checkpoint_root(self.spark)
-        computed = run_concurrently({name: df.checkpoint for name, df in self.reports().items()})
+        # One scan of trips_clean feeds six reports: the rollup is bounded by
+        # its key ranges, not by the trips, and is kept for the report jobs.
+        rollup = trip_rollup(self.trips_clean()).checkpoint()
+        computed = run_concurrently({name: df.checkpoint for name, df in self.reports(rollup).items()})
         folder = self._folder("exports")
         paths = {name: f"{folder}/{name}" for name in REPORT_NAMES}
         run_concurrently(
