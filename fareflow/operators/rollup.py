@@ -35,7 +35,7 @@ ROLLUP_KEYS = ("pickup_hour", "day_type", "payment_method", "trip_type", "PULoca
 
 # Exact sums are re-added at this precision before dividing, which leaves the
 # quotient twelve decimals, well past the two that are reported.
-_RESUM_DECIMAL = DecimalType(32, 6)
+RESUM_DECIMAL = DecimalType(32, 6)
 
 
 def _key_column(name: str) -> Column:
@@ -78,7 +78,7 @@ def total(measure: str) -> Column:
 
 def exact_mean(sum_measure: str, count_measure: str, digits: int = 2) -> Column:
     """Mean from an exact sum and its count, rounded halves away from zero."""
-    s = F.sum(sum_measure).cast(_RESUM_DECIMAL)
+    s = F.sum(sum_measure).cast(RESUM_DECIMAL)
     return F.round(F.try_divide(s, F.sum(count_measure)), digits).cast("double")
 
 

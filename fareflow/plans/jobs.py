@@ -174,6 +174,16 @@ def fare_per_mile_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.fare_per_mile_by_zone(_clean(t, with_month=True), t.zones)
 
 
+def hourly_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean speed of clean trips per pickup hour and day type."""
+    return reports.hourly_speed_profile(_clean(_tables(spark, tables_dir)))
+
+
+def charge_components_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges of clean trips per delivered month, split by receipt component."""
+    return reports.charge_components_by_month(_clean(_tables(spark, tables_dir), with_month=True))
+
+
 def vendor_store_and_forward_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of delivered rows held in the vehicle before sending, per vendor and month."""
     from fareflow.operators.joins import with_source_month

@@ -71,3 +71,33 @@ def test_landing_delay_counts_from_the_first_day_after_the_month(spark):
         (JAN, 2, 0, 2),
         (FEB, 0, 19, None),
     ]
+
+
+def test_speed_is_all_miles_over_all_hours(spark):
+    rows = [
+        trip(tpep_pickup_datetime=datetime(2024, 1, 10, 8, 0), minutes=10, trip_distance=1.0),
+        trip(tpep_pickup_datetime=datetime(2024, 1, 10, 8, 30), minutes=30, trip_distance=7.0),
+        # 0.05 miles in one minute is exactly 3.0 mph; 0.0025 miles would be 0.15.
+        trip(tpep_pickup_datetime=datetime(2024, 1, 13, 9, 0), minutes=1, trip_distance=0.05),
+    ]
+    clean = cleaning.valid_trips(raw_frame(spark, rows))
+    out = [tuple(r) for r in reports.hourly_speed_profile(clean).collect()]
+    assert out == [(8, "Weekday", 2, 12.0), (9, "Weekend", 1, 3.0)]
+
+
+def test_charge_components_ignore_missing_parts(spark):
+    rows = [
+        trip(fare_amount=10.005, tip_amount=None, airport_fee=None, total_amount=12.5),
+        trip(fare_amount=10.0, tip_amount=1.0, airport_fee=1.75, total_amount=None),
+    ]
+    clean = cleaning.valid_trips(raw_frame(spark, rows), _two_months(spark))
+    out = reports.charge_components_by_month(clean).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r["total_trips"], r["fare_usd"], r["tip_usd"], r["airport_fee_usd"], r["total_usd"]) == (
+        2,
+        20.01,
+        1.0,
+        1.75,
+        12.5,
+    )
