@@ -184,6 +184,11 @@ def charge_components_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.charge_components_by_month(_clean(_tables(spark, tables_dir), with_month=True))
 
 
+def tip_rate_by_distance_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tipped share and mean tip percentage of clean trips per distance band and payment method."""
+    return reports.tip_rate_by_distance_band(_clean(_tables(spark, tables_dir)))
+
+
 def vendor_store_and_forward_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of delivered rows held in the vehicle before sending, per vendor and month."""
     from fareflow.operators.joins import with_source_month

@@ -101,3 +101,18 @@ def test_charge_components_ignore_missing_parts(spark):
         1.75,
         12.5,
     )
+
+
+def test_distance_bands_take_their_lower_edge_and_tip_share_skips_missing_tips(spark):
+    rows = [
+        trip(trip_distance=1.0, tip_amount=2.0, fare_amount=10.0),
+        trip(trip_distance=1.99, tip_amount=0.0, fare_amount=10.0),
+        trip(trip_distance=1.5, tip_amount=None, fare_amount=10.0),
+        trip(trip_distance=25.0, tip_amount=5.0, fare_amount=50.0),
+    ]
+    clean = cleaning.valid_trips(raw_frame(spark, rows))
+    out = [tuple(r) for r in reports.tip_rate_by_distance_band(clean).collect()]
+    assert out == [
+        ("1-2", 1.0, "Credit Card", 3, 50.0, 10.0),
+        ("20+", 20.0, "Credit Card", 1, 100.0, 10.0),
+    ]
