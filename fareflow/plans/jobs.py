@@ -189,6 +189,11 @@ def tip_rate_by_distance_band(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.tip_rate_by_distance_band(_clean(_tables(spark, tables_dir)))
 
 
+def monthly_zone_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pickup zone's share of a month's clean trips and its change from the month before."""
+    return reports.monthly_zone_share_shift(_clean(_tables(spark, tables_dir), with_month=True))
+
+
 def vendor_store_and_forward_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of delivered rows held in the vehicle before sending, per vendor and month."""
     from fareflow.operators.joins import with_source_month

@@ -116,3 +116,29 @@ def test_distance_bands_take_their_lower_edge_and_tip_share_skips_missing_tips(s
         ("1-2", 1.0, "Credit Card", 3, 50.0, 10.0),
         ("20+", 20.0, "Credit Card", 1, 100.0, 10.0),
     ]
+
+
+def test_zone_share_shift_compares_with_the_previous_calendar_month_only(spark):
+    catalog = _catalog(
+        spark,
+        [
+            (JAN, date(2024, 1, 1), datetime(2024, 2, 2), None),
+            (FEB, date(2024, 2, 1), datetime(2024, 3, 2), None),
+            ("yellow_tripdata_2024-04.parquet", date(2024, 4, 1), datetime(2024, 5, 2), None),
+        ],
+    )
+    rows = [trip(PULocationID=1), trip(PULocationID=2), trip(PULocationID=2), trip(PULocationID=None)]
+    rows += [trip(PULocationID=1, source_file=FEB), trip(PULocationID=None, source_file=FEB)]
+    rows += [trip(PULocationID=1, source_file="yellow_tripdata_2024-04.parquet")]
+    rows += [trip(PULocationID=1, source_file="stray.parquet")]
+    clean = cleaning.valid_trips(raw_frame(spark, rows), catalog)
+    out = [tuple(r) for r in reports.monthly_zone_share_shift(clean).collect()]
+    assert out == [
+        (date(2024, 1, 1), 1, 1, 25.0, None, None),
+        (date(2024, 1, 1), 2, 2, 50.0, None, None),
+        (date(2024, 1, 1), None, 1, 25.0, None, None),
+        (date(2024, 2, 1), 1, 1, 50.0, 25.0, 25.0),
+        (date(2024, 2, 1), None, 1, 50.0, 25.0, 25.0),
+        # March has no file, so April has nothing to compare with.
+        (date(2024, 4, 1), 1, 1, 100.0, None, None),
+    ]
