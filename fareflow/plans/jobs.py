@@ -194,6 +194,12 @@ def monthly_zone_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_zone_share_shift(_clean(_tables(spark, tables_dir), with_month=True))
 
 
+def congestion_surcharge_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of clean trips charged the congestion surcharge, and the amount, per pickup borough and month."""
+    t = _tables(spark, tables_dir)
+    return reports.congestion_surcharge_by_borough(_clean(t, with_month=True), t.zones)
+
+
 def vendor_store_and_forward_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of delivered rows held in the vehicle before sending, per vendor and month."""
     from fareflow.operators.joins import with_source_month

@@ -142,3 +142,17 @@ def test_zone_share_shift_compares_with_the_previous_calendar_month_only(spark):
         # March has no file, so April has nothing to compare with.
         (date(2024, 4, 1), 1, 1, 100.0, None, None),
     ]
+
+
+def test_congestion_surcharge_share_skips_unrecorded_fees_and_unknown_zones(spark):
+    zones = zones_frame(spark, [(1, "North", "Harbor", "Core Zone"), (2, "North", "Mill", "Core Zone")])
+    rows = [
+        trip(PULocationID=1, congestion_surcharge=2.5),
+        trip(PULocationID=2, congestion_surcharge=0.0),
+        trip(PULocationID=2, congestion_surcharge=None),
+        trip(PULocationID=2, congestion_surcharge=0.005),
+        trip(PULocationID=77, congestion_surcharge=2.5),  # not in the lookup
+    ]
+    clean = cleaning.valid_trips(raw_frame(spark, rows), _two_months(spark))
+    out = [tuple(r) for r in reports.congestion_surcharge_by_borough(clean, zones).collect()]
+    assert out == [(date(2024, 1, 1), "North", 4, 2, 66.67, 2.51)]
