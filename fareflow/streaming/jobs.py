@@ -22,13 +22,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fareflow.functions.columns import round_half_away
+from fareflow.functions.columns import round_half_away, rounded_quotient
 from fareflow.functions.predicates import PICKUP, is_valid_trip
 from fareflow.operators import cleaning, quality
 from fareflow.operators.sessions import gap_sessions
 from fareflow.plans.snapshots import CommitLog
 from fareflow.session import new_run_id
-from fareflow.sources.schema import CATALOG_SCHEMA, RAW_TRIP_SCHEMA
+from fareflow.sources.schema import RAW_TRIP_SCHEMA, TRIP_COLUMNS
+
+
+ALERT_SCHEMA = (
+    "VendorID long, tpep_pickup_datetime timestamp_ntz, PULocationID long, trip_distance double, fare_amount double, "
+    "trip_duration_min long, alert_kind string"
+)
+PICKUP_SCHEMA = "PULocationID long, tpep_pickup_datetime timestamp_ntz"
+
+# Keeps state on each executor's disk rather than in its memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _reader(spark: SparkSession, schema, max_files_per_trigger: int, file_glob: str | None) -> DataStreamReader:
@@ -45,11 +55,18 @@ def trip_stream(
     return _reader(spark, RAW_TRIP_SCHEMA, max_files_per_trigger, file_glob).parquet(source)
 
 
-def catalog_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int = 1, file_glob: str | None = None
-) -> DataFrame:
-    """Landing-catalog rows arriving as Parquet files under ``source``."""
-    return _reader(spark, CATALOG_SCHEMA, max_files_per_trigger, file_glob).parquet(source)
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+    """The rows of one table of a table directory, as they arrive.
+
+    A table that is a folder of part files is watched itself. A table in a single
+    file is watched through its directory, as a stream needs a folder.
+    """
+    folder = tables_dir.rstrip("/")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return _reader(spark, schema, max_files_per_trigger, None).parquet(f"{folder}/{name}")
+    return _reader(spark, schema, max_files_per_trigger, name).parquet(folder)
 
 
 def _run_append(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
@@ -92,10 +109,10 @@ def latest_snapshot(spark: SparkSession, out_root: str, schema) -> DataFrame:
 def ingest_trips(stream: DataFrame, catalog: DataFrame, out_root: str) -> tuple[str, str]:
     """Append valid rows with derived columns to ``trips`` and invalid rows to ``quarantine``.
 
-    Two queries over the same source, each with its own checkpoint, so each
+    Trips also carry their ``source_file``. Two queries over the same source, each with its own checkpoint, so each
     output is exactly once and a restart resumes where it stopped.
     """
-    trips = cleaning.trips_table(cleaning.valid_trips(stream, catalog))
+    trips = cleaning.valid_trips(stream, catalog).select(*TRIP_COLUMNS, "source_file")
     bad = quality.quarantine(stream)
     trips_path, q_path = f"{out_root}/trips", f"{out_root}/quarantine"
     _run_append(trips, trips_path, f"{out_root}/_checkpoints/trips", ["source_month"])
@@ -103,6 +120,17 @@ def ingest_trips(stream: DataFrame, catalog: DataFrame, out_root: str) -> tuple[
     return trips_path, q_path
 
 
+def ingested_by_file(spark: SparkSession, trips_path: str, quarantine_path: str) -> DataFrame:
+    """Per landed file, the rows that ``ingest_trips`` wrote to each of its tables."""
+    columns = {"trip_rows": trips_path, "quarantined_rows": quarantine_path}
+    parts = [
+        spark.read.schema("source_file string").parquet(path).select("source_file", F.lit(name).alias("part"))
+        for name, path in columns.items()
+    ]
+    counts = [F.count_if(F.col("part") == name).alias(name) for name in columns]
+    return parts[0].union(parts[1]).groupBy("source_file").agg(*counts).orderBy("source_file")
+
+
 def duration_alerts(stream: DataFrame, stats: DataFrame, out_root: str) -> str:
     """Append arriving valid trips whose duration is outside the stored band.
 
@@ -129,8 +157,10 @@ def dedup_raw(stream: DataFrame, out_root: str) -> str:
     """Append the first copy of every distinct raw row; later repeats are dropped.
 
     The state holds one entry per distinct row, keyed by the whole row, so a
-    repeat arriving long after its first copy is still recognised.
+    repeat arriving long after its first copy is still recognised. It outgrows
+    memory, so the session is set to keep state on disk.
     """
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     path = f"{out_root}/distinct"
     _run_append(stream.dropDuplicates(), path, f"{out_root}/_checkpoints/distinct")
     return path
@@ -150,7 +180,7 @@ def pickup_sessions(spark: SparkSession, events_path: str, gap_minutes: int = 10
     Recomputed from the stored pickups, so a late row merges into whatever
     sessions its time falls in.
     """
-    events = spark.read.parquet(events_path)
+    events = spark.read.schema(PICKUP_SCHEMA).parquet(events_path)
     return gap_sessions(events, "PULocationID", PICKUP, gap_minutes).orderBy(
         F.col("PULocationID").asc_nulls_last(), "session_start"
     )
@@ -215,7 +245,7 @@ def airport_share(stream: DataFrame, out_root: str) -> DataFrame:
         F.col("w.end").alias("window_end"),
         "trips",
         "airport_trips",
-        round_half_away(F.col("airport_trips") * F.lit(100) / F.col("trips"), 2).alias("airport_share_pct"),
+        rounded_quotient(F.col("airport_trips") * F.lit(100), "trips").alias("airport_share_pct"),
     ).orderBy("window_start")
 
 
@@ -255,14 +285,15 @@ def ingest_landed_files(catalog_rows: DataFrame, raw: DataFrame, warehouse, chec
 
 __all__ = [
     "airport_share",
-    "catalog_stream",
     "dedup_raw",
     "duration_alerts",
     "hourly_windows",
     "ingest_landed_files",
     "ingest_trips",
+    "ingested_by_file",
     "pickup_events",
     "pickup_sessions",
+    "table_stream",
     "trip_stream",
     "zone_totals",
 ]
