@@ -92,8 +92,9 @@ def unguarded_tip_percent(tip: Column | str, fare: Column | str) -> Column:
 
 
 # Stored amounts, distances and minutes are summed at this fixed point: six
-# decimals, up to a trillion per value.
-MEAN_DECIMAL = DecimalType(24, 6)
+# decimals, up to a trillion per value. With 18 digits a value stays a plain
+# 64-bit integer inside Spark.
+MEAN_DECIMAL = DecimalType(18, 6)
 
 
 def rounded_mean(x: Column | str, digits: int = 2) -> Column:
@@ -102,13 +103,17 @@ def rounded_mean(x: Column | str, digits: int = 2) -> Column:
     An aggregate. Values are summed as decimals, so the mean does not depend on
     the order partial sums meet in: 740.25 over 30 trips is exactly 24.675 and
     always reports 24.68, where a floating-point sum can land on either side of
-    the half. The sum stays a compact decimal, so the aggregate keeps its
-    map-side partial step and code generation.
+    the half.
     """
     c = _col(x).cast(MEAN_DECIMAL)
     return F.round(F.try_divide(F.sum(c), F.count(c)), digits).cast("double")
 
 
+def rounded_sum(x: Column | str, digits: int = 2) -> Column:
+    """Sum of a stored quantity, added up as decimals and rounded once. An aggregate."""
+    return F.round(F.sum(_col(x).cast(MEAN_DECIMAL)), digits).cast("double")
+
+
 def rounded_mean_sql(x: str, digits: int = 2) -> str:
     """The same mean in DuckDB SQL, for reference statements.
 
@@ -140,6 +145,22 @@ def rounded_ratio_of_sums_sql(num: str, den: str, digits: int = 2) -> str:
     )
 
 
+def rounded_quotient(a: Column | str, b: Column | str, digits: int = 2) -> Column:
+    """The quotient of two whole numbers, rounded halves away from zero; NULL when ``b`` is 0.
+
+    Divided as decimals, so an exact half such as 201 per 200 at two digits is
+    seen as one.
+    """
+    whole = DecimalType(20, 0)
+    return F.round(F.try_divide(_col(a).cast(whole), _col(b).cast(whole)), digits).cast("double")
+
+
+def rate_per_hour(amount: Column | str, minutes: Column | str, digits: int = 2) -> Column:
+    """A decimal sum of amounts per hour, from whole minutes, rounded once; NULL without minutes."""
+    amount = _col(amount).cast(DecimalType(28, 6)) * F.lit(60)
+    return F.round(F.try_divide(amount, _col(minutes).cast(DecimalType(20, 0))), digits).cast("double")
+
+
 def round_half_away(x: Column | str, digits: int = 2) -> Column:
     """Round a double to ``digits`` places, halves away from zero.
 

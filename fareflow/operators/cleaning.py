@@ -167,7 +167,7 @@ def _mean_sd(n: int, s1: int, s2: int) -> tuple[float | None, float | None]:
     return float(mean), math.sqrt(float(var))
 
 
-def converged_trim(valid: DataFrame, sigmas: float = SIGMAS, min_minutes: int = MIN_MINUTES, max_passes: int = 1000) -> DataFrame:
+def converged_trim(valid: DataFrame, sigmas: float = SIGMAS, min_minutes: int = MIN_MINUTES) -> DataFrame:
     """Repeat the duration trim on the surviving trips until a pass removes nothing.
 
     Works on the per-duration histogram with exact integer moments; each pass
@@ -179,20 +179,16 @@ def converged_trim(valid: DataFrame, sigmas: float = SIGMAS, min_minutes: int =
 
     checkpoint_root(valid.sparkSession)
     hist = duration_histogram_counts(valid).checkpoint()
-    current = hist
-    rounds = 0
-    n, s1, s2 = _moments(current)
+    rounds, bound = 0, float("inf")
+    n, s1, s2 = _moments(hist)
     mean, sd = _mean_sd(n, s1, s2)
-    for _ in range(max_passes):
-        if sd is None:
-            break
-        bound = mean + sigmas * sd
-        kept = hist.where(F.col("d").between(F.lit(min_minutes), F.lit(bound)))
-        kn, k1, k2 = _moments(kept)
+    while sd is not None:
+        bound = min(bound, mean + sigmas * sd)
+        kn, k1, k2 = _moments(hist.where(F.col("d").between(F.lit(min_minutes), F.lit(bound))))
         if kn == n:
             break
         rounds += 1
-        current, n, s1, s2 = kept, kn, k1, k2
+        n, s1, s2 = kn, k1, k2
         mean, sd = _mean_sd(n, s1, s2)
     upper = None if sd is None else mean + sigmas * sd
     spark = valid.sparkSession

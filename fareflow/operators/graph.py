@@ -25,17 +25,13 @@ def flow_edges(trips: DataFrame, src: str = "PULocationID", dst: str = "DOLocati
     )
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-10,
-    max_steps: int = 1000,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Scores per node, summing to 1; dangling nodes spread their score evenly.
 
     ``edges`` has ``src``, ``dst`` and a positive weight ``w``. Iterates until
-    the largest change of a score is below ``tol``. Each step's scores are
-    checkpointed, which keeps the plan one step deep.
+    the largest change of a score is below ``tol``; every step shrinks the
+    changes by at least ``damping``, so that point is always reached. Each step's
+    scores are checkpointed, which keeps the plan one step deep.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -62,7 +58,7 @@ def pagerank(
     spread = F.broadcast if n <= DEFAULT_BROADCAST_ROWS else (lambda df: df)
     base = (1.0 - damping) / n
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_steps):
+    while True:
         contrib = norm.join(spread(ranks.select(F.col("node").alias("src"), "score")), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("p") * F.col("score")).alias("c"))

@@ -6,7 +6,7 @@ is removed from any table: the audits measure what the reports would count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.columns import round_half_away
@@ -38,6 +38,40 @@ FROM (SELECT *, {_REASON_SQL} AS reason FROM taxi_trips) WHERE reason IS NOT NUL
 """
 
 
+def table_profile(spark: SparkSession, names: tuple[str, ...]) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of the tables registered under ``names``.
+
+    One scan per table. Equal values of a column are counted together first, so
+    distinct values need no second shuffle of the rows.
+    """
+    parts = []
+    for name in names:
+        table = spark.table(name)
+        # Adding 0.0 makes a negative zero a positive one.
+        cells = [
+            F.struct(
+                F.lit(i).cast("long").alias("column_position"),
+                F.lit(c).alias("column_name"),
+                (F.col(c) + 0.0 if kind == "double" else F.col(c)).cast("string").alias("value"),
+            )
+            for i, (c, kind) in enumerate(table.dtypes, 1)
+        ]
+        columns = spark.createDataFrame(
+            [(name, i, c) for i, c in enumerate(table.columns, 1)], "table_name string, column_position long, column_name string"
+        )
+        values = table.select(F.explode(F.array(*cells)).alias("c")).groupBy("c.column_position", "c.value").count()
+        counts = values.groupBy("column_position").agg(
+            F.sum("count").alias("total_rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_rows"),
+            F.count("value").alias("distinct_values"),
+        )
+        parts.append(columns.join(counts, "column_position", "left").select(*columns.columns, *counts.columns[1:]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.union(part)
+    return out.fillna(0).orderBy("table_name", "column_position")
+
+
 def validity_summary(raw: DataFrame) -> DataFrame:
     """Raw and valid rows per file, and invalid rows per first failed rule."""
     reason = reject_reason()

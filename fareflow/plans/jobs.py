@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.operators import cleaning, quality
-from fareflow.plans import reports
+from fareflow.plans import fleet, reports
 from fareflow.sources import landed
-from fareflow.sources.tables import TripTables
+from fareflow.sources.tables import TripTables, read_zones_csv
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> TripTables:
@@ -30,24 +30,54 @@ def _clean(t: TripTables, with_month: bool = False) -> DataFrame:
 # ---------------------------------------------------------------- tables
 
 
-def build_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated trips with derived duration, hour, day type and source month."""
-    return cleaning.trips_table(_valid(_tables(spark, tables_dir), with_month=True))
+def build_trips(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Write the trips table, validated and with derived columns, and register it as ``trips``."""
+    t, wh = _tables(spark, tables_dir), _warehouse(spark, warehouse_root)
+    wh.write_trips(t.trips, t.catalog)
+    wh.register("trips")
+    return wh.trips()
 
 
-def duration_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count, mean, sample deviation and upper bound of valid-trip duration."""
-    return cleaning.duration_stats(_valid(_tables(spark, tables_dir)))
+def duration_statistics(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Store count, mean, sample deviation and upper bound of valid-trip duration."""
+    t, wh = _tables(spark, tables_dir), _warehouse(spark, warehouse_root)
+    wh.write_trips(t.trips, t.catalog)
+    wh.write_stats()
+    return wh.stats()
 
 
-def build_trips_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid trips inside the one-minute to three-sigma duration band."""
-    return cleaning.trips_table(_clean(_tables(spark, tables_dir), with_month=True))
+def build_trips_clean(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Write the table of valid trips inside the duration band and register it as ``trips_clean``."""
+    t, wh = _tables(spark, tables_dir), _warehouse(spark, warehouse_root)
+    wh.ingest(t.trips, t.catalog, None)
+    wh.register("trips", "trips_clean")
+    return wh.trips_clean()
 
 
-def load_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The zone lookup with a 64-bit key and names exactly as delivered."""
-    return _tables(spark, tables_dir).zones
+def load_zones(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Write the zone lookup, names exactly as delivered, and register it as ``zones``."""
+    return _zones_table(spark, _tables(spark, tables_dir).zones, warehouse_root)
+
+
+def load_zones_csv(spark: SparkSession, path: str, warehouse_root: str | None = None) -> DataFrame:
+    """Write the zone lookup from its CSV file and register it as ``zones``."""
+    return _zones_table(spark, read_zones_csv(spark, path), warehouse_root)
+
+
+def _zones_table(spark: SparkSession, zones: DataFrame, warehouse_root: str | None) -> DataFrame:
+    wh = _warehouse(spark, warehouse_root)
+    wh.write_zones(zones)
+    wh.register("zones")
+    return wh.zones()
+
+
+def warehouse_table_profile(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Build trips, trips_clean and zones, and count rows, NULLs and distinct values of each of their columns by name."""
+    t, wh = _tables(spark, tables_dir), _warehouse(spark, warehouse_root)
+    wh.ensure_built(t.trips, t.catalog, t.zones)
+    names = ("trips", "trips_clean", "zones")
+    wh.register(*names)
+    return quality.table_profile(spark, names)
 
 
 # ---------------------------------------------------------------- the seven reports
@@ -208,11 +238,30 @@ def vendor_store_and_forward_share(spark: SparkSession, tables_dir: str) -> Data
     return reports.vendor_store_and_forward_share(with_source_month(t.trips, t.catalog))
 
 
+def passenger_mix_by_trip_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.passenger_mix_by_trip_type(_clean(_tables(spark, tables_dir)))
+
+
+def zone_vehicle_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.zone_vehicle_balance(_clean(_tables(spark, tables_dir)))
+
+
+def zone_pair_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.zone_pair_travel_time(_clean(_tables(spark, tables_dir)))
+
+
+def reversed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.reversed_trips(_tables(spark, tables_dir).trips)
+
+
 # ---------------------------------------------------------------- quality audits
 
 
-def quarantine_invalid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine(_tables(spark, tables_dir).trips)
+def quarantine_invalid_trips(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Write the invalid rows, each with its reason, beside the trips table."""
+    t, wh = _tables(spark, tables_dir), _warehouse(spark, warehouse_root)
+    wh.write_trips(t.trips, t.catalog)
+    return wh.quarantine().drop("source_month")
 
 
 def validity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,8 +399,9 @@ def incremental_month_ingest(spark: SparkSession, tables_dir: str, warehouse_roo
     t = _tables(spark, tables_dir)
     wh = _warehouse(spark, warehouse_root)
     if warehouse_root is None:
-        loaded_files = t.catalog.where(F.col("loaded_at").isNotNull())
-        wh.ensure_built(t.trips, loaded_files, t.zones)
+        waiting = t.catalog.where(F.col("loaded_at").isNull()).select(F.col("file_name").alias("source_file"))
+        landed_rows = t.trips.join(waiting, "source_file", "left_anti").select(*t.trips.columns)
+        wh.ensure_built(landed_rows, t.catalog.where(F.col("loaded_at").isNotNull()), t.zones)
     pending = [r["file_name"] for r in landed.pending_files(t.catalog, wh.load_log()).collect()]
     wh.ingest(t.trips, t.catalog, pending)
     return wh.month_counts()
@@ -360,77 +410,78 @@ def incremental_month_ingest(spark: SparkSession, tables_dir: str, warehouse_roo
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_out(spark: SparkSession, purpose: str) -> str:
+def _stream_out(spark: SparkSession, purpose: str, output_root: str | None) -> str:
+    """The folder of a stream's output and progress: a given one is resumed, otherwise a new one is begun."""
     from fareflow.session import scratch_folder
 
-    return scratch_folder(spark, purpose)
+    return output_root or scratch_folder(spark, purpose)
 
 
 def _trip_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fareflow.sources.schema import RAW_TRIP_SCHEMA
     from fareflow.sources.tables import TRIPS_FILE
     from fareflow.streaming import jobs as streaming
 
-    return streaming.trip_stream(spark, tables_dir, file_glob=TRIPS_FILE)
+    return streaming.table_stream(spark, tables_dir, TRIPS_FILE, RAW_TRIP_SCHEMA)
 
 
-def streaming_trip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_trip_ingest(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Stream raw rows into the trips table and quarantine; returns the trips table."""
-    from fareflow.sources.schema import TRIP_COLUMNS
+    from fareflow.sources.schema import TRIP_COLUMNS, TRIP_SCHEMA
     from fareflow.streaming import jobs as streaming
 
-    out = _stream_out(spark, "stream-trips")
+    out = _stream_out(spark, "stream-trips", output_root)
     trips_path, _ = streaming.ingest_trips(_trip_stream(spark, tables_dir), _tables(spark, tables_dir).catalog, out)
-    return spark.read.parquet(trips_path).select(*TRIP_COLUMNS)
+    return spark.read.schema(TRIP_SCHEMA).parquet(trips_path).select(*TRIP_COLUMNS)
 
 
-def streaming_hourly_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_hourly_windows(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     from fareflow.streaming import jobs as streaming
 
-    return streaming.hourly_windows(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-hourly"))
+    return streaming.hourly_windows(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-hourly", output_root))
 
 
-def streaming_zone_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_zone_totals(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     from fareflow.streaming import jobs as streaming
 
-    return streaming.zone_totals(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-zones"))
+    return streaming.zone_totals(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-zones", output_root))
 
 
-def streaming_airport_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_airport_share(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     from fareflow.streaming import jobs as streaming
 
-    return streaming.airport_share(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-airport"))
+    return streaming.airport_share(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-airport", output_root))
 
 
-def streaming_duration_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_duration_alerts(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the duration statistics of the table, then flag arriving anomalous trips against them."""
     from fareflow.streaming import jobs as streaming
 
-    out = _stream_out(spark, "stream-alerts")
-    cleaning.duration_stats(_valid(_tables(spark, tables_dir))).coalesce(1).write.mode("errorifexists").parquet(
-        f"{out}/stats"
-    )
+    out = _stream_out(spark, "stream-alerts", output_root)
+    cleaning.duration_stats(_valid(_tables(spark, tables_dir))).coalesce(1).write.mode("ignore").parquet(f"{out}/stats")
     stored = spark.read.parquet(f"{out}/stats")
     path = streaming.duration_alerts(_trip_stream(spark, tables_dir), stored, out)
-    return spark.read.parquet(path)
+    return spark.read.schema(streaming.ALERT_SCHEMA).parquet(path)
 
 
-def streaming_raw_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from fareflow.sources.schema import RAW_TRIP_COLUMNS
+def streaming_raw_dedup(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    from fareflow.sources.schema import RAW_TRIP_SCHEMA
     from fareflow.streaming import jobs as streaming
 
-    path = streaming.dedup_raw(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-dedup"))
-    return spark.read.parquet(path).select(*RAW_TRIP_COLUMNS)
+    path = streaming.dedup_raw(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-dedup", output_root))
+    return spark.read.schema(RAW_TRIP_SCHEMA).parquet(path)
 
 
-def streaming_pickup_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_pickup_sessions(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     from fareflow.streaming import jobs as streaming
 
-    path = streaming.pickup_events(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-pickups"))
+    path = streaming.pickup_events(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-pickups", output_root))
     return streaming.pickup_sessions(spark, path)
 
 
 def streaming_file_ingest(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Watch the landing catalog and ingest each newly landed file into the warehouse."""
+    from fareflow.sources.schema import CATALOG_SCHEMA
     from fareflow.sources.tables import CATALOG_FILE
     from fareflow.streaming import jobs as streaming
 
@@ -438,8 +489,9 @@ def streaming_file_ingest(spark: SparkSession, tables_dir: str, warehouse_root:
     wh = _warehouse(spark, warehouse_root)
     if "zones" not in wh.state()["tables"]:
         wh.write_zones(t.zones)
-    catalog = streaming.catalog_stream(spark, tables_dir, file_glob=CATALOG_FILE)
+    catalog = streaming.table_stream(spark, tables_dir, CATALOG_FILE, CATALOG_SCHEMA)
     streaming.ingest_landed_files(catalog, t.trips, wh, f"{wh.root}/_checkpoints/catalog")
+    wh.ensure_built(t.trips, t.catalog, t.zones)
     return wh.month_counts()
 
 

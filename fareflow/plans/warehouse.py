@@ -5,10 +5,11 @@ only when a commit record naming it is written afterwards (see
 ``snapshots``). A table is complete when the current commit records it for
 the current inputs:
 
-* ``trips`` and ``quarantine`` are kept per source month. Each month records
-  the landed file it came from (name, landing time, size), so a changed or
-  new file makes only its month stale, and an ingest replaces only the
-  months of the files it loads.
+* ``trips`` and ``quarantine`` are kept per source month, and every landed
+  file in them is recorded with its month, landing time and size. A changed or
+  new file makes only its month stale, and a month is always rewritten from all
+  of its files. Rows of files that the catalog lacks are kept under a month of
+  their own, ``NO_MONTH``.
 * ``stats`` records the trips version it was computed from, and
   ``trips_clean`` the stats version; both are rebuilt in full whenever the
   trips change, because the threshold is global.
@@ -34,7 +35,6 @@ from collections import defaultdict
 from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +53,9 @@ QUARANTINE_SCHEMA = T.StructType(
     + [T.StructField("reject_reason", T.StringType(), True), T.StructField("source_month", T.DateType(), True)]
 )
 
+# The key, and Spark's partition value, of rows without a source month.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
 # The exported reports, by export name, in export order.
 REPORT_NAMES = (
     "q1_demand_pattern",
@@ -90,7 +93,7 @@ def catalog_files(catalog: DataFrame) -> dict[str, dict[str, Any]]:
     out = {}
     for r in catalog.select("file_name", "trip_month", "landed_at", "size_bytes").collect():
         out[r["file_name"]] = {
-            "month": r["trip_month"].isoformat() if r["trip_month"] else None,
+            "month": r["trip_month"].isoformat() if r["trip_month"] else NO_MONTH,
             "landed_at": str(r["landed_at"]) if r["landed_at"] else None,
             "size_bytes": r["size_bytes"],
         }
@@ -179,29 +182,17 @@ class Warehouse:
     # ------------------------------------------------------------ completeness
 
     def stale_files(self, catalog: DataFrame) -> list[str]:
-        """Catalogued files whose month is missing or was written from another delivery."""
-        current = catalog_files(catalog)
-        months = self.state()["tables"].get("trips", {}).get("months", {})
-        recorded = {info.get("file"): info for info in months.values()}
-        stale = []
-        for name, meta in current.items():
-            info = recorded.get(name)
-            if (
-                info is None
-                or info.get("month") != meta["month"]
-                or info.get("landed_at") != meta["landed_at"]
-                or info.get("size_bytes") != meta["size_bytes"]
-            ):
-                stale.append(name)
-        return sorted(stale)
+        """Catalogued files that are missing from the trips table or were written from another delivery."""
+        recorded = self.state()["tables"].get("trips", {}).get("files", {})
+        return sorted(name for name, meta in catalog_files(catalog).items() if recorded.get(name) != meta)
 
     def incomplete_tables(self, catalog: DataFrame, zones: DataFrame) -> list[str]:
         """Tables that are absent, half written or written from other inputs."""
         st = self.state()["tables"]
         out = []
         trips = st.get("trips")
-        current_months = {m["month"] for m in catalog_files(catalog).values()}
-        if trips is None or self.stale_files(catalog) or set(trips.get("months", {})) != current_months:
+        complete = trips is not None and NO_MONTH in trips["months"] and set(trips["files"]) == set(catalog_files(catalog))
+        if not complete or self.stale_files(catalog):
             out.append("trips")
         trips_version = trips.get("version") if trips else None
         stats = st.get("stats")
@@ -222,70 +213,67 @@ class Warehouse:
     ) -> list[str]:
         """Validate the rows of ``files`` (default: every catalogued file) into new month snapshots.
 
-        Replaces exactly the months of those files. With ``drop_missing`` the
-        catalog is taken as complete and months whose file left it are
-        dropped; without it, the catalog may list only the arriving files and
-        every other month is kept. Invalid rows go to the quarantine beside
-        it. Commits only after both writes succeed; returns the months written.
+        Replaces the months of those files, each from all of its files. With
+        ``drop_missing`` the catalog is taken as complete: files that left it are
+        dropped, and rows of files it never had are written under ``NO_MONTH``.
+        Without it, the catalog may list only the arriving files, and every other
+        file is kept. Invalid rows go to the quarantine beside the trips. Commits
+        only after both writes succeed; returns the months written.
         """
         current = catalog_files(catalog)
-        names = sorted(current) if files is None else sorted(set(files) & set(current))
         st = self.state()
         tables = st["tables"]
-        old = tables.get("trips", {}).get("months", {})
-        old_q = tables.get("quarantine", {}).get("months", {})
-        replaced = {current[n]["month"] for n in names}
-        if drop_missing:
-            keep_months = {m["month"] for n, m in current.items() if n not in names}
-        else:
-            keep_months = set(old) - replaced
-        months_now = {m: info for m, info in old.items() if m in keep_months}
-        quarantine_now = {m: info for m, info in old_q.items() if m in keep_months}
-        if names:
-            subset = raw.where(F.col("source_file").isin(names))
-            lookup = catalog.where(F.col("file_name").isin(names))
-            trips_dir, q_dir = self._folder("trips"), self._folder("quarantine")
-            valid = cleaning.trips_table(cleaning.valid_trips(subset, lookup))
-            rejected = with_source_month(quality.quarantine(subset), lookup)
+        known = tables.get("trips", {}).get("files", {})
+        listed = current if drop_missing else known | current
+        wanted = set(current) if files is None else set(files) & set(current)
+        gone = set(known) - set(listed)
+        months = {listed[n]["month"] for n in wanted} | {known[n]["month"] for n in (wanted & set(known)) | gone}
+        if drop_missing and (months or NO_MONTH not in tables.get("trips", {}).get("months", {})):
+            months.add(NO_MONTH)
+        names = sorted(n for n, meta in listed.items() if meta["month"] in months)
+        kept = {n: meta for n, meta in known.items() if meta["month"] not in months}
+        tables["trips"] = {**tables.get("trips", {"months": {}}), "files": kept | {n: listed[n] for n in names}}
+        if months:
+            arrived = F.col("source_file").isin(names)
+            if NO_MONTH in months and drop_missing:
+                arrived = arrived | F.col("source_file").isNull() | ~F.col("source_file").isin(list(listed))
+            subset = raw.where(arrived)
+            lookup = self.spark.createDataFrame(
+                [(n, None if listed[n]["month"] == NO_MONTH else listed[n]["month"]) for n in names],
+                "file_name string, trip_month string",
+            ).withColumn("trip_month", F.col("trip_month").cast("date"))
+            written = {
+                "trips": (cleaning.trips_table(cleaning.valid_trips(subset, lookup)), TRIP_SCHEMA),
+                "quarantine": (with_source_month(quality.quarantine(subset), lookup), QUARANTINE_SCHEMA),
+            }
+            folders = {table: self._folder(table) for table in written}
             run_concurrently(
                 {
-                    "trips": lambda: valid.write.partitionBy("source_month").mode("errorifexists").parquet(trips_dir),
-                    "quarantine": lambda: rejected.write.partitionBy("source_month")
+                    table: lambda rows=rows, folder=folders[table]: rows.write.partitionBy("source_month")
                     .mode("errorifexists")
-                    .parquet(q_dir),
+                    .parquet(folder)
+                    for table, (rows, _) in written.items()
                 }
             )
-            found = run_concurrently(
+            counts = run_concurrently(
                 {
-                    "trips": lambda: self._month_counts(trips_dir, TRIP_SCHEMA),
-                    "quarantine": lambda: self._month_counts(q_dir, QUARANTINE_SCHEMA),
+                    table: lambda folder=folders[table], schema=schema: self._month_counts(folder, schema)
+                    for table, (_, schema) in written.items()
                 }
             )
-            counts, q_counts = found["trips"], found["quarantine"]
-            for name in names:
-                month = current[name]["month"]
-                months_now[month] = {
-                    "dir": trips_dir,
-                    "rows": counts.get(month, 0),
-                    "file": name,
-                    **current[name],
-                }
-                quarantine_now[month] = {"dir": q_dir, "rows": q_counts.get(month, 0), "file": name}
-        tables["trips"] = {"months": months_now, "version": _version(months_now)}
-        tables["quarantine"] = {"months": quarantine_now, "version": _version(quarantine_now)}
-        loaded = st.setdefault("loaded", {})
+            for table, found in counts.items():
+                others = {m: i for m, i in tables.get(table, {}).get("months", {}).items() if m not in months}
+                new = {m: {"dir": folders[table], "rows": found.get(m, 0)} for m in sorted(months)}
+                tables[table] = {**tables.get(table, {}), "months": others | new, "version": _version(others | new)}
+        tables["trips"].setdefault("version", _version({}))
         stamp = _now()
-        for name in names:
-            loaded[name] = stamp
+        st.setdefault("loaded", {}).update({name: stamp for name in names})
         self._commit(st)
-        return sorted(current[n]["month"] for n in names)
+        return sorted(months)
 
     def _month_counts(self, folder: str, schema: T.StructType) -> dict[str, int]:
-        try:
-            rows = self.spark.read.schema(schema).parquet(folder).groupBy("source_month").count().collect()
-        except AnalysisException:
-            return {}
-        return {r["source_month"].isoformat(): r["count"] for r in rows if r["source_month"] is not None}
+        rows = self.spark.read.schema(schema).parquet(folder).groupBy("source_month").count().collect()
+        return {r["source_month"].isoformat() if r["source_month"] else NO_MONTH: r["count"] for r in rows}
 
     def write_stats(self) -> None:
         """Recompute the duration statistics over the whole trips table."""
@@ -372,7 +360,7 @@ class Warehouse:
         self.write_clean()
         self.write_zones(zones)
 
-    def ingest(self, raw: DataFrame, catalog: DataFrame, files: list[str], drop_missing: bool = True) -> list[str]:
+    def ingest(self, raw: DataFrame, catalog: DataFrame, files: list[str] | None, drop_missing: bool = True) -> list[str]:
         """Replace the months of ``files`` in trips, then rebuild statistics and trips_clean."""
         months = self.write_trips(raw, catalog, files, drop_missing)
         if months:
@@ -380,6 +368,11 @@ class Warehouse:
             self.write_clean()
         return months
 
+    def register(self, *names: str) -> None:
+        """Make built tables (``trips``, ``trips_clean``, ``zones``) available to ``spark.sql`` under their names."""
+        for name in names:
+            getattr(self, name)().createOrReplaceTempView(name)
+
     # ------------------------------------------------------------ outputs
 
     def reports(self, rollup: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -490,17 +483,3 @@ SELECT 'trips' AS table_name, source_month, COUNT(*) AS row_count FROM valid GRO
 UNION ALL SELECT 'trips_clean', source_month, COUNT(*) FROM clean GROUP BY 2
 ORDER BY 1, 2
 """
-
-_REPORT_SQL = {
-    "q1_demand_pattern": reports.HOURLY_DEMAND_SQL,
-    "q2_revenue_zone": reports.ZONE_REVENUE_EFFICIENCY_SQL,
-    "q3_tip_analysis": reports.TIP_BY_HOUR_PAYMENT_SQL,
-    "q4_anomaly_detection": reports.DURATION_ANOMALIES_SQL,
-    "q5_weekday_weekend": reports.WEEKDAY_WEEKEND_SUMMARY_SQL,
-    "q6_airport_compare": reports.AIRPORT_COMPARISON_SQL,
-    "q6_airport_zone": reports.AIRPORT_ZONE_DETAIL_SQL,
-}
-REPORT_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({_REPORT_SQL[name]})"
-    for name in REPORT_NAMES
-)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareflow.sources.schema import RAW_TRIP_SCHEMA, REQUIRED_FILE_COLUMNS
+from fareflow.sources.tables import MissingColumnError
 
-
-class MissingColumnError(ValueError):
-    """A delivered file lacks a column the warehouse cannot do without."""
+# With this setting Spark reads nanosecond timestamps, which it has no type for,
+# as 64-bit integers. Without it, it refuses the whole file.
+NANOS_AS_INTEGERS = "spark.sql.legacy.parquet.nanosAsLong"
 
 
 def schema_profile(catalog: DataFrame) -> DataFrame:
@@ -227,8 +228,10 @@ def conform_landed_files(spark: SparkSession, landing_dir: str, catalog: DataFra
     Files are grouped by their recorded physical schema; each group is one
     scan, cast to the canonical types, and the groups are combined with
     ``unionByName``. The catalog is one row per file, so grouping it on the
-    driver is bounded by the number of files, not by the trips.
+    driver is bounded by the number of files, not by the trips. The session is
+    set to read nanosecond timestamps, and stays so, as the result is read later.
     """
+    spark.conf.set(NANOS_AS_INTEGERS, "true")
     groups: dict[tuple, list[str]] = {}
     for row in catalog.select("file_name", "file_columns").collect():
         key = tuple((c["name"], c["physical_type"]) for c in (row["file_columns"] or []))

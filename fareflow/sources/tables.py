@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.sources.schema import CATALOG_SCHEMA, RAW_TRIP_SCHEMA, ZONE_SCHEMA
+from fareflow.sources.schema import CATALOG_SCHEMA, RAW_TRIP_SCHEMA, REQUIRED_FILE_COLUMNS, ZONE_SCHEMA
 
 TRIPS_FILE = "taxi_trips.parquet"
 ZONES_FILE = "taxi_zones.parquet"
@@ -23,12 +23,20 @@ def _join(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
-def conform(df: DataFrame, schema) -> DataFrame:
+class MissingColumnError(ValueError):
+    """An input lacks a column that the jobs cannot do without."""
+
+
+def conform(df: DataFrame, schema, required: tuple[str, ...] = ()) -> DataFrame:
     """Select ``schema``'s columns from ``df`` by name, ignoring case, cast to their types.
 
-    Columns absent from ``df`` become typed NULLs.
+    Columns absent from ``df`` become typed NULLs, but for the ``required`` ones:
+    without one of those a ``MissingColumnError`` names it.
     """
     by_lower = {c.lower(): c for c in df.columns}
+    for name in required:
+        if name.lower() not in by_lower:
+            raise MissingColumnError(f"the input lacks required column {name}")
     cols = []
     for field in schema.fields:
         src = by_lower.get(field.name.lower())
@@ -41,7 +49,7 @@ def conform(df: DataFrame, schema) -> DataFrame:
 
 def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
     """Raw trip rows already carrying ``source_file``, conformed to the raw schema."""
-    return conform(spark.read.parquet(path), RAW_TRIP_SCHEMA)
+    return conform(spark.read.parquet(path), RAW_TRIP_SCHEMA, REQUIRED_FILE_COLUMNS)
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
@@ -52,11 +60,18 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
 def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
     """Zone lookup from a headed CSV file.
 
-    The schema is explicit, so 'N/A' and 'Unknown' stay text and only empty
-    fields become NULL; surrounding spaces in names are kept.
+    The schema is explicit, so 'N/A' and 'Unknown' stay text. Only an empty field
+    without quotes is NULL. Surrounding spaces are kept, as is all that stands in
+    quotes: commas, line breaks, backslashes and doubled quotes.
     """
     return (
         spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("emptyValue", "")
+        # What an empty field without quotes is read as, before it becomes NULL;
+        # with the default, quoted empty text would become NULL as well.
+        .option("nullValue", "\0")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .schema(ZONE_SCHEMA)

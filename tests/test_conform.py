@@ -1,3 +1,7 @@
+from datetime import datetime
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +57,17 @@ def test_drifting_files_read_as_one_schema(spark, tmp_root):
     assert dict(out.dtypes)["VendorID"] == "bigint"
 
 
+def test_nanosecond_timestamps_are_cut_to_microseconds(spark, tmp_root):
+    nanos = pa.array([1_704_103_200_123_456_789, None], pa.timestamp("ns"))
+    columns = {c: pa.array([1.0, 2.0]) for c in ("passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount", "airport_fee")}
+    columns |= {c: pa.array([1, 2]) for c in ("VendorID", "PULocationID", "payment_type")}
+    table = pa.table({"tpep_pickup_datetime": nanos, "tpep_dropoff_datetime": nanos, **columns})
+    pq.write_table(table, f"{tmp_root}/may.parquet", version="2.6")
+    catalog = _catalog(spark, [("may.parquet", [("tpep_pickup_datetime", "TIMESTAMP_NANOS")])])
+    rows = conform_landed_files(spark, tmp_root, catalog).collect()
+    assert [r["tpep_pickup_datetime"] for r in rows] == [datetime(2024, 1, 1, 10, 0, 0, 123456), None]
+
+
 def test_missing_required_column_names_file_and_column(spark, tmp_root):
     cols = [c for c in BASE_COLS if "fare_amount" not in c]
     _write(spark, tmp_root, "bad.parquet", spark.range(1).selectExpr(*[c.format(vendor="INT", pax="INT", fee="airport_fee") for c in cols]))

@@ -9,6 +9,7 @@ from fareflow.functions.columns import (
     minute_boundaries,
     payment_label,
     round_half_away,
+    rounded_quotient,
     safe_divide,
     tip_percent,
 )
@@ -90,3 +91,10 @@ def test_run_concurrently_returns_every_result_and_raises_after_all_finish():
         run_concurrently({"bad": boom, "c": lambda: ok(3)})
     assert sorted(done) == [1, 2, 3]
     assert run_concurrently({}) == {}
+
+
+def test_exact_halves_of_whole_quotients_round_away_from_zero(spark):
+    row = spark.range(1).select(
+        rounded_quotient(F.lit(20_100), F.lit(20_000)), rounded_quotient(F.lit(-201), F.lit(200)), rounded_quotient(F.lit(1), F.lit(0))
+    ).first()
+    assert tuple(row) == (1.01, -1.01, None)

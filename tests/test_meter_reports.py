@@ -141,6 +141,7 @@ def test_zone_share_shift_compares_with_the_previous_calendar_month_only(spark):
         (date(2024, 2, 1), None, 1, 50.0, 25.0, 25.0),
         # March has no file, so April has nothing to compare with.
         (date(2024, 4, 1), 1, 1, 100.0, None, None),
+        (None, 1, 1, 100.0, None, None),
     ]
 
 

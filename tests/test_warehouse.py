@@ -2,11 +2,14 @@ import csv
 import glob
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from fareflow.plans import jobs
 from fareflow.plans.export import write_report_csv
 from fareflow.plans.warehouse import Warehouse
-from fareflow.sources.tables import TripTables
+from fareflow.sources.tables import MissingColumnError, TripTables, read_raw_trips
+from tests.helpers import raw_frame, trip, zones_frame
 
 
 def _counts(df):
@@ -70,3 +73,65 @@ def test_export_runs_the_seven_reports(spark, small_dir, tmp_root):
     with open(path) as fh:
         header = fh.readline().strip()
     assert header == "pickup_hour,day_type,total_trips,moving_avg_3hr"
+
+
+def _delivered(spark, files):
+    """Made-up catalog rows: (file name, month) each."""
+    rows = [(name, month, "2024-03-01 00:00:00", 10) for name, month in files]
+    return spark.createDataFrame(rows, "file_name string, trip_month string, landed_at string, size_bytes long").select(
+        "file_name", F.col("trip_month").cast("date"), F.col("landed_at").cast("timestamp_ntz"), "size_bytes",
+        F.lit(None).cast("array<struct<name:string,physical_type:string>>").alias("file_columns"),
+    )
+
+
+def test_two_files_of_one_month_and_files_outside_the_catalog_all_stay(spark, tmp_root):
+    names = ["a1", "a2", "b", "stray"]
+    raw = raw_frame(spark, [trip(source_file=n, fare_amount=f) for n in names for f in (1.0, 2.0, -1.0)])
+    zones = zones_frame(spark, [(1, "B", "Z", "Core Zone")])
+    catalog = _delivered(spark, [("a1", "2024-01-01"), ("a2", "2024-01-01"), ("b", "2024-02-01")])
+    wh = Warehouse(spark, tmp_root)
+    wh.ensure_built(raw, catalog, zones)
+
+    def held():
+        assert wh.trips().count() + wh.quarantine().count() == raw.count()
+        return sorted(((str(r[0]), r[1]) for r in wh.trips().groupBy("source_month").count().collect()))
+
+    full = [("2024-01-01", 4), ("2024-02-01", 2), ("None", 2)]
+    assert held() == full
+    assert Warehouse(spark, tmp_root).ensure_built(raw, catalog, zones) == []
+    wh.ingest(raw, catalog, ["a1"])
+    assert held() == full
+    wh.ingest(raw, catalog.where("file_name = 'a2'"), ["a2"], drop_missing=False)
+    assert held() == full
+    # A file that leaves the catalog keeps its rows, without a month.
+    wh.ensure_built(raw, catalog.where("file_name <> 'a1'"), zones)
+    assert held() == [("2024-01-01", 2), ("2024-02-01", 2), ("None", 4)]
+
+
+def test_table_jobs_register_their_tables(spark, small_dir, tmp_root):
+    for job, name in ((jobs.build_trips, "trips"), (jobs.build_trips_clean, "trips_clean"), (jobs.load_zones, "zones")):
+        found = job(spark, small_dir, f"{tmp_root}/{name}")
+        assert spark.table(name).count() == found.count() > 0
+    profile = {(r["table_name"], r["column_name"]): r for r in jobs.warehouse_table_profile(spark, small_dir).collect()}
+    zones = spark.read.parquet(f"{small_dir}/taxi_zones.parquet")
+    own = profile["zones", "Borough"]
+    assert (own["total_rows"], own["null_rows"], own["distinct_values"]) == (265, 0, zones.select("Borough").distinct().count())
+    assert profile["zones", "service_zone"]["null_rows"] == zones.where("service_zone is null").count()
+    fares = profile["trips", "fare_amount"]
+    assert fares["distinct_values"] == spark.table("trips").select("fare_amount").distinct().count()
+
+
+def test_zones_come_back_from_csv_as_delivered(spark, tmp_root):
+    # Made-up names with everything a CSV field can hold.
+    text = 'LocationID,Borough,Zone,service_zone\n1,"N/A"," a, ""b"" \\ ",\n2,"NULL","two\nlines",""\n'
+    with open(f"{tmp_root}/zones.csv", "w", newline="") as file:
+        file.write(text)
+    rows = jobs.load_zones_csv(spark, f"{tmp_root}/zones.csv", f"{tmp_root}/wh").orderBy("LocationID").collect()
+    assert [tuple(r) for r in rows] == [(1, "N/A", ' a, "b" \\ ', None), (2, "NULL", "two\nlines", "")]
+    assert spark.table("zones").count() == 2
+
+
+def test_a_trip_table_without_fares_is_refused(spark, tmp_root):
+    raw_frame(spark, [trip()]).drop("fare_amount").write.parquet(f"{tmp_root}/trips")
+    with pytest.raises(MissingColumnError, match="fare_amount"):
+        read_raw_trips(spark, f"{tmp_root}/trips")
