@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.tables import read_table
+from fareflow.llm.tables import may_be_among, read_table, text_udf
 from fareflow.llm.text import chunks, running_min, span_hashes, text_bytes
 from fareflow.session import checkpoint_root
 
@@ -35,7 +35,7 @@ GRAM = 32
 
 # Different stretches with one anchor that a task sorts together. Beyond it their
 # windows are compared by hash, spread over all tasks.
-TOGETHER = 20_000
+TOGETHER = 3_000
 # Bytes sorted at a time, unless the stretches of one anchor need more.
 SORT_BYTES = 128 << 10
 
@@ -47,19 +47,25 @@ SPANS_TYPE = "array<struct<start: int, end: int>>"
 RESULT_TYPE = "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept_sha256: string>"
 
 
-def suffix_array(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
-    """Positions of all suffixes of ``data`` in the order of their first ``depth`` bytes.
+def suffix_array(data: np.ndarray, asked: np.ndarray, depth: int = LENGTH) -> np.ndarray:
+    """The suffixes of ``data`` that ``asked`` marks, in the order of their first ``depth`` bytes.
 
     Suffixes that agree so far may stand in any order. The end of the data counts
-    as smaller than any byte.
+    as smaller than any byte. Other suffixes are only placed where an asked one
+    follows from them.
     """
     n = len(data)
     step = np.sign(np.diff(data.astype(np.int16), append=-1))
     # In a run of one byte the first difference after it decides.
     decides = np.minimum.accumulate(np.where(step != 0, np.arange(n), n)[::-1])[::-1]
     rises = step[decides] > 0
+    # A suffix is needed if it is asked for, or if the one before it is needed and follows from it.
+    at = np.arange(n)
+    last_asked, last_rise = (np.maximum.accumulate(np.where(x, at, -1)) for x in (asked, rises))
+    needed = asked.copy()
+    needed[1:] |= last_asked[:-1] > last_rise[:-1]
     raw = data.tobytes()
-    direct = np.array(sorted(np.flatnonzero(rises).tolist(), key=lambda i: raw[i : i + depth]), dtype=np.int64)
+    direct = np.array(sorted(np.flatnonzero(rises & needed).tolist(), key=lambda i: raw[i : i + depth]), dtype=np.int64)
     bounds = np.searchsorted(data[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
 
@@ -73,9 +79,9 @@ def suffix_array(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
 
     def preceding(found: np.ndarray) -> np.ndarray:
         before = found[found > 0] - 1
-        return before[~rises[before]]
+        return before[~rises[before] & needed[before]]
 
-    place(np.array([n - 1]) if n else np.zeros(0, dtype=np.int64))
+    place(np.flatnonzero(needed[-1:]) + n - 1)
     out = [np.zeros(0, dtype=np.int64)]
     for byte in range(256):
         wave = np.concatenate(induced[byte]) if induced[byte] else direct[:0]
@@ -88,7 +94,8 @@ def suffix_array(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
         own = direct[bounds[byte] : bounds[byte + 1]]
         out.append(own)
         place(preceding(own))
-    return np.concatenate(out)
+    found = np.concatenate(out)
+    return found[asked[found]]
 
 
 def repeated_starts(pieces: list[bytes], length: int = LENGTH) -> list[np.ndarray]:
@@ -96,9 +103,11 @@ def repeated_starts(pieces: list[bytes], length: int = LENGTH) -> list[np.ndarra
     data = np.frombuffer(SEPARATOR.join(pieces) + SEPARATOR + bytes(8), dtype=np.uint8)
     sizes = np.array([len(p) for p in pieces])
     first = np.concatenate([[0], np.cumsum(sizes + 1)])
-    order = suffix_array(data[: first[-1]], length)
-    piece = np.searchsorted(first, order, side="right") - 1
-    order = order[order + length <= first[piece] + sizes[piece]]
+    full = np.zeros(first[-1] + 1, dtype=np.int64)
+    long = sizes >= length
+    full[first[:-1][long]] += 1
+    full[first[:-1][long] + sizes[long] - length + 1] -= 1
+    order = suffix_array(data[: first[-1]], np.cumsum(full)[:-1] > 0, length)
     # Common prefixes of neighbours, eight bytes at a time; the last step overlaps the one before.
     words = np.lib.stride_tricks.sliding_window_view(data, 8)
     a, b = order[:-1], order[1:]
@@ -165,7 +174,7 @@ def anchors(text: Column) -> Column:
                 parts.append(pa.ListArray.from_arrays(pa.array(rows, pa.int32()), found))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(kind))
 
-    return F.arrow_udf(find, ANCHORS_TYPE)(text)
+    return text_udf(find, ANCHORS_TYPE)(text)
 
 
 def _sorted_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,18 +202,23 @@ def _spans(rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
 
 
 def _compared_by_hash(pieces: DataFrame) -> DataFrame:
-    """The same spans as ``_sorted_together`` gives, from the digests of all windows, which no task gathers."""
+    """The same spans as ``_sorted_together`` gives, from a hash of every window, which no task gathers."""
 
     def windows(texts: pa.Array) -> pa.Array:
-        return pa.array([[xxhash.xxh3_128_digest(t[i : i + LENGTH]) for i in range(len(t) - LENGTH + 1)] for t in texts.to_pylist()])
+        data, offsets = text_bytes(texts)
+        n = np.diff(offsets) - LENGTH + 1
+        rows = np.concatenate([[0], np.cumsum(n)])
+        starts = np.arange(rows[-1]) + np.repeat(offsets[:-1] - rows[:-1], n)
+        return pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(span_hashes(data, starts, starts + LENGTH).view(np.int64)))
 
     def join(starts: pa.Array) -> pa.Array:
         return pa.array([spans_of(np.sort(s.values.to_numpy())) for s in starts])
 
-    every = pieces.select("stretch", F.posexplode(F.arrow_udf(windows, "array<binary>")(F.col("piece"))).alias("start", "window"))
-    again = every.groupBy("window").count().where("count > 1").select("window")
-    starts = every.join(again, "window").groupBy("stretch").agg(F.collect_list("start").alias("starts"))
-    return starts.select("stretch", F.arrow_udf(join, SPANS_TYPE)(F.col("starts")).alias("spans"))
+    hashes = text_udf(windows, "array<bigint>")(F.col("piece"))
+    every = pieces.select("gram", "stretch", F.posexplode(hashes).alias("start", "window"))
+    again = every.groupBy("gram", "window").count().where("count > 1").select("gram", "window")
+    starts = every.join(again, ["gram", "window"]).groupBy("stretch").agg(F.collect_list("start").alias("starts"))
+    return starts.select("stretch", text_udf(join, SPANS_TYPE)(F.col("starts")).alias("spans"))
 
 
 def repeated_spans(texts: DataFrame, together: int = TOGETHER) -> DataFrame:
@@ -222,8 +236,9 @@ def repeated_spans(texts: DataFrame, together: int = TOGETHER) -> DataFrame:
     differ = stretches.groupBy("gram").agg(F.count("*").alias("crowd"), F.min("n").alias("least")).where("crowd > 1 and least = 1")
     asked = stretches.join(differ, "gram").groupBy(F.col("at.id").alias("id"))
     asked = asked.agg(F.collect_list(F.struct("gram", "stretch", "crowd", "at.start", "at.end")).alias("asked"))
+    asked = asked.checkpoint()
     pieces = (
-        texts.join(asked, "id").dropDuplicates(["id"])
+        texts.where(may_be_among(asked, "id")).join(asked, "id").dropDuplicates(["id"])
         .select(F.col("text").cast("binary").alias("data"), F.explode("asked").alias("of"))
         .select("of.gram", "of.stretch", "of.crowd", F.expr("substring(data, of.start + 1, of.end - of.start)").alias("piece"))
         .checkpoint()
@@ -265,12 +280,17 @@ def without_spans(text: Column, spans: Column) -> Column:
         names = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-    return F.arrow_udf(remove, RESULT_TYPE)(text, spans)
+    return text_udf(remove, RESULT_TYPE)(text, spans)
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages that occur again in the corpus."""
     docs = read_table(spark, tables_dir, "documents")
     texts = docs.select("doc_id", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("id"), "text")
-    found = texts.join(repeated_spans(texts.select("id", "text")), "id", "left")
+    spans = repeated_spans(texts.select("id", "text")).checkpoint()
+    # Documents that surely keep all their bytes need not be moved to where the spans are.
+    touched = may_be_among(spans, "id")
+    joined = texts.where(touched).join(spans, "id", "left").select("doc_id", "text", "spans")
+    whole = texts.where(~touched).select("doc_id", "text", F.lit(None).cast(SPANS_TYPE).alias("spans"))
+    found = joined.union(whole)
     return found.select("doc_id", without_spans(F.col("text"), F.col("spans")).alias("found")).select("doc_id", "found.*")

@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Texts vary in length by far more than rows of numbers do, so batches that go to
+# Python are bounded by bytes and not only by rows.
+BATCH_BYTES = "4m"
+
+
+def text_udf(function: Callable, returns: str) -> Callable[..., Column]:
+    """``function`` over Arrow arrays as a column function, for columns that may hold long texts.
+
+    It sets the session's ``spark.sql.execution.arrow.maxBytesPerBatch``.
+    """
+    SparkSession.getActiveSession().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return F.arrow_udf(function, returns)
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a table directory."""
@@ -31,3 +48,27 @@ def with_range(rows: DataFrame, key: str, bounds: list[float], name: str) -> Dat
         rows.withColumn(f"{name}_key", F.coalesce(F.col(key).cast("double"), F.lit(float("-inf"))))
     )
     return found.withColumn(name, F.col(name).cast("int")).drop(f"{name}_key")
+
+
+# Size of the bitmap that ``may_be_among`` sends to every task: 2 MB.
+BITMAP_BITS = 1 << 24
+
+
+def may_be_among(rows: DataFrame, key: str) -> Column:
+    """Whether a row's ``key`` may occur in ``rows``: true for all that do, and for few others.
+
+    It spares rows that cannot match the way through a join's shuffle. The more
+    keys there are, the less it holds back, down to nothing; its size stays.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS))
+    words = rows.select(slot.alias("slot")).groupBy((F.col("slot") / 32).cast("int").alias("word"))
+    found = words.agg(F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toArrow()
+    bitmap = np.zeros(BITMAP_BITS // 32, dtype=np.uint32)
+    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def look(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy()
+        return pa.array((shared.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1)
+
+    return F.arrow_udf(look, "boolean")(slot)

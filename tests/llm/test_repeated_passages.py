@@ -13,8 +13,9 @@ from fareflow.llm import repeated_passages as rp
 @pytest.mark.parametrize("alphabet, n", [("ab", 300), ("abc\n", 1000), ("a", 200), ("étaoin ", 2000), ("a", 1), ("a", 0)])
 def test_suffix_array_equals_plain_sorting(alphabet, n):
     data = "".join(random.Random(n).choices(alphabet, k=n)).encode()
-    found = rp.suffix_array(np.frombuffer(data, np.uint8), depth=10_000)
-    assert found.tolist() == sorted(range(len(data)), key=lambda i: data[i:])
+    for asked in (np.ones(len(data), dtype=bool), np.random.default_rng(n).random(len(data)) < 0.3):
+        found = rp.suffix_array(np.frombuffer(data, np.uint8), asked, depth=10_000)
+        assert found.tolist() == sorted(np.flatnonzero(asked), key=lambda i: data[i:])
 
 
 def expected(texts):
