@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from zlib import crc32
 
@@ -40,8 +41,10 @@ BLOCK_IDS = 1 << 16
 PLANES = 4
 LEVEL = 3
 
-# Words whose IDs a task remembers before it starts afresh.
-KNOWN_WORDS = 700_000
+# Words whose IDs a process remembers before it starts afresh.
+KNOWN_WORDS = 1_500_000
+# New words that are encoded in one call.
+LOT = 500
 
 
 def open_folder(uri: str) -> tuple[pa.fs.FileSystem, str]:
@@ -149,6 +152,7 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
+        (self.bar,) = self.tokenizer.encode("|", add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The IDs of each text; none for a null or empty one."""
@@ -160,11 +164,28 @@ class WordEncoder:
             split.append((text if b"<|" in text else text.lower()).split())
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        new = set(chain.from_iterable(split)).difference(self.known)
+        with_bar = [w for w in new if b"|" in w]
+        new = list(new.difference(with_bar))
+        for lot in [*([w] for w in with_bar), *(new[i : i + LOT] for i in range(0, len(new), LOT))]:
+            self.known.update(zip(lot, self._encode_lot(lot)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
+    def _encode_lot(self, words: list[bytes]) -> list[bytes]:
+        """The IDs of each word. Several are encoded as one text, with bars between them, which costs less than one by one."""
+        ids = np.array(self.tokenizer.encode(b" | ".join(words).decode(), add_special_tokens=False).ids, "<u4")
+        raw = ids.tobytes()
+        if len(words) == 1:
+            return [raw]
+        cuts = [*(4 * np.flatnonzero(ids == self.bar)).tolist(), len(raw)]
+        return [raw[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], cuts)]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """One encoder for all tasks that a Python process runs, so that it keeps the words it knows."""
+    return WordEncoder(vocabulary)
+
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, ranges: int) -> DataFrame:
     """Write the token IDs of all documents to ``folder``, ``END_ID`` after each document.
@@ -180,7 +201,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, ranges: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_folder(folder)
         files.create_dir(root, recursive=True)
-        encoder, part, writer, path = WordEncoder(vocabulary), None, None, ""
+        encoder, part, writer, path = word_encoder(vocabulary), None, None, ""
         end = np.array([END_ID], "<u4")
 
         def finished() -> pa.RecordBatch:
