@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.tables import read_table
+from fareflow.llm.tables import read_table, text_udf
 from fareflow.llm.text import Words, chunks, gram_hashes, row_of, running_min, text_bytes, words_of
 
 # Words in a row that count as a repeated passage.
@@ -145,7 +145,7 @@ def benchmark_hits(text: Column, items: list[tuple[str, str]]) -> Column:
             found = [_find(part, names, tables) for part in chunks(texts)]
             yield pa.concat_arrays(found) if found else _find(texts, names, tables)
 
-    return F.arrow_udf(find, HITS_TYPE)(text)
+    return text_udf(find, HITS_TYPE)(text)
 
 
 def with_benchmark_hits(
@@ -185,7 +185,7 @@ def _united(a: Column, b: Column) -> Column:
             out.append({"n_words": x["n_words"], "spans": spans, "items": sorted({*x["items"], *y["items"]})})
         return pa.array(out, old.type)
 
-    return F.arrow_udf(unite, HITS_TYPE)(a, b)
+    return text_udf(unite, HITS_TYPE)(a, b)
 
 
 def hit_words(hits: Column) -> Column:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.tables import read_table
+from fareflow.llm.tables import read_table, text_udf
 from fareflow.llm.text import chunks, mix, row_of, text_bytes, words_of
 from fareflow.operators.joins import broadcast_if_small
 
@@ -140,7 +140,7 @@ def model_losses(text: Column, models: Models) -> Column:
             means = [pa.array(s / np.maximum(n, 1), mask=n == 0) for s in sums]
             yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), *means], names=["n_tokens", "target_loss", "background_loss"])
 
-    return F.arrow_udf(score, RESULT_TYPE)(text)
+    return text_udf(score, RESULT_TYPE)(text)
 
 
 def score_against_good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

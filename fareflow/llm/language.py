@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.tables import read_table
+from fareflow.llm.tables import read_table, text_udf
 from fareflow.llm.text import text_bytes
 
 UNDETERMINED = "und"
@@ -128,7 +128,7 @@ def language(text: Column, dictionaries: dict[str, bytes], min_margin: float = M
                 names=["lang", "score", "rejected"],
             )
 
-    return F.arrow_udf(predict, RESULT_TYPE)(text)
+    return text_udf(predict, RESULT_TYPE)(text)
 
 
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

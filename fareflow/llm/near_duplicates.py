@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm.components import components
-from fareflow.llm.tables import read_table
+from fareflow.llm.tables import read_table, text_udf
 from fareflow.llm.text import chunks, shingles, text_bytes, words_of
 from fareflow.session import checkpoint_root
 
@@ -76,7 +76,7 @@ def signature(text: Column, size: int) -> Column:
             offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * size, mask=np.append(none, False))
             yield pa.ListArray.from_arrays(offsets, pa.array(rows.ravel().astype(np.uint32).view(np.int32)))
 
-    return F.arrow_udf(sign, "array<int>")(text)
+    return text_udf(sign, "array<int>")(text)
 
 
 def _jaccard(a: pa.Array, b: pa.Array) -> list[float]:
@@ -98,7 +98,7 @@ def similarity(a: Column, b: Column) -> Column:
             [s for i in range(0, len(left), step) for s in _jaccard(left.slice(i, step), right.slice(i, step))], pa.float64()
         )
 
-    return F.arrow_udf(compare, "double")(a, b)
+    return text_udf(compare, "double")(a, b)
 
 
 def _closest(signatures: np.ndarray) -> tuple[set[tuple[int, int]], np.ndarray]:

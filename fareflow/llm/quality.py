@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.tables import read_table
+from fareflow.llm.tables import read_table, text_udf
 from fareflow.llm.text import chunks, row_of, text_bytes, words_of
 from fareflow.session import checkpoint_root
 
@@ -92,7 +92,7 @@ def statistics(text: Column) -> Column:
             rows = np.concatenate([text_statistics(part) for part in chunks(texts)] or [np.zeros((0, len(STATISTICS)))])
             yield pa.FixedSizeListArray.from_arrays(rows.ravel(), len(STATISTICS)).cast(pa.list_(pa.float64()))
 
-    return F.arrow_udf(describe, "array<double>")(text)
+    return text_udf(describe, "array<double>")(text)
 
 
 def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = TREES, depth: int = DEPTH) -> Trees:
@@ -151,7 +151,7 @@ def quality_score(found: Column, trees: Trees) -> Column:
     def score(lists: pa.Array) -> pa.Array:
         return pa.array(probabilities(trees, lists.flatten().to_numpy().reshape(-1, len(STATISTICS))))
 
-    return F.arrow_udf(score, "double")(found)
+    return text_udf(score, "double")(found)
 
 
 def fit_quality(described: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Trees:

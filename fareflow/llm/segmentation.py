@@ -24,19 +24,19 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.tables import read_table
+from fareflow.llm.tables import read_table, text_udf
 from fareflow.llm.text import chunks, mix
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-CHUNK = 256 << 10
+CHUNK = 64 << 10
 # Steps after which the forward sums are scaled anew, so that they never vanish.
 RESCALE = 16
 
 RESULT_TYPE = "struct<ids: array<int>, lossless: boolean>"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_SLOT_BITS = 20
+_SLOT_BITS = 18
 
 
 class Pieces:
@@ -88,8 +88,12 @@ class Pieces:
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The slot of each key, or an empty slot."""
         at = self._slots(keys)
-        while len(other := np.flatnonzero((self.keys[at] != keys) & (self.keys[at] != 0))):
+        found = self.keys[at]
+        other = np.flatnonzero((found != keys) & (found != 0))
+        while len(other):
             at[other] += 1
+            found = self.keys[at[other]]
+            other = other[(found != keys[other]) & (found != 0)]
         return at
 
 
@@ -210,7 +214,7 @@ def sampled_pieces(text: Column, key: Column, model: bytes) -> Column:
             lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids) if ids else [], pa.int32()))
             yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], names=["ids", "lossless"])
 
-    return F.arrow_udf(encode, RESULT_TYPE)(text, key)
+    return text_udf(encode, RESULT_TYPE)(text, key)
 
 
 def decoded(ids: Column, model: bytes) -> Column:
@@ -223,7 +227,7 @@ def decoded(ids: Column, model: bytes) -> Column:
             texts = _decode(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]), shared.value)
             yield pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
-    return F.arrow_udf(decode, "string")(ids)
+    return text_udf(decode, "string")(ids)
 
 
 def read_model(folder: str | None = None) -> bytes:

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.tables import read_table
+from fareflow.llm.tables import read_table, text_udf
 
 # The setting that holds the secret key. Without it surrogates can be recomputed,
 # and so traced back, by anyone who has this library.
@@ -234,7 +234,7 @@ def with_surrogates(text: Column, key: str) -> Column:
                 [texts, pa.array([f[1] if f else [] for f in found], pa.list_(pa.string()))], names=["text", "kinds"]
             )
 
-    return F.arrow_udf(replace, RESULT_TYPE)(text)
+    return text_udf(replace, RESULT_TYPE)(text)
 
 
 def surrogate_key(spark: SparkSession) -> str:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 # Bytes of text handled at a time: small enough that a task's arrays stay far
 # below its memory, large enough that the cost per call does not count. A single
 # longer text is handled alone.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 512 << 10
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _GRAM_BASE = np.uint64(0xD6E8FEB86659FD93)
