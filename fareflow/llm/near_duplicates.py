@@ -1,14 +1,15 @@
 """Near-duplicate documents: a Jaccard join over word shingles, found with a MinHash LSH forest.
 
 Every distinct text has a MinHash signature. Each tree of the forest reads its own
-stretch of the signature and sorts texts into a trie of prefixes.
-Prefixes are shortened until a pair at the threshold shares a node of at least one
-tree with the target recall. Texts that share a node are candidates, and candidates
-are then compared exactly.
-
-A node with many texts is never expanded into all their pairs. Signatures tell
-which texts are closest to each other and which are hubs of the whole node; only
-those are compared, which joins a group of copies by short paths.
+stretch of the signature and groups texts by a prefix of it. One length serves all
+trees: the longest at which a pair at the threshold shares a node of at least one
+tree with the target recall.
+
+All texts that share a node are compared exactly, each pair in the first tree where
+it meets. Pairs of small nodes are joined to their texts. A crowded node is cut into
+blocks, and a task compares all texts of two blocks at once. It passes on how many
+partners each text has and only those links that hold its groups together, so what is
+passed on grows with the texts and not with their pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fareflow.llm.components import components
 from fareflow.llm.tables import read_table, text_udf
-from fareflow.llm.text import chunks, shingles, text_bytes, words_of
+from fareflow.llm.text import chunks, mix, row_of, shingles, text_bytes, words_of
 from fareflow.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -30,13 +31,15 @@ THRESHOLD = 0.8
 TREES = 20
 RECALL = 0.9999
 
-# Texts of a trie node that are paired without exception; in a larger node each is
-# paired with so many of the closest and so many hubs.
-ALL_PAIRS = 10
-CLOSEST = 6
-HUBS = 4
-# Texts of one node that a task compares by signature at a time.
+# Texts of a node whose pairs are joined to their texts; a larger node is compared in blocks.
+SMALL_NODE = 10
+# Texts of a block, and bytes of text on average.
 BLOCK_ROWS = 2048
+BLOCK_BYTES = 8 << 20
+# Shingles of a block that are compared at a time, and the number of texts up to which
+# those that share one are paired directly.
+COLUMNS = 1024
+RARE = 8
 
 _RNG = np.random.default_rng(20)
 _MULTIPLIERS = _RNG.integers(1 << 31, 1 << 32, 256, dtype=np.uint32) | np.uint32(1)
@@ -101,99 +104,163 @@ def similarity(a: Column, b: Column) -> Column:
     return text_udf(compare, "double")(a, b)
 
 
-def _closest(signatures: np.ndarray) -> tuple[set[tuple[int, int]], np.ndarray]:
-    """Pairs of rows to compare within one block of a trie node, and how central each row is.
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by ``place``, in batches that do not part rows of one place."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        place = batch["place"].to_numpy()
+        last = int(np.searchsorted(place, place[-1]))
+        if held and (last or held[-1]["place"][0].as_py() != place[0]):
+            yield pa.concat_batches([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield batch.slice(0, last)
+        held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _prefixes(rows: pa.RecordBatch, trees: int) -> np.ndarray:
+    """A hash of each text's prefix in each tree, one row a tree."""
+    values = rows["signature"].flatten().to_numpy().view(np.uint32).reshape(len(rows), trees, -1)
+    out = np.zeros((len(rows), trees), dtype=np.uint64)
+    for i in range(values.shape[2]):
+        out = mix(out + values[:, :, i] + np.uint64(1))
+    return np.ascontiguousarray(out.T)
+
+
+def _small_nodes(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
+    """All pairs ``a``, ``b`` of texts that share a node and none of an earlier tree."""
+    for rows in _whole_groups(batches):
+        place, tree, prefixes = rows["place"].to_numpy(), rows["tree"].to_numpy(), _prefixes(rows, trees)
+        for apart in range(1, SMALL_NODE):
+            i = np.flatnonzero(place[apart:] == place[:-apart])
+            for earlier in range(trees):
+                i = i[(tree[i] <= earlier) | (prefixes[earlier, i] != prefixes[earlier, i + apart])]
+            yield pa.RecordBatch.from_arrays([rows["id"].take(pa.array(i)), rows["id"].take(pa.array(i + apart))], names=["a", "b"])
+
+
+def _similar(texts: pa.Array, threshold: float) -> np.ndarray:
+    """For each two of the texts, whether their sets of shingles are similar by at least ``threshold``."""
+    n, found, row, at = len(texts), [], [], 0
+    for part in chunks(texts):
+        own, first = shingles(words_of(*text_bytes(part)), SHINGLE_WORDS)
+        found.append(own)
+        row.append(row_of(first, len(own)) + at)
+        at += len(part)
+    _, code = np.unique(np.concatenate(found), return_inverse=True)
+    code, row = np.divmod(np.unique(code * n + np.concatenate(row)), n)
+    sizes = np.bincount(row, minlength=n)
+    seen = np.bincount(code)[code]
+    shared = np.zeros((n, n), dtype=np.float32)
+    few, few_row = code[seen <= RARE], row[seen <= RARE]
+    for apart in range(1, RARE):
+        i = np.flatnonzero(few[apart:] == few[:-apart])
+        np.add.at(shared, (few_row[i], few_row[i + apart]), 1)
+    shared += shared.T
+    _, many = np.unique(code[seen > RARE], return_inverse=True)
+    many_row = row[seen > RARE]
+    for start in range(0, many[-1] + 1 if len(many) else 0, COLUMNS):
+        low, high = np.searchsorted(many, [start, start + COLUMNS])
+        has = np.zeros((n, COLUMNS), dtype=np.float32)
+        has[many_row[low:high], many[low:high] - start] = 1
+        shared += has @ has.T
+    out = np.zeros((n, n), dtype=bool)
+    for i in range(n):
+        out[i] = shared[i] / np.maximum(1.0, sizes + sizes[i] - shared[i].astype(np.float64)) >= threshold
+    np.fill_diagonal(out, False)
+    return out
+
+
+def _joining(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join the same rows into groups as all of ``linked`` do, one fewer than a group has rows."""
+    out, left = [], np.ones(len(linked), dtype=bool)
+    for start in range(len(linked)):
+        ahead = [start] if left[start] else []
+        left[start] = False
+        while ahead:
+            i = ahead.pop()
+            new = np.flatnonzero(linked[i] & left).tolist()
+            left[new] = False
+            out += [(i, j) for j in new]
+            ahead += new
+    return out
+
+
+def _crowded_nodes(batches: Iterator[pa.RecordBatch], trees: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """For two blocks of a node at a time: links ``a``, ``b`` that join its groups, and the number of partners ``n`` of each ``a``.
 
-    Up to ``ALL_PAIRS`` rows are all paired. In a larger block each row is paired
-    with those whose signatures agree most with its own and with the block's
-    hubs, the rows that agree most with all others: the text that copies were made
-    from is a hub even where it is itself among them only once.
+    Only pairs that share no node of an earlier tree count.
     """
-    n = len(signatures)
-    if n <= ALL_PAIRS:
-        return {(i, j) for j in range(n) for i in range(j)}, np.ones(n)
-    agree = np.zeros((n, n), dtype=np.float32)
-    for i in range(n):
-        agree[i] = (signatures == signatures[i]).mean(axis=1)
-    central = agree.mean(axis=1)
-    np.fill_diagonal(agree, -1)
-    near = np.argpartition(-agree, CLOSEST, axis=1)[:, :CLOSEST]
-    hubs = np.broadcast_to(np.argsort(-central, kind="stable")[:HUBS], (n, HUBS))
-    partners = np.concatenate([near, hubs], axis=1).ravel().tolist()
-    rows = np.repeat(np.arange(n), CLOSEST + HUBS).tolist()
-    return {(min(i, j), max(i, j)) for i, j in zip(rows, partners) if i != j}, central
-
-
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows sorted by node and block: pairs ``a``, ``b`` to compare, and the hubs ``a`` of nodes in several blocks."""
-    held = None
-    for batch in batches:
-        held = pa.concat_batches([held, batch]) if held is not None else batch
-        node, block = (held[c].to_numpy() for c in ("node", "block"))
-        starts = np.flatnonzero((node[1:] != node[:-1]) | (block[1:] != block[:-1])) + 1
-        if len(starts):
-            yield _paired(held.slice(0, starts[-1]), [0, *starts.tolist()])
-            held = held.slice(starts[-1])
-    if held is not None:
-        yield _paired(held, [0, len(held)])
-
-
-def _paired(rows: pa.RecordBatch, edges: list[int]) -> pa.RecordBatch:
-    ids, nodes, blocks = rows["id"].to_pylist(), rows["node"].to_pylist(), rows["blocks"].to_pylist()
-    signatures = rows["signature"].flatten().to_numpy().reshape(len(rows), -1)
-    out: list[tuple] = []
-    for start, end in zip(edges, edges[1:]):
-        pairs, central = _closest(signatures[start:end])
-        out += [(None, ids[start + i], ids[start + j], None) for i, j in pairs]
-        if blocks[start] > 1:
-            out += [(nodes[start], ids[start + i], None, float(central[i])) for i in np.argsort(-central)[:HUBS]]
-    columns = list(zip(*out)) or [()] * 4
-    types = [pa.int64(), pa.binary(), pa.binary(), pa.float64()]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["node", "a", "b", "central"])
-
-
-def candidate_pairs(signed: DataFrame, trees: int, length: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of the texts in ``signed`` (``id``, ``signature``) that share a trie node.
-
-    A node of more than ``block_rows`` texts is dealt out in blocks; the hubs of
-    all its blocks are then compared with every text of the node.
+    for rows in _whole_groups(batches):
+        edges = [0, *(np.flatnonzero(np.diff(rows["place"].to_numpy())) + 1).tolist(), len(rows)]
+        for start, end in zip(edges, edges[1:]):
+            group = rows.slice(start, end - start)
+            linked, block = _similar(group["text"], threshold), group["block"].to_numpy()
+            if group["across"][0].as_py():
+                linked &= block[:, None] != block
+            for prefix in _prefixes(group, trees)[: group["tree"][0].as_py()]:
+                linked &= prefix[:, None] != prefix
+            pairs, partners = np.array(_joining(linked), dtype=np.int64).reshape(-1, 2), linked.sum(axis=1)
+            some = np.flatnonzero(partners)
+            a, b = (group["id"].take(pa.array(x)) for x in (np.concatenate([pairs[:, 0], some]), pairs[:, 1]))
+            b = pa.concat_arrays([b, pa.nulls(len(some), b.type)])
+            n = pa.array(np.concatenate([np.zeros(len(pairs), np.int64), partners[some]]))
+            yield pa.RecordBatch.from_arrays([a, b, n], names=["a", "b", "n"])
+
+
+def near_duplicate_links(
+    texts: DataFrame,
+    threshold: float = THRESHOLD,
+    trees: int = TREES,
+    recall: float = RECALL,
+    block_rows: int = BLOCK_ROWS,
+) -> tuple[DataFrame, DataFrame]:
+    """Links between distinct texts (``id``, ``text``) that are similar by at least ``threshold``.
+
+    The first table has links ``a``, ``b`` that join all texts of a group of
+    near-duplicates. The second has ``id`` and ``n_links``, the number of all other
+    texts that a text is similar to. Texts without words have none.
     """
+    checkpoint_root(texts.sparkSession)
+    length = prefix_length(threshold, trees, recall)
+    signed = texts.select("id", signature(F.col("text"), trees * length).alias("signature"), F.octet_length("text").alias("bytes"))
+    signed = signed.where("signature is not null").dropDuplicates(["id"]).checkpoint()
     nodes = [
         F.xxhash64(F.lit(tree), *[F.col("signature")[i] for i in range(tree * length, (tree + 1) * length)])
         for tree in range(trees)
     ]
-    entries = signed.select("id", F.explode(F.array(*nodes)).alias("node"))
-    crowded = entries.groupBy("node").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / block_rows).cast("int")
-    members = entries.join(crowded.select("node", blocks.alias("blocks")), "node").checkpoint()
-    placed = members.join(signed, "id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    placed = placed.select("node", "block", "blocks", "id", "signature").repartition("node", "block")
-    found = placed.sortWithinPartitions("node", "block").mapInArrow(
-        _candidates, "node long, a binary, b binary, central double"
+    entries = signed.select("id", "bytes", F.posexplode(F.array(*nodes)).alias("tree", "node"))
+    shared = entries.groupBy("node").agg(F.count("*").alias("count"), F.sum("bytes").alias("all_bytes")).where("count > 1")
+    blocks = F.ceil(F.greatest(F.col("count") / block_rows, F.col("all_bytes") / BLOCK_BYTES)).cast("int")
+    shared = shared.select("node", F.when(F.col("count") > SMALL_NODE, blocks).alias("blocks"))
+    members = entries.drop("bytes").join(shared, "node").checkpoint()
+
+    small = members.where("blocks is null").join(signed, "id").select(F.col("node").alias("place"), "tree", "id", "signature")
+    pairs = small.repartition("place").sortWithinPartitions("place").mapInArrow(
+        lambda batches: _small_nodes(batches, trees), "a binary, b binary"
     ).checkpoint()
-    best = F.slice(F.sort_array(F.collect_list(F.struct("central", "a")), asc=False), 1, 2 * HUBS)
-    hubs = found.where("b is null").groupBy("node").agg(F.explode(best).alias("hub")).select("node", F.col("hub.a").alias("hub"))
-    far = members.where("blocks > 1").join(hubs, "node").where("id != hub").select("id", "hub")
-    pairs = found.where("b is not null").select("a", "b").union(far)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def near_duplicate_links(texts: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL) -> DataFrame:
-    """Verified links ``a``, ``b`` between distinct texts (``id``, ``text``) that are similar by at least ``threshold``.
-
-    The links join all texts of a group of near-duplicates; texts that a third
-    one joins need no link of their own. Texts without words have none.
-    """
-    checkpoint_root(texts.sparkSession)
-    length = prefix_length(threshold, trees, recall)
-    signed = texts.select("id", signature(F.col("text"), trees * length).alias("signature")).where("signature is not null")
-    signed = signed.dropDuplicates(["id"]).checkpoint()
-    pairs = candidate_pairs(signed, trees, length).checkpoint()
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    crowded = members.where("blocks is not null")
+    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(crowded.select("id")).distinct()
     read = texts.join(needed, "id", "left_semi").dropDuplicates(["id"])
     left = pairs.join(read.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     both = left.join(read.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.where(similarity(F.col("text_a"), F.col("text_b")) >= threshold).select("a", "b").checkpoint()
+    links = both.where(similarity(F.col("text_a"), F.col("text_b")) >= threshold).select("a", "b").checkpoint()
+
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    placed = crowded.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    place = F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other"))
+    met = placed.withColumn("place", place).withColumn("across", F.col("block") != F.col("other"))
+    met = met.join(signed.select("id", "signature"), "id").join(read.select("id", "text"), "id")
+    met = met.select("place", "tree", "block", "across", "id", "signature", "text").repartition("place")
+    found = met.sortWithinPartitions("place").mapInArrow(
+        lambda batches: _crowded_nodes(batches, trees, threshold), "a binary, b binary, n long"
+    ).checkpoint()
+    counts = links.select(F.explode(F.array("a", "b")).alias("id"), F.lit(1).cast("long").alias("n"))
+    counts = counts.union(found.where("b is null").select("a", "n")).groupBy("id").agg(F.sum("n").alias("n_links"))
+    return links.union(found.where("b is not null").select("a", "b")), counts
 
 
 def text_id(text: Column) -> Column:
@@ -207,8 +274,7 @@ def text_classes(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFr
     The first has ``id`` and ``label`` for each text with a link, the second
     ``id`` and ``n_links``. A text that appears in neither is alone in its class.
     """
-    links = near_duplicate_links(docs.select(text_id(F.col(text)).alias("id"), F.col(text).alias("text")))
-    counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
+    links, counts = near_duplicate_links(docs.select(text_id(F.col(text)).alias("id"), F.col(text).alias("text")))
     return components(links).withColumnRenamed("node", "id"), counts
 
 

@@ -49,6 +49,9 @@ def test_classes_equal_a_comparison_of_all_pairs(spark, tmp_root, texts):
     expected = classes(texts)
     assert [r["class_id"] for r in rows] == expected
     assert [r["class_size"] for r in rows] == [expected.count(x) for x in expected]
+    distinct = {t for t in texts if t}
+    partners = {t: sum(t != other and jaccard(t, other) >= 0.8 for other in distinct) for t in distinct}
+    assert [r["n_links"] for r in rows] == [partners.get(t, 0) for t in texts]
 
 
 def test_stage_keeps_the_first_of_each_class(spark, texts):
@@ -79,18 +82,20 @@ def test_components_of_a_long_chain_and_a_ring(spark):
     assert {r["node"]: r["label"] for r in found} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100}
 
 
-def test_large_nodes_in_blocks_still_meet_their_hub(spark):
-    """One base signature and 300 copies that agree with it far more than with each other."""
-    import numpy as np
-
-    rng = np.random.default_rng(0)
-    base = rng.integers(0, 1 << 30, 40)
-    rows = [(b"base", base.tolist())]
-    for i in range(300):
-        own = base.copy()
-        own[4 + rng.permutation(36)[:14]] = rng.integers(0, 1 << 30, 14)
-        rows.append((b"%d" % i, own.tolist()))
-    signed = spark.createDataFrame(rows, "id binary, signature array<int>")
-    pairs = {(bytes(r["a"]), bytes(r["b"])) for r in nd.candidate_pairs(signed, 10, 4, block_rows=40).collect()}
-    assert sum(b"base" in p for p in pairs) == 300
-    assert len(pairs) < 301 * 60
+@pytest.mark.parametrize("block_rows", [2048, 60])
+def test_all_pairs_of_a_large_group_are_compared(spark, block_rows):
+    """Pages of one template that are similar by about 0.77, and among them pairs that are similar by more than 0.8."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    template = [word() for _ in range(300)]
+    texts = []
+    for _ in range(150):
+        own = template + [word() for _ in range(44)]
+        texts += [" ".join(own), " ".join(own[:-34] + [word() for _ in range(34)])]
+    linked = {(i, j) for i, j in itertools.combinations(range(len(texts)), 2) if jaccard(texts[i], texts[j]) >= 0.8}
+    assert linked == {(i, i + 1) for i in range(0, len(texts), 2)}
+    assert 0.76 < jaccard(texts[0], texts[2]) < 0.78
+    docs = spark.createDataFrame([(b"%03d" % i, t) for i, t in enumerate(texts)], "id binary, text string")
+    links, counts = nd.near_duplicate_links(docs, block_rows=block_rows)
+    assert {tuple(sorted((int(r["a"]), int(r["b"])))) for r in links.collect()} == linked
+    assert {int(r["id"]): r["n_links"] for r in counts.collect()} == dict.fromkeys(range(len(texts)), 1)
