@@ -6,11 +6,15 @@ scaled to the target's size, so the two differ in nothing but what they have rea
 A token's loss is the negative logarithm of its probability after the token before
 it. The score is the mean, over all tokens, of the background's loss less the
 target's: above 0 the target explains the document better.
+
+Every word and every pair of words is counted exactly, in tables that grow with the
+corpus. Tasks know the losses of the most frequent pairs; a document's other pairs
+are joined to theirs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,129 +22,140 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.tables import read_table, text_udf
+from fareflow.llm.tables import read_table
 from fareflow.llm.text import chunks, mix, row_of, text_bytes, words_of
 from fareflow.operators.joins import broadcast_if_small
+from fareflow.session import checkpoint_root
 
-# Words that the models know, the most frequent ones; all others are one token.
-VOCABULARY = 1 << 15
-# Pairs of tokens are counted in so many cells, which bounds the models' size.
-CELLS = 1 << 20
+# Pairs whose losses every task knows, the most frequent ones.
+FREQUENT = 1 << 17
+# Pairs that a task adds up before it passes them on.
+LOT = 1 << 21
 # Weight of the pair against that of the token alone.
 PAIR_WEIGHT = 0.5
+# The token that stands before each text.
+START = np.uint64(0)
 
-RESULT_TYPE = "struct<n_tokens: bigint, target_loss: double, background_loss: double>"
-
-
-class Models(NamedTuple):
-    """The vocabulary's hashes, ascending, and counts of tokens and pairs; row 0 is the target's, row 1 the background's."""
 
-    vocabulary: np.ndarray
-    tokens: np.ndarray
-    pairs: np.ndarray
+class Pairs(NamedTuple):
+    """Each word of a batch of texts with the token before it, a hash of both, and its row."""
 
+    before: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+    row: np.ndarray
 
-def _tokens(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's token, its cell together with the token before, and its row.
 
-    Tokens are places in the vocabulary; unknown words come after them, and then
-    the token that stands before each text.
-    """
+def _pairs(texts: pa.Array) -> Pairs:
     words = words_of(*text_bytes(texts))
     row = row_of(words.rows, len(words.hashes))
-    at = np.minimum(np.searchsorted(vocabulary, words.hashes), max(0, len(vocabulary) - 1))
-    known = vocabulary[at] == words.hashes if len(vocabulary) else np.zeros(len(at), dtype=bool)
-    token = np.where(known, at, len(vocabulary))
-    before = np.full(len(token), len(vocabulary) + 1)
-    before[1:] = np.where(row[1:] == row[:-1], token[:-1], len(vocabulary) + 1)
-    cell = mix((before.astype(np.uint64) << np.uint64(32)) | token.astype(np.uint64)) % np.uint64(CELLS)
-    return token, cell.astype(np.int64), row
-
-
-def _counted(docs: DataFrame, items: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """``item``, ``target`` and ``background``: how often each item occurs in target documents and in all.
-
-    ``items`` gives the items of a batch of texts and their rows. Each task adds up
-    what it reads before anything is shuffled.
+    before = np.full(len(row), START)
+    before[1:] = np.where(row[1:] == row[:-1], words.hashes[:-1], START)
+    pair = mix(mix(before + np.uint64(1)) + words.hashes)
+    return Pairs(before.view(np.int64), words.hashes.view(np.int64), pair.view(np.int64), row)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pair occurs in target documents and in all, added up by lots."""
+
+    def added(lot: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        before, word, pair, target = (np.concatenate(c) for c in zip(*lot))
+        own, first, place, n = np.unique(pair, return_index=True, return_inverse=True, return_counts=True)
+        good = np.bincount(place, target, len(own)).astype(np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (own, before[first], word[first], good, n.astype(np.int64))],
+            names=["pair", "before", "word", "target", "background"],
+        )
+
+    lot, held = [], 0
+    for batch in batches:
+        at = 0
+        for part in chunks(batch["text"]):
+            target = batch["target"].slice(at, len(part)).to_numpy(zero_copy_only=False).astype(np.float64)
+            at += len(part)
+            found = _pairs(part)
+            lot.append((found.before, found.word, found.pair, target[found.row]))
+            held += len(found.row)
+            if held > LOT:
+                yield added(lot)
+                lot, held = [], 0
+    if held:
+        yield added(lot)
+
+
+def pair_losses(docs: DataFrame) -> DataFrame:
+    """Each ``pair`` in ``docs`` (``text`` and the boolean ``target``), its number ``n``, and both models' losses of its second word."""
+    checkpoint_root(docs.sparkSession)
+    sums = [F.sum(c).alias(c) for c in ("target", "background")]
+    counted = docs.select("text", "target").mapInArrow(_count, "pair long, before long, word long, target long, background long")
+    pairs = counted.groupBy("pair").agg(F.first("before").alias("before"), F.first("word").alias("word"), *sums).checkpoint()
+    starts = pairs.where(F.col("before") == int(START)).groupBy(F.col("before").alias("word")).agg(*sums)
+    words = pairs.groupBy("word").agg(*sums).union(starts).checkpoint()
+    target, background, size = words.agg(*sums, F.count("*")).first()
+    scales = {"target": 1.0, "background": (target or 0) / max(1, background or 0)}
+
+    def loss(model: str) -> Column:
+        scale = scales[model]
+        after = F.col(model) * scale / F.greatest(F.lit(1.0), F.col(f"{model}_before") * scale)
+        alone = (F.col(f"{model}_word") * scale + 1) / ((target or 0) + size)
+        return (-F.log(PAIR_WEIGHT * F.least(F.lit(1.0), after) + (1 - PAIR_WEIGHT) * alone)).alias(f"{model}_loss")
+
+    for end in ("before", "word"):
+        pairs = pairs.join(words.select(F.col("word").alias(end), *[F.col(m).alias(f"{m}_{end}") for m in scales]), end)
+    return pairs.select("pair", F.col("background").alias("n"), loss("target"), loss("background")).checkpoint()
+
+
+def document_losses(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and both models' mean loss per token, for each row of ``docs`` (``doc_id``, ``text``, ``target``).
+
+    The models are made from the same rows. A text without words has null losses.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 3
+    losses = pair_losses(docs)
+    top = losses.orderBy(F.desc("n"), "pair").limit(frequent).toArrow().sort_by("pair")
+    known = [top[c].to_numpy() for c in ("pair", "target_loss", "background_loss")]
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each document with the sums of its frequent pairs, and one for each of its other pairs."""
+        pairs, *models = shared.value
         for batch in batches:
             at = 0
             for part in chunks(batch["text"]):
-                target = batch["target"].slice(at, len(part)).to_numpy(zero_copy_only=False).astype(np.int64)
+                own, found = batch.slice(at, len(part)), _pairs(part)
                 at += len(part)
-                found, row = items(part)
-                every = np.concatenate([held[0], found])
-                own, place = np.unique(every, return_inverse=True)
-                held = [
-                    own,
-                    np.bincount(place, np.concatenate([held[1], target[row]]), len(own)).astype(np.int64),
-                    np.bincount(place, np.concatenate([held[2], np.ones(len(row))]), len(own)).astype(np.int64),
+                place = np.minimum(np.searchsorted(pairs, found.pair), max(0, len(pairs) - 1))
+                hit = pairs[place] == found.pair if len(pairs) else np.zeros(len(place), dtype=bool)
+                sums = [np.bincount(found.row[hit], m[place[hit]], len(part)) for m in models]
+                row, pair = found.row[~hit], found.pair[~hit]
+                order = np.lexsort((pair, row))
+                row, pair = row[order], pair[order]
+                first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (pair[1:] != pair[:-1])])[: len(row)])
+                times = np.diff(np.append(first, len(row)))
+                doc, none = own["doc"].to_numpy(), np.zeros(len(first))
+                columns = [
+                    np.concatenate([doc, doc[row[first]]]),
+                    np.concatenate([mix(doc.view(np.uint64)).view(np.int64), pair[first]]),
+                    np.concatenate([np.zeros(len(part), np.int64), times]),
+                    np.concatenate([np.bincount(found.row, minlength=len(part)), none.astype(np.int64)]),
+                    *[np.concatenate([s, none]) for s in sums],
                 ]
-                if len(own) > 2 * CELLS:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names=["item", "target", "background"])
-                    held = [np.zeros(0, np.int64)] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names=["item", "target", "background"])
-
-    counts = docs.select("text", "target").mapInArrow(count, "item long, target long, background long")
-    return counts.groupBy("item").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = words_of(*text_bytes(texts))
-    return words.hashes.view(np.int64), row_of(words.rows, len(words.hashes))
-
-
-def fit_models(docs: DataFrame, vocabulary_size: int = VOCABULARY) -> Models:
-    """Both models from ``docs`` (``text`` and the boolean ``target``), counted over every document."""
-    frequent = _counted(docs, _words).orderBy(F.desc("background"), "item").limit(vocabulary_size).toArrow()
-    vocabulary = np.sort(frequent["item"].to_numpy().view(np.uint64))
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def pairs_and_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        token, cell, row = _tokens(texts, shared.value)
-        begun = np.unique(row)
-        start = np.full(len(begun), CELLS + len(shared.value) + 1)
-        return np.concatenate([cell, token + CELLS, start]), np.concatenate([row, row, begun])
-
-    found = _counted(docs, pairs_and_tokens).toArrow()
-    counts = np.zeros((2, CELLS + len(vocabulary) + 2))
-    counts[:, found["item"].to_numpy()] = found["target"].to_numpy(), found["background"].to_numpy()
-    size = counts[:, CELLS:].sum(axis=1)
-    counts[1] *= size[0] / max(1.0, size[1])
-    return Models(vocabulary, counts[:, CELLS:].astype(np.float32), counts[:, :CELLS].astype(np.float32))
-
-
-def _losses(texts: pa.Array, models: Models) -> tuple[np.ndarray, np.ndarray]:
-    """The number of tokens of each text, and both models' summed losses."""
-    token, cell, row = _tokens(texts, models.vocabulary)
-    first = np.ones(len(row), dtype=bool)
-    first[1:] = row[1:] != row[:-1]
-    sums = []
-    for tokens, pairs in zip(models.tokens, models.pairs):
-        alone = (tokens[token] + 1) / (tokens.sum(dtype=np.float64) + len(tokens))
-        before = np.where(first, tokens[-1], np.roll(tokens[token], 1))
-        after = np.minimum(1, pairs[cell] / np.maximum(before, 1))
-        chance = PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone
-        sums.append(np.bincount(row, -np.log(chance), len(texts)))
-    return np.bincount(row, minlength=len(texts)), np.array(sums)
-
-
-def model_losses(text: Column, models: Models) -> Column:
-    """Struct of ``n_tokens`` and both models' mean loss per token; a text without words has null losses."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(models)
-
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            found = [_losses(part, shared.value) for part in chunks(texts)]
-            n = np.concatenate([c for c, _ in found] or [np.zeros(0, np.int64)])
-            sums = np.concatenate([s for _, s in found] or [np.zeros((2, 0))], axis=1)
-            means = [pa.array(s / np.maximum(n, 1), mask=n == 0) for s in sums]
-            yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), *means], names=["n_tokens", "target_loss", "background_loss"])
-
-    return text_udf(score, RESULT_TYPE)(text)
+                doc_id = pa.concat_arrays([own["doc_id"], pa.nulls(len(first), own["doc_id"].type)])
+                yield pa.RecordBatch.from_arrays(
+                    [doc_id, *map(pa.array, columns)], names=["doc_id", "doc", "pair", "times", "n_tokens", "target_sum", "background_sum"]
+                )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("doc")).mapInArrow(
+        look_up, f"doc_id {kind}, doc long, pair long, times long, n_tokens long, target_sum double, background_sum double"
+    )
+    # A document's own row has a pair of its own, which spreads these rows, and counts it no times.
+    met = rows.join(losses.drop("n"), "pair", "left")
+    total = lambda m: F.sum(F.col(f"{m}_sum") + F.col("times") * F.coalesce(f"{m}_loss", F.lit(0.0)))
+    summed = met.groupBy("doc").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), total("target").alias("target"), total("background").alias("background")
+    )
+    mean = lambda m: F.when(F.col("n_tokens") > 0, F.col(m) / F.col("n_tokens")).alias(f"{m}_loss")
+    return summed.select("doc_id", "n_tokens", mean("target"), mean("background"))
 
 
 def score_against_good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,6 +166,5 @@ def score_against_good_documents(spark: SparkSession, tables_dir: str) -> DataFr
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     good = read_table(spark, tables_dir, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     marked = docs.join(broadcast_if_small(good.withColumn("good", F.lit(True))), "doc_id", "left")
-    models = fit_models(marked.select("text", F.coalesce("good", F.lit(False)).alias("target")))
-    found = docs.select("doc_id", model_losses(F.col("text"), models).alias("found")).select("doc_id", "found.*")
+    found = document_losses(marked.select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("target")))
     return found.withColumn("score", F.col("background_loss") - F.col("target_loss"))

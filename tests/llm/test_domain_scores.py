@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from math import log
 
-import pyarrow as pa
 import pytest
 
 from fareflow.llm import domain_scores as ds
@@ -22,33 +21,36 @@ def rows():
     return texts + [("", True), (None, True), ("!?", False)]
 
 
-def test_losses_equal_a_dictionary_model(spark, rows):
-    models = ds.fit_models(spark.createDataFrame(rows, "text string, target boolean"), vocabulary_size=6)
-    texts = [(t or "").split() for t, _ in rows if t != "!?"] + [[]]
-    totals = Counter(w for t in texts for w in t)
-    known = {w for w, _ in totals.most_common(6)}
-    assert len(models.vocabulary) == 6
+@pytest.mark.parametrize("frequent", [0, 6, 1 << 17])
+def test_losses_equal_a_dictionary_model(spark, rows, frequent):
+    """The corpus has 50,000 words that occur once or twice, each of which counts as itself."""
+    rng = random.Random(2)
+    rare = [" ".join(f"w{rng.randrange(10**7)}" for _ in range(250)) for _ in range(200)]
+    rows = rows + [(t, i % 3 == 0) for i, t in enumerate(rare)] + [(t + " red", False) for t in rare[:20]]
+    texts = [(t or "").replace("!?", "").split() for t, _ in rows]
 
     def counts(chosen):
         one, two = Counter(), Counter()
         for words in chosen:
-            words = ["<s>", *(w if w in known else "?" for w in words)] if words else []
+            words = ["<s>", *words] if words else []
             one.update(words)
             two.update(zip(words, words[1:]))
         return one, two
 
-    target = counts([(t or "").split() for t, good in rows if good])
+    target = counts([t for t, (_, good) in zip(texts, rows) if good])
     every = counts(texts)
-    scale = sum(target[0].values()) / sum(every[0].values())
-    text = next(t for t, _ in rows if len(t.split()) > 10 and all(w in known for w in t.split()))
-    n, (own, background) = ds._losses(pa.array([text]), models)
-    for (one, two), factor, found in ((target, 1, own[0]), (every, scale, background[0])):
-        loss, words = 0.0, ["<s>", *text.split()]
-        for a, b in zip(words, words[1:]):
-            pair = min(1, two[a, b] * factor / max(1, one[a] * factor))
-            loss -= log(0.5 * pair + 0.5 * (one[b] * factor + 1) / (sum(one.values()) * factor + 8))
-        assert found == pytest.approx(loss, rel=1e-4)
-    assert n.tolist() == [len(text.split())]
+    size = sum(target[0].values())
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, target boolean")
+    found = {r["doc_id"]: r for r in ds.document_losses(docs, frequent).collect()}
+    assert len(found) == len(rows)
+    for i, words in enumerate(texts):
+        assert found[i]["n_tokens"] == len(words)
+        for (one, two), factor, name in ((target, 1, "target_loss"), (every, size / sum(every[0].values()), "background_loss")):
+            loss = 0.0
+            for a, b in zip(["<s>", *words], words):
+                pair = min(1, two[a, b] * factor / max(1, one[a] * factor))
+                loss -= log(0.5 * pair + 0.5 * (one[b] * factor + 1) / (size + len(every[0])))
+            assert found[i][name] == (pytest.approx(loss / len(words), rel=1e-9) if words else None)
 
 
 def test_documents_like_the_target_score_higher(spark, tmp_root, rows):
@@ -64,7 +66,7 @@ def test_documents_like_the_target_score_higher(spark, tmp_root, rows):
 
 
 def test_an_empty_corpus(spark):
-    docs = spark.createDataFrame([], "text string, target boolean")
-    models = ds.fit_models(docs)
-    n, _ = ds._losses(pa.array(["red", None]), models)
-    assert n.tolist() == [1, 0]
+    docs = spark.createDataFrame([], "doc_id long, text string, target boolean")
+    assert ds.document_losses(docs).collect() == []
+    none = spark.createDataFrame([(1, None, True)], docs.schema)
+    assert [tuple(r) for r in ds.document_losses(none).collect()] == [(1, 0, None, None)]
