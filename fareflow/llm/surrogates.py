@@ -48,8 +48,16 @@ SCRIPTS = [("α", "ω"), ("а", "я"), ("א", "ת"), ("ا", "ي"), ("अ", "ह"
 
 # Common first names by script and gender; each is replaced by another of its row.
 FIRST_NAMES = [
-    "Anna Maria Laura Julia Emma Sarah Sophie Claire Marie Camille Isabel Carmen Lucia Elena Emily Olivia Hannah Lena Greta Alice".split(),
-    "Peter Thomas Michael James John David Robert Paul Lucas Louis Pierre Carlos Diego Javier Miguel Hans Klaus Felix Henry Oliver".split(),
+    "Anna Maria Laura Julia Emma Sarah Sophie Claire Marie Camille Isabel Carmen Lucia Elena Emily Olivia Hannah Lena Greta Alice "
+    "Susan Mary Patricia Jennifer Linda Elizabeth Barbara Jessica Karen Nancy Lisa Margaret Sandra Ashley Kimberly Donna Michelle "
+    "Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Helen Catherine Katherine Rachel Janet Samantha "
+    "Sabine Petra Monika Ursula Heike Katrin Birgit Ingrid Renate Claudia Andrea Nicole Martina Christine Nathalie Isabelle Sylvie "
+    "Françoise Monique Valérie Chloé Léa Manon Camila Sofía Lucía María Ana Pilar Teresa Rosa Marta Cristina Beatriz".split(),
+    "Peter Thomas Michael James John David Robert Paul Lucas Louis Pierre Carlos Diego Javier Miguel Hans Klaus Felix Henry Oliver "
+    "William Richard Joseph Charles Christopher Daniel Matthew Anthony Steven Andrew Kenneth Joshua Kevin Brian George Timothy Ronald "
+    "Edward Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander "
+    "Wolfgang Jürgen Stefan Andreas Markus Matthias Uwe Dieter Werner Günter Heinz Helmut Sebastian Tobias Jan Philippe Nicolas "
+    "Julien Antoine François Jacques Michel Alain Olivier José Juan Antonio Manuel Francisco Luis Jorge Pedro Pablo Fernando Rafael".split(),
     "Анна Мария Елена Ольга Татьяна Наталья Ирина Светлана".split(),
     "Иван Пётр Алексей Дмитрий Сергей Андрей Михаил Николай".split(),
 ]
@@ -62,9 +70,10 @@ PATTERNS = [
     ("email", re.compile(r"(?<![\w.+%-])[\w.+%-]++@[\w-]++(?:\.[\w-]++)+")),
     ("token", re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:AKIA|ghp_|sk-)[0-9A-Za-z]{16,128})(?![0-9A-Za-z])")),
     ("address", re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)")),
-    ("phone", re.compile(r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)")),
+    ("phone", re.compile(r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"
+                         r"|(?<![\d+])(?:0\d(?:([ .-])\d\d)(?:\1\d\d){3}|(?:\(0\d{2,4}\) ?|0\d{2,4}[ /-])\d{3,4} ?\d{3,4})(?![ .-]?\d)")),
     ("account", re.compile(r"(?<![\dA-Za-z])(?:\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{13,19}|\d{3}-\d{2}-\d{4}|[A-Z]{2}\d{2}[0-9A-Z]{11,30})(?![0-9A-Za-z])")),
-    ("name", re.compile(rf"\b(?:(?:{TITLES})\b\.? {_SURNAME}(?: {_SURNAME})?|(?:{'|'.join(_KNOWN)}) {_SURNAME})\b")),
+    ("name", re.compile(rf"\b(?:(?:{TITLES})\b\.? {_SURNAME}(?: {_SURNAME})?|(?:{'|'.join(_KNOWN)}) {_SURNAME}(?:-{_SURNAME})?)\b")),
 ]
 # What any of the patterns needs; texts without it are passed on as they are.
 _HINT = rf"@|\d\d|[0-9a-fA-F]{{32}}|AKIA|ghp_|sk-|\d\.\d|(?:{TITLES})\b|(?:{'|'.join(_KNOWN)}) "
@@ -149,8 +158,8 @@ def _address(text: str, key: bytes) -> str:
 
 
 def _phone(text: str, key: bytes) -> str:
-    """The country code stays; the rest is replaced by its digits alone, however they are set apart."""
-    code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", text)[0]
+    """The country code or the leading 0 stays; the rest is replaced by its digits alone, however they are set apart."""
+    code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|\(?0|", text)[0]
     rest = text[len(code) :]
     new = iter(same_form(re.sub(r"\D", "", rest), key, "phone"))
     return code + re.sub(r"\d", lambda _: next(new), rest)
@@ -196,11 +205,13 @@ def _canonical(kind: str, text: str) -> str:
 def replaced(text: str, key: bytes) -> tuple[str, list[str]]:
     """``text`` with surrogates for its personal data, and the kinds replaced, in the order of ``PATTERNS``.
 
-    Within the text no two values share a surrogate: letters outside the known
+    Where a name was found, its first name or surname alone is replaced as well,
+    by the same part of the surrogate. Within the text no two values share a surrogate: letters outside the known
     alphabets could lead to that, and the later value is then replaced once more.
     """
     kinds, pieces = [], [(text, False)]
     owners: dict[str, str] = {}
+    parts: dict[str, str] = {}
     for kind, pattern in PATTERNS:
         done = []
         for piece, fixed in pieces:
@@ -211,11 +222,22 @@ def replaced(text: str, key: bytes) -> tuple[str, list[str]]:
                     if owners.setdefault(_canonical(kind, new), own) == own:
                         break
                     new = REPLACE[kind](new, key)
+                if kind == "name":
+                    parts |= {a: b for a, b in zip(m[0].split(" "), new.split(" ")) if a != b and a not in parts}
                 done += [(piece[at : m.start()], False), (new, True)]
                 at = m.end()
                 kinds.append(kind)
             done.append((piece[at:], fixed))
         pieces = done
+    # What the text also writes in lower case is an ordinary word.
+    parts = {a: b for a, b in parts.items() if not re.search(rf"\b{re.escape(a.lower())}\b", text)}
+    if parts:
+        alone = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(parts, key=len, reverse=True)))})\b")
+        for i, (piece, fixed) in enumerate(pieces):
+            if not fixed:
+                piece, n = alone.subn(lambda m: parts[m[0]], piece)
+                pieces[i] = piece, fixed
+                kinds += ["name"] * n
     return "".join(piece for piece, _ in pieces), kinds
 
 

@@ -14,12 +14,16 @@ VALUES = [
     ("email", "jürgen.50@post.example.de", r"[a-zà-ÿœß]{6}\.\d\d@[a-z]{4}\.[a-z]{7}\.de"),
     ("phone", "+1 (499) 555-6503", r"\+1 \(\d{3}\) \d{3}-\d{4}"),
     ("phone", "212-555-0147", r"\d{3}-\d{3}-\d{4}"),
+    ("phone", "01 23 45 67 89", r"0\d \d\d \d\d \d\d \d\d"),
+    ("phone", "030 1234567", r"0\d\d \d{7}"),
+    ("phone", "(030) 1234567", r"\(0\d\d\) \d{7}"),
     ("address", "227.5.221.1", r"\d+\.\d+\.\d+\.\d+"),
     ("account", "4381893557741609", r"4\d{15}"),
     ("account", "4111 1111 1111 1111", r"4\d{3} \d{4} \d{4} \d{4}"),
     ("token", "1eb9c654e721b4f812088970e66a6345cee33dd6", r"[0-9a-f]{40}"),
     ("name", "Frau Müller", r"Frau [A-ZÀ-Ý][a-zà-ÿœß]{5}"),
     ("name", "Anna Becker", rf"(?:{'|'.join(s.FIRST_NAMES[0])}) [A-Z][a-z]{{5}}"),
+    ("name", "Susan Miller", rf"(?:{'|'.join(s.FIRST_NAMES[0])}) [A-Z][a-z]{{5}}"),
     ("name", "Анна Петрова", rf"(?:{'|'.join(s.FIRST_NAMES[2])}) [А-Я][а-я]{{6}}"),
 ]
 
@@ -33,6 +37,15 @@ def test_a_surrogate_has_the_form_of_its_value(kind, value, form):
     assert s.replaced(f"see {value}", b"another key")[0] != f"see {new[1]}"
 
 
+def test_a_part_of_a_name_follows_the_whole_name():
+    text, kinds = s.replaced("Becker called. Anna Becker and Frau Vogt met; Anna left, then Vogt. Beckers stay.", KEY)
+    found = re.fullmatch(r"(\w+) called\. (\w+) (\w+) and Frau (\w+) met; (\w+) left, then (\w+)\. Beckers stay\.", text)
+    assert found[1] == found[3] != "Becker" and found[2] == found[5] and found[4] == found[6] != "Vogt"
+    assert kinds == ["name"] * 5
+    assert s.replaced("The end. Peter The Great saw the sea.", KEY)[0].startswith("The end. ")
+    assert s.replaced("call +1 (499) 555-6503 2 pm", KEY)[0].endswith(" 2 pm")
+
+
 def test_a_valid_card_number_stays_valid():
     assert s._luhn("4111111111111111") == 0
     for i in range(50):
