@@ -54,6 +54,20 @@ def with_range(rows: DataFrame, key: str, bounds: list[float], name: str) -> Dat
 BITMAP_BITS = 1 << 24
 
 
+def bitmap(rows: DataFrame, slot: Column, bits: int = BITMAP_BITS) -> np.ndarray:
+    """A bitmap of ``bits`` bits, in 32-bit words, in which the ``slot`` of every row is set."""
+    words = rows.select(slot.alias("slot")).groupBy((F.col("slot") / 32).cast("int").alias("word"))
+    found = words.agg(F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toArrow()
+    out = np.zeros(bits // 32, dtype=np.uint32)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
+    return out
+
+
+def is_set(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Whether each slot of a ``bitmap`` is set."""
+    return (bits[slots // 32] >> (slots % 32).astype(np.uint32)) & 1 == 1
+
+
 def may_be_among(rows: DataFrame, key: str) -> Column:
     """Whether a row's ``key`` may occur in ``rows``: true for all that do, and for few others.
 
@@ -61,14 +75,25 @@ def may_be_among(rows: DataFrame, key: str) -> Column:
     keys there are, the less it holds back, down to nothing; its size stays.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS))
-    words = rows.select(slot.alias("slot")).groupBy((F.col("slot") / 32).cast("int").alias("word"))
-    found = words.agg(F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toArrow()
-    bitmap = np.zeros(BITMAP_BITS // 32, dtype=np.uint32)
-    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
-    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap(rows, slot))
+    return F.arrow_udf(lambda slots: pa.array(is_set(shared.value, slots.to_numpy())), "boolean")(slot)
+
 
-    def look(slots: pa.Array) -> pa.Array:
-        at = slots.to_numpy()
-        return pa.array((shared.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1)
+# The most frequent keys whose rows ``spread_join`` deals out over many tasks.
+HOT_KEYS = 1000
 
-    return F.arrow_udf(look, "boolean")(slot)
+
+def spread_join(rows: DataFrame, found: DataFrame, keys: list[str], n: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``found``, which has one row for each key, without gathering a frequent key in one task.
+
+    ``n`` is the column of ``found`` that tells how often a key occurs. Rows with one
+    of the most frequent keys are dealt out by a salt as well, and the key's row in
+    ``found`` is repeated for each salt.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(found.orderBy(F.desc(n), *keys).limit(HOT_KEYS).select(*keys, F.lit(True).alias("_hot")))
+    dealt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)).cast("int")).otherwise(0)
+    every = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    left = rows.join(hot, keys, "left").withColumn("_salt", dealt).drop("_hot")
+    right = found.join(hot, keys, "left").withColumn("_salt", F.explode(every)).drop("_hot")
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")

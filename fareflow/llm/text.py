@@ -88,11 +88,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * back[starts])
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of each text in ``data``; no word crosses from one text into the next."""
+def words_of(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = _IS_WORD) -> Words:
+    """The words of each text in ``data``; no word crosses from one text into the next.
+
+    ``is_word`` tells for each of the 256 bytes whether words may hold it.
+    """
     low = _LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = _IS_WORD[low]
+    inside[:-1] = is_word[low]
     before = np.zeros(len(data) + 1, dtype=bool)
     before[1:] = inside[:-1]
     begins, finishes = inside & ~before, before & ~inside
