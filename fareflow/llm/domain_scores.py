@@ -7,38 +7,39 @@ A token's loss is the negative logarithm of its probability after the token befo
 it. The score is the mean, over all tokens, of the background's loss less the
 target's: above 0 the target explains the document better.
 
-Every word and every pair of words is counted exactly, in tables that grow with the
-corpus. Tasks know the losses of the most frequent pairs; a document's other pairs
-are joined to theirs.
+Neither model knows the document that it scores: the document's own words are taken
+off the counts first. So a document of the target has no advantage over one that
+reads alike but is not part of it.
+
+Every word and every pair of words is counted exactly. The documents are dealt out
+into lots. Each lot passes on its counts in packed blocks, gets back what the other
+lots have counted for the same words and pairs, and scores its documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm.tables import read_table
+from fareflow.llm.tallies import BLOCKS_TYPE, BUCKET_BYTES, added, blocks, cuts, pack, parts_of, unpack, unpack_keys
 from fareflow.llm.text import chunks, mix, row_of, text_bytes, words_of
 from fareflow.operators.joins import broadcast_if_small
-from fareflow.session import checkpoint_root
 
-# Pairs whose losses every task knows, the most frequent ones.
-FREQUENT = 1 << 17
-# Pairs that a task adds up before it passes them on.
-LOT = 1 << 21
+# Bytes of text that a task scores together.
+LOT_BYTES = 16 << 20
 # Weight of the pair against that of the token alone.
 PAIR_WEIGHT = 0.5
 # The token that stands before each text.
 START = np.uint64(0)
 
 
-class Pairs(NamedTuple):
-    """Each word of a batch of texts with the token before it, a hash of both, and its row."""
+class Tokens(NamedTuple):
+    """Each word of a lot with the token before it, a hash of both, and its row."""
 
     before: np.ndarray
     word: np.ndarray
@@ -46,116 +47,131 @@ class Pairs(NamedTuple):
     row: np.ndarray
 
 
-def _pairs(texts: pa.Array) -> Pairs:
-    words = words_of(*text_bytes(texts))
-    row = row_of(words.rows, len(words.hashes))
-    before = np.full(len(row), START)
-    before[1:] = np.where(row[1:] == row[:-1], words.hashes[:-1], START)
-    pair = mix(mix(before + np.uint64(1)) + words.hashes)
-    return Pairs(before.view(np.int64), words.hashes.view(np.int64), pair.view(np.int64), row)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each pair occurs in target documents and in all, added up by lots."""
-
-    def added(lot: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        before, word, pair, target = (np.concatenate(c) for c in zip(*lot))
-        own, first, place, n = np.unique(pair, return_index=True, return_inverse=True, return_counts=True)
-        good = np.bincount(place, target, len(own)).astype(np.int64)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (own, before[first], word[first], good, n.astype(np.int64))],
-            names=["pair", "before", "word", "target", "background"],
-        )
-
-    lot, held = [], 0
-    for batch in batches:
-        at = 0
-        for part in chunks(batch["text"]):
-            target = batch["target"].slice(at, len(part)).to_numpy(zero_copy_only=False).astype(np.float64)
-            at += len(part)
-            found = _pairs(part)
-            lot.append((found.before, found.word, found.pair, target[found.row]))
-            held += len(found.row)
-            if held > LOT:
-                yield added(lot)
-                lot, held = [], 0
-    if held:
-        yield added(lot)
-
-
-def pair_losses(docs: DataFrame) -> DataFrame:
-    """Each ``pair`` in ``docs`` (``text`` and the boolean ``target``), its number ``n``, and both models' losses of its second word."""
-    checkpoint_root(docs.sparkSession)
-    sums = [F.sum(c).alias(c) for c in ("target", "background")]
-    counted = docs.select("text", "target").mapInArrow(_count, "pair long, before long, word long, target long, background long")
-    pairs = counted.groupBy("pair").agg(F.first("before").alias("before"), F.first("word").alias("word"), *sums).checkpoint()
-    starts = pairs.where(F.col("before") == int(START)).groupBy(F.col("before").alias("word")).agg(*sums)
-    words = pairs.groupBy("word").agg(*sums).union(starts).checkpoint()
-    target, background, size = words.agg(*sums, F.count("*")).first()
-    scales = {"target": 1.0, "background": (target or 0) / max(1, background or 0)}
-
-    def loss(model: str) -> Column:
-        scale = scales[model]
-        after = F.col(model) * scale / F.greatest(F.lit(1.0), F.col(f"{model}_before") * scale)
-        alone = (F.col(f"{model}_word") * scale + 1) / ((target or 0) + size)
-        return (-F.log(PAIR_WEIGHT * F.least(F.lit(1.0), after) + (1 - PAIR_WEIGHT) * alone)).alias(f"{model}_loss")
-
-    for end in ("before", "word"):
-        pairs = pairs.join(words.select(F.col("word").alias(end), *[F.col(m).alias(f"{m}_{end}") for m in scales]), end)
-    return pairs.select("pair", F.col("background").alias("n"), loss("target"), loss("background")).checkpoint()
-
-
-def document_losses(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and both models' mean loss per token, for each row of ``docs`` (``doc_id``, ``text``, ``target``).
+class Sizes(NamedTuple):
+    """Words of the target documents, of all documents, and different words."""
+
+    target: int
+    background: int
+    vocabulary: int
+
+
+def _tokens(texts: pa.Array) -> Tokens:
+    found, at = [], 0
+    for part in chunks(texts):
+        words = words_of(*text_bytes(part))
+        row = row_of(words.rows, len(words.hashes))
+        before = np.full(len(row), START)
+        before[1:] = np.where(row[1:] == row[:-1], words.hashes[:-1], START)
+        found.append((before, words.hashes, mix(mix(before + np.uint64(1)) + words.hashes), row + at))
+        at += len(part)
+    return Tokens(*(np.concatenate(c) for c in zip(*found))) if found else Tokens(*[np.zeros(0, np.uint64)] * 3, np.zeros(0, np.int64))
+
 
-    The models are made from the same rows. A text without words has null losses.
+def _read(lot: pa.Table) -> tuple[Tokens, np.ndarray]:
+    """The tokens of a lot, and whether each of its rows is a target document."""
+    lot = lot.combine_chunks()
+    texts = lot["text"].chunk(0) if lot["text"].num_chunks else pa.array([], pa.string())
+    return _tokens(texts), lot["target"].to_numpy().astype(np.int64)
+
+
+def _counted(tokens: Tokens, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The different words, starts and pairs of a lot, and how often target documents and all have them.
+
+    The second result is the place of each token's word, of the token before it and of its pair.
     """
-    losses = pair_losses(docs)
-    top = losses.orderBy(F.desc("n"), "pair").limit(frequent).toArrow().sort_by("pair")
-    known = [top[c].to_numpy() for c in ("pair", "target_loss", "background_loss")]
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each document with the sums of its frequent pairs, and one for each of its other pairs."""
-        pairs, *models = shared.value
+    starts = np.flatnonzero(tokens.before == START)
+    keys = np.concatenate([tokens.word, tokens.pair, tokens.before[starts]])
+    own = target[np.concatenate([tokens.row, tokens.row, tokens.row[starts]])]
+    found, place, counts = added(keys, [own, np.ones(len(keys))])
+    word, pair = place[: len(tokens.word)], place[len(tokens.word) : 2 * len(tokens.word)]
+    before = np.append(0, word)[: len(word)]
+    before[starts] = place[2 * len(word) :]
+    return found, np.stack([word, before, pair]), counts
+
+
+def corpus_sizes(docs: DataFrame, buckets: int) -> Sizes:
+    """The sizes of both corpora and of their vocabulary, all exact."""
+
+    def count(batches):
         for batch in batches:
-            at = 0
-            for part in chunks(batch["text"]):
-                own, found = batch.slice(at, len(part)), _pairs(part)
-                at += len(part)
-                place = np.minimum(np.searchsorted(pairs, found.pair), max(0, len(pairs) - 1))
-                hit = pairs[place] == found.pair if len(pairs) else np.zeros(len(place), dtype=bool)
-                sums = [np.bincount(found.row[hit], m[place[hit]], len(part)) for m in models]
-                row, pair = found.row[~hit], found.pair[~hit]
-                order = np.lexsort((pair, row))
-                row, pair = row[order], pair[order]
-                first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (pair[1:] != pair[:-1])])[: len(row)])
-                times = np.diff(np.append(first, len(row)))
-                doc, none = own["doc"].to_numpy(), np.zeros(len(first))
-                columns = [
-                    np.concatenate([doc, doc[row[first]]]),
-                    np.concatenate([mix(doc.view(np.uint64)).view(np.int64), pair[first]]),
-                    np.concatenate([np.zeros(len(part), np.int64), times]),
-                    np.concatenate([np.bincount(found.row, minlength=len(part)), none.astype(np.int64)]),
-                    *[np.concatenate([s, none]) for s in sums],
-                ]
-                doc_id = pa.concat_arrays([own["doc_id"], pa.nulls(len(first), own["doc_id"].type)])
-                yield pa.RecordBatch.from_arrays(
-                    [doc_id, *map(pa.array, columns)], names=["doc_id", "doc", "pair", "times", "n_tokens", "target_sum", "background_sum"]
-                )
+            tokens, target = _read(pa.Table.from_batches([batch]))
+            words, _, counts = added(tokens.word, [target[tokens.row], np.ones(len(tokens.word))])
+            yield from blocks(words, counts, buckets).to_batches()
+
+    def add(bucket: pa.Table) -> pa.Table:
+        counts = [[int(unpack(c[i]).sum()) for c in bucket["counts"].to_pylist()] for i in (0, 1)]
+        words = np.unique(np.concatenate([unpack_keys(k) for k in bucket["keys"].to_pylist()]))
+        return pa.table({"target": [sum(counts[0])], "background": [sum(counts[1])], "words": [len(words)]})
+
+    found = docs.select("text", "target").mapInArrow(count, BLOCKS_TYPE).groupBy("bucket").applyInArrow(add, "target long, background long, words long")
+    return Sizes(*[x or 0 for x in found.agg(F.sum("target"), F.sum("background"), F.sum("words")).first()])
+
+
+def _times_in_document(tokens: Tokens, places: np.ndarray) -> np.ndarray:
+    """How often each token's word, token before it and pair occur in its own document."""
+    rows = int(tokens.row.max(initial=0)) + 1
+    starts = tokens.before == START
+    out = np.ones(places.shape)
+    for kind in (0, 2):
+        _, at, n = np.unique(places[kind] * rows + tokens.row, return_inverse=True, return_counts=True)
+        out[kind] = n[at]
+    out[1, 1:] = out[0, :-1]
+    out[1, starts] = 1
+    return out
 
+
+def document_losses(docs: DataFrame, lot_bytes: int = LOT_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and both models' mean loss per token, for each row of ``docs`` (``doc_id``, ``text``, ``target``).
+
+    The models are made from the same rows, without the row at hand. Repeated rows
+    count as often as they occur and know each other. A text without words has null
+    losses. Other columns are ignored.
+    """
+    lots, buckets = parts_of(docs, "text", lot_bytes), parts_of(docs, "text", bucket_bytes)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("doc")).mapInArrow(
-        look_up, f"doc_id {kind}, doc long, pair long, times long, n_tokens long, target_sum double, background_sum double"
-    )
-    # A document's own row has a pair of its own, which spreads these rows, and counts it no times.
-    met = rows.join(losses.drop("n"), "pair", "left")
-    total = lambda m: F.sum(F.col(f"{m}_sum") + F.col("times") * F.coalesce(f"{m}_loss", F.lit(0.0)))
-    summed = met.groupBy("doc").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), total("target").alias("target"), total("background").alias("background")
+    sizes = corpus_sizes(docs, buckets)
+    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(lots)).cast("int")
+    texts = docs.select(lot.alias("lot"), "doc_id", "text", F.col("target").cast("boolean").alias("target"))
+
+    def count(lot: pa.Table) -> pa.Table:
+        keys, _, counts = _counted(*_read(lot))
+        found = blocks(keys, counts, buckets)
+        return found.append_column("lot", pa.array(np.full(len(found), lot["lot"][0].as_py()), pa.int32()))
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        """For each lot's block, what all other lots have counted for its keys."""
+        keys = [unpack_keys(k) for k in bucket["keys"].to_pylist()]
+        own = [[unpack(c) for c in row] for row in bucket["counts"].to_pylist()]
+        _, place, sums = added(np.concatenate(keys), [np.concatenate([c[i] for c in own]) for i in (0, 1)])
+        at = np.cumsum([0, *map(len, keys)])
+        others = [[pack(s[place[a:b]] - c.astype(np.int64)) for s, c in zip(sums, row)] for a, b, row in zip(at, at[1:], own)]
+        return pa.table({"lot": bucket["lot"], "bucket": bucket["bucket"], "others": pa.array(others, pa.list_(pa.binary()))})
+
+    def score(lot: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, target = _read(lot)
+        keys, places, own = _counted(tokens, target)
+        counts = [c.astype(np.float64) for c in own]
+        at = cuts(keys, buckets)
+        for bucket, others in zip(answers["bucket"].to_pylist(), answers["others"].to_pylist()):
+            for c, packed in zip(counts, others):
+                c[at[bucket] : at[bucket + 1]] += unpack(packed)
+        n, times = np.bincount(tokens.row, minlength=len(target)), _times_in_document(tokens, places)
+        size = (sizes.target - n * target)[tokens.row]
+        scale = size / np.maximum(1, sizes.background - n)[tokens.row]
+        losses = []
+        for model, factor, mine in ((counts[0], 1.0, target[tokens.row]), (counts[1], scale, 1)):
+            word, before, pair = ((model[p] - t * mine) * factor for p, t in zip(places, times))
+            after, alone = np.minimum(1.0, pair / np.maximum(1.0, before)), (word + 1) / (size + sizes.vocabulary)
+            loss = -np.log(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone)
+            mean = np.bincount(tokens.row, loss, len(target)) / np.maximum(1, n)
+            losses.append(pa.array(mean, mask=n == 0))
+        return pa.table({"doc_id": lot["doc_id"], "n_tokens": n, "target_loss": losses[0], "background_loss": losses[1]})
+
+    counted = texts.groupBy("lot").applyInArrow(count, f"{BLOCKS_TYPE}, lot int")
+    answers = counted.groupBy("bucket").applyInArrow(answer, "lot int, bucket int, others array<binary>")
+    return texts.groupBy("lot").cogroup(answers.groupBy("lot")).applyInArrow(
+        score, f"doc_id {kind}, n_tokens long, target_loss double, background_loss double"
     )
-    mean = lambda m: F.when(F.col("n_tokens") > 0, F.col(m) / F.col("n_tokens")).alias(f"{m}_loss")
-    return summed.select("doc_id", "n_tokens", mean("target"), mean("background"))
 
 
 def score_against_good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Language-model losses against a plain dictionary model, and their order on two invented domains."""
+"""Language-model losses against a plain dictionary model, and the order of documents of invented domains."""
 
 import random
 from collections import Counter
@@ -10,59 +10,74 @@ from fareflow.llm import domain_scores as ds
 
 
 def say(rng, domain, n):
-    words = {"a": ["red", "green", "blue", "the", "of"], "b": ["dog", "cat", "bird", "the", "of"]}[domain]
-    return " ".join(rng.choices(words, k=n))
+    """Words of one domain, most of them rare, and some that all domains share."""
+    return " ".join(rng.choice(["the", "of", "and"]) if rng.random() < 0.3 else f"{domain}{int(rng.paretovariate(0.7)) % 3000}" for _ in range(n))
 
 
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(1)
-    texts = [(say(rng, "a" if i % 4 == 0 else "b", rng.randrange(1, 40)), i % 4 == 0) for i in range(200)]
-    return texts + [("", True), (None, True), ("!?", False)]
+    texts = [(say(rng, "a" if i % 4 == 0 else "b", rng.randrange(1, 60)), i % 4 == 0) for i in range(300)]
+    return texts + [("", True), (None, True), ("!?", False), ("the the the of the the", True), texts[0], texts[0]]
 
 
-@pytest.mark.parametrize("frequent", [0, 6, 1 << 17])
-def test_losses_equal_a_dictionary_model(spark, rows, frequent):
-    """The corpus has 50,000 words that occur once or twice, each of which counts as itself."""
-    rng = random.Random(2)
-    rare = [" ".join(f"w{rng.randrange(10**7)}" for _ in range(250)) for _ in range(200)]
-    rows = rows + [(t, i % 3 == 0) for i, t in enumerate(rare)] + [(t + " red", False) for t in rare[:20]]
-    texts = [(t or "").replace("!?", "").split() for t, _ in rows]
-
-    def counts(chosen):
+def losses(rows):
+    """Both models' mean loss for each document, with the document itself left out of the counts."""
+    documents = [((t or "").replace("!?", "").split(), good) for t, good in rows]
+    counts = []
+    for chosen in (True, False):
         one, two = Counter(), Counter()
-        for words in chosen:
-            words = ["<s>", *words] if words else []
-            one.update(words)
-            two.update(zip(words, words[1:]))
-        return one, two
-
-    target = counts([t for t, (_, good) in zip(texts, rows) if good])
-    every = counts(texts)
-    size = sum(target[0].values())
-    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, target boolean")
-    found = {r["doc_id"]: r for r in ds.document_losses(docs, frequent).collect()}
-    assert len(found) == len(rows)
-    for i, words in enumerate(texts):
-        assert found[i]["n_tokens"] == len(words)
-        for (one, two), factor, name in ((target, 1, "target_loss"), (every, size / sum(every[0].values()), "background_loss")):
+        for words, good in documents:
+            if words and (good or not chosen):
+                one.update(["<s>", *words])
+                two.update(zip(["<s>", *words], words))
+        counts.append((one, two))
+    vocabulary = len(counts[1][0]) - 1
+    out = []
+    for words, good in documents:
+        own, own_pairs = Counter(["<s>", *words]), Counter(zip(["<s>", *words], words))
+        sizes = [sum(one.values()) - one["<s>"] - len(words) * (good or not i) for i, (one, _) in zip((1, 0), counts)]
+        found = []
+        for (one, two), mine, factor in ((counts[0], good, 1.0), (counts[1], 1, sizes[0] / max(1, sizes[1]))):
             loss = 0.0
             for a, b in zip(["<s>", *words], words):
-                pair = min(1, two[a, b] * factor / max(1, one[a] * factor))
-                loss -= log(0.5 * pair + 0.5 * (one[b] * factor + 1) / (size + len(every[0])))
-            assert found[i][name] == (pytest.approx(loss / len(words), rel=1e-9) if words else None)
-
-
-def test_documents_like_the_target_score_higher(spark, tmp_root, rows):
-    docs = [(i, t) for i, (t, _) in enumerate(rows)] + [(None, "red blue")]
-    labels = [(i, int(good)) for i, (_, good) in enumerate(rows) if i % 2 == 0]
-    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_root}/documents.parquet")
-    spark.createDataFrame(labels + [(None, 1)], "doc_id long, quality int").write.parquet(f"{tmp_root}/labels.parquet")
-    found = {r["doc_id"]: r for r in ds.score_against_good_documents(spark, tmp_root).collect()}
-    assert len(found) == len(docs) and found[201]["score"] is None and found[201]["n_tokens"] == 0
-    for i, (text, good) in enumerate(rows[:200]):
-        if set(text.split()) - {"the", "of"} and len(text.split()) > 5:
-            assert (found[i]["score"] > 0) == good
+                pair, before, word = ((c - mine * o) * factor for c, o in ((two[a, b], own_pairs[a, b]), (one[a], own[a]), (one[b], own[b])))
+                loss -= log(0.5 * min(1, pair / max(1, before)) + 0.5 * (word + 1) / (sizes[0] + vocabulary))
+            found.append(loss / len(words) if words else None)
+        out.append((len(words), *found))
+    return out
+
+
+@pytest.mark.parametrize("lot_bytes, bucket_bytes", [(1 << 24, 1 << 26), (2000, 900)])
+def test_losses_equal_a_dictionary_model(spark, rows, lot_bytes, bucket_bytes):
+    docs = spark.createDataFrame([(i, *r, 5) for i, r in enumerate(rows)], "doc_id long, text string, target boolean, n_tokens int")
+    found = {r["doc_id"]: r for r in ds.document_losses(docs, lot_bytes, bucket_bytes).collect()}
+    assert len(found) == len(rows)
+    for i, (n, target, background) in enumerate(losses(rows)):
+        got = found[i]
+        assert got["n_tokens"] == n
+        for value, name in ((target, "target_loss"), (background, "background_loss")):
+            assert got[name] == (pytest.approx(value, rel=1e-9) if n else None)
+
+
+def test_good_documents_without_a_label_score_like_those_with_one(spark, tmp_root):
+    rng = random.Random(4)
+    docs = [(i, say(rng, "b" if i % 4 == 0 else "a", 150)) for i in range(600)]
+    labels = [(i, int(i % 4 != 0)) for i, _ in docs if i % 2 == 0 or i % 4 == 0] + [(None, 1)]
+    spark.createDataFrame([*docs, (None, "a1 a2")], "doc_id long, text string").write.parquet(f"{tmp_root}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_root}/labels.parquet")
+    found = {r["doc_id"]: r["score"] for r in ds.score_against_good_documents(spark, tmp_root).collect()}
+    assert len(found) == 601
+    mean = lambda chosen: sum(found[i] for i in chosen) / len(chosen)
+    known, unknown, bad = ([i for i in range(600) if i % 4 == k] for k in (2, 1, 0))
+    assert mean(known) == pytest.approx(mean(unknown), abs=0.03)
+    assert min(found[i] for i in known + unknown) > max(found[i] for i in bad)
+    assert mean(unknown) > 0 > mean(bad)
+
+
+def test_a_text_longer_than_a_chunk(spark):
+    docs = spark.createDataFrame([(1, "one two " * 200_000, True), (2, "one two", False)], "doc_id long, text string, target boolean")
+    assert {r["doc_id"]: r["n_tokens"] for r in ds.document_losses(docs).collect()} == {1: 400_000, 2: 2}
 
 
 def test_an_empty_corpus(spark):
