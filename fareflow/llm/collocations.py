@@ -4,12 +4,13 @@ A phrase counts as frequent in a language if it occurs ``SUPPORT`` times. Most p
 of a corpus occur once or twice, so they are not all counted together. The documents
 are dealt out into ``SHARDS`` shards. A phrase that is frequent in the corpus occurs
 at least ``SUPPORT / SHARDS`` times in one of them, so each shard is searched
-completely for phrases with that lower support. What any shard finds is a candidate,
-and all candidates are then counted exactly over all documents.
+completely for phrases with that lower support. What any shard finds is a candidate.
+Candidates are first counted in all shards by their hashes, and those that are frequent
+then exactly, by their words, over all documents.
 
 Parts of a frequent phrase are frequent as well. So only phrases of frequent words
 are looked at, and those of three and more words only where all their word pairs are
-candidates. Bitmaps of fixed size tell tasks which those are. A bit that is set by
+frequent. Bitmaps of fixed size tell tasks which those are. A bit that is set by
 chance lets a needless phrase through, but never costs one.
 """
 
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.llm.tables import bitmap, is_set, read_table, spread_join
+from fareflow.llm.tallies import BLOCKS_TYPE, added, blocks, parts_of, unpack, unpack_keys
 from fareflow.llm.text import chunks, gram_hashes, mix, row_of, span_hashes, text_bytes, words_of
 from fareflow.session import checkpoint_root
 
@@ -35,7 +37,7 @@ SHARDS = 16
 TOP = 2000
 
 # Bits of each bitmap that tasks get: 8 MB.
-CANDIDATE_BITS = 1 << 26
+SLOTS = 1 << 26
 # Phrases that a task adds up before it passes them on.
 LOT = 1 << 21
 
@@ -68,7 +70,7 @@ def _words(texts: pa.Array, langs: pa.Array) -> Words:
 
 
 def _slots(keys: np.ndarray) -> np.ndarray:
-    return (keys & np.uint64(CANDIDATE_BITS - 1)).astype(np.int64)
+    return (keys & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
 def _runs(words: Words, size: int, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +83,7 @@ def _runs(words: Words, size: int, links: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 class Search(NamedTuple):
-    """What is known before a pass: bitmaps of frequent words, of candidate word pairs, and of all candidates."""
+    """What is known before a pass: bitmaps of frequent words, of frequent word pairs, and of all frequent phrases."""
 
     words: np.ndarray | None = None
     pairs: np.ndarray | None = None
@@ -105,27 +107,46 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Arr
             at += len(part)
 
 
-def _tally(batches: Iterator[pa.RecordBatch], keys: Callable[[Words], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """How often each key occurs, added up by lots."""
+def _tally(batches: Iterator[pa.RecordBatch], keys: Callable[[Words], list[np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """How often each key occurs, added up by lots, in blocks."""
     lot, held = [], 0
-
-    def added() -> pa.RecordBatch:
-        own, n = np.unique(np.concatenate(lot), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(n)], names=["key", "n"])
-
     for texts, langs in _parts(batches):
         found = keys(_words(texts, langs))
         lot += found
         held += sum(map(len, found))
         if held > LOT:
-            yield added()
+            yield from blocks(*_times(lot), buckets).to_batches()
             lot, held = [], 0
     if held:
-        yield added()
+        yield from blocks(*_times(lot), buckets).to_batches()
+
+
+def _times(keys: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    own, n = np.unique(np.concatenate(keys), return_counts=True)
+    return own, [n]
+
+
+def _frequent(bucket: pa.Table, support: int, shards: int) -> pa.Table:
+    """Slots of the keys that some shard has found often enough, and that are frequent in all shards together."""
+    shard = bucket["shard"].to_numpy()
+    keys = [unpack_keys(k) for k in bucket["keys"].to_pylist()]
+    counts = [unpack(c[0]) for c in bucket["counts"].to_pylist()]
+    candidates, times = [], []
+    for own in np.unique(shard):
+        at = np.flatnonzero(shard == own)
+        found, _, (n,) = added(np.concatenate([keys[i] for i in at]), [np.concatenate([counts[i] for i in at])])
+        candidates.append(found[n >= ceil(support / shards)])
+        times.append((found, n))
+    union = np.unique(np.concatenate(candidates))
+    total = np.zeros(len(union), dtype=np.int64)
+    for found, n in times:
+        place = np.minimum(np.searchsorted(found, union), len(found) - 1)
+        total += np.where(found[place] == union, n[place], 0)
+    return pa.table({"slot": _slots(union[total >= support])})
 
 
 def _phrases(batches: Iterator[pa.RecordBatch], known: Search) -> Iterator[pa.RecordBatch]:
-    """How often each frequent word and candidate phrase occurs, added up by lots, and each language's number of words as phrase of no words."""
+    """How often each frequent word and phrase occurs, added up by lots, and each language's number of words as phrase of no words."""
     names = ["lang", "phrase", "size", "n"]
     lot: list[tuple[np.ndarray, pa.Array, pa.Array, np.ndarray, np.ndarray]] = []
 
@@ -155,7 +176,7 @@ def _phrases(batches: Iterator[pa.RecordBatch], known: Search) -> Iterator[pa.Re
         kinds, n = every.field("values"), every.field("counts").to_numpy()
         empty = pa.array([""] * len(kinds), pa.string())
         yield pa.RecordBatch.from_arrays([kinds, empty, pa.array(np.zeros(len(n), np.int64)), pa.array(n)], names=names)
-        if held > LOT // 4:
+        if held > LOT:
             yield added()
             lot, held = [], 0
     if held:
@@ -173,23 +194,23 @@ def phrase_counts(docs: DataFrame, support: int = SUPPORT, shards: int = SHARDS)
     checkpoint_root(spark)
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
 
-    def passed(known: Search, keys: Callable[[Search, Words], list[np.ndarray]], shards: int, least: int) -> np.ndarray:
-        """Bitmap of the keys that occur ``least`` times in one of the shards."""
+    buckets = parts_of(docs, "text")
+
+    def frequent(known: Search, keys: Callable[[Search, Words], list[np.ndarray]]) -> np.ndarray:
+        """Bitmap of the frequent ones among the keys."""
         shared = spark.sparkContext.broadcast(known)
-        tallied = docs.mapInArrow(lambda batches: _tally(batches, lambda words: keys(shared.value, words)), "key long, n long")
+        tallied = docs.mapInArrow(lambda batches: _tally(batches, lambda words: keys(shared.value, words), buckets), BLOCKS_TYPE)
         tallied = tallied.withColumn("shard", F.spark_partition_id() % shards)
-        enough = tallied.groupBy("shard", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        return bitmap(enough, F.col("key").bitwiseAND(F.lit(CANDIDATE_BITS - 1)), CANDIDATE_BITS)
-
-    local = ceil(support / shards)
-    known = Search(words=passed(Search(), lambda _, words: [mix(words.hashes)], 1, support))
-    known = known._replace(pairs=passed(known, lambda known, words: [_runs(words, 2, known.links(words))[1]], shards, local))
+        slots = tallied.groupBy("bucket").applyInArrow(lambda bucket: _frequent(bucket, support, shards), "slot long")
+        return bitmap(slots, F.col("slot"), SLOTS)
 
     def longer(known: Search, words: Words) -> list[np.ndarray]:
         links = known.links(words)
         return [_runs(words, size, links)[1] for size in range(3, LONGEST + 1)]
 
-    known = known._replace(phrases=known.pairs | passed(known, longer, shards, local))
+    known = Search(words=frequent(Search(), lambda _, words: [mix(words.hashes)]))
+    known = known._replace(pairs=frequent(known, lambda known, words: [_runs(words, 2, known.links(words))[1]]))
+    known = known._replace(phrases=known.pairs | frequent(known, longer))
     shared = spark.sparkContext.broadcast(known)
     counted = docs.mapInArrow(lambda batches: _phrases(batches, shared.value), "lang string, phrase string, size long, n long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= support) | (F.col("size") == 0))
