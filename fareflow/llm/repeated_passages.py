@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.tables import may_be_among, read_table, text_udf
+from fareflow.llm.tables import may_be_among, read_table, spread_join, text_udf
 from fareflow.llm.text import chunks, running_min, span_hashes, text_bytes
 from fareflow.session import checkpoint_root
 
@@ -44,7 +44,7 @@ SEPARATOR = b"\xff"
 
 ANCHORS_TYPE = "array<struct<gram: bigint, stretch: binary, start: int, end: int>>"
 SPANS_TYPE = "array<struct<start: int, end: int>>"
-RESULT_TYPE = "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept_sha256: string>"
+RESULT_TYPE = "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept_sha256: string, text: string>"
 
 
 def suffix_array(data: np.ndarray, asked: np.ndarray, depth: int = LENGTH) -> np.ndarray:
@@ -216,13 +216,13 @@ def _compared_by_hash(pieces: DataFrame) -> DataFrame:
 
     hashes = text_udf(windows, "array<bigint>")(F.col("piece"))
     every = pieces.select("gram", "stretch", F.posexplode(hashes).alias("start", "window"))
-    again = every.groupBy("gram", "window").count().where("count > 1").select("gram", "window")
-    starts = every.join(again, ["gram", "window"]).groupBy("stretch").agg(F.collect_list("start").alias("starts"))
+    again = every.groupBy("gram", "window").count().where("count > 1")
+    starts = spread_join(every, again, ["gram", "window"], "count").groupBy("stretch").agg(F.collect_list("start").alias("starts"))
     return starts.select("stretch", text_udf(join, SPANS_TYPE)(F.col("starts")).alias("spans"))
 
 
 def repeated_spans(texts: DataFrame, together: int = TOGETHER) -> DataFrame:
-    """``id`` and the ``spans`` to remove for each text of ``texts`` (``id``, ``text``) that has any.
+    """``id``, the ``spans`` to remove and the number ``n`` of equal texts for each text of ``texts`` (``id``, ``text``) that has any.
 
     Equal texts have equal IDs and count as often as they occur. Spans are half-open
     byte ranges that may touch and overlap.
@@ -230,11 +230,12 @@ def repeated_spans(texts: DataFrame, together: int = TOGETHER) -> DataFrame:
     checkpoint_root(texts.sparkSession)
     found = texts.select("id", F.explode(anchors(F.col("text"))).alias("at")).select("id", "at.*")
     again = found.groupBy("gram").count().where("count > 1").select("gram")
-    shared = found.join(again, "gram", "left_semi").groupBy("gram", "stretch", "id", "start", "end").count().checkpoint()
+    # A stretch whose anchor occurs once may pass, and then finds no other.
+    shared = found.where(may_be_among(again, "gram")).groupBy("gram", "stretch", "id", "start", "end").count().checkpoint()
     stretches = shared.groupBy("gram", "stretch").agg(F.sum("count").alias("n"), F.min(F.struct("id", "start", "end")).alias("at"))
     stretches = stretches.checkpoint()
     differ = stretches.groupBy("gram").agg(F.count("*").alias("crowd"), F.min("n").alias("least")).where("crowd > 1 and least = 1")
-    asked = stretches.join(differ, "gram").groupBy(F.col("at.id").alias("id"))
+    asked = spread_join(stretches, differ, ["gram"], "crowd").groupBy(F.col("at.id").alias("id"))
     asked = asked.agg(F.collect_list(F.struct("gram", "stretch", "crowd", "at.start", "at.end")).alias("asked"))
     asked = asked.checkpoint()
     pieces = (
@@ -248,11 +249,12 @@ def repeated_spans(texts: DataFrame, together: int = TOGETHER) -> DataFrame:
     crowded = pieces.where(F.col("crowd") > together)
     if not crowded.isEmpty():
         partly = partly.union(_compared_by_hash(crowded))
-    wholly = stretches.where("n > 1").select("stretch", F.expr(f"cast(null as {SPANS_TYPE})").alias("spans"))
+    wholly = stretches.where("n > 1").select("stretch", F.expr(f"cast(null as {SPANS_TYPE})").alias("spans"), "n")
     whole = F.array(F.struct("start", "end"))
     moved = F.transform("spans", lambda s: F.struct((s["start"] + F.col("start")).alias("start"), (s["end"] + F.col("start")).alias("end")))
-    spans = shared.join(wholly.union(partly), "stretch").select("id", F.explode(F.coalesce(moved, whole)).alias("span"))
-    return spans.groupBy("id").agg(F.collect_set("span").alias("spans"))
+    every = wholly.union(partly.withColumn("n", F.lit(1)))
+    spans = spread_join(shared, every, ["stretch"], "n").select("id", "count", F.explode(F.coalesce(moved, whole)).alias("span"))
+    return spans.groupBy("id").agg(F.collect_set("span").alias("spans"), F.max("count").alias("n"))
 
 
 def _kept(text: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int]:
@@ -267,17 +269,20 @@ def _kept(text: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int]:
 
 
 def without_spans(text: Column, spans: Column) -> Column:
-    """Sizes and digest of each text without its ``spans``. Null spans remove nothing; a null text counts as empty."""
+    """Each text without its ``spans``, with its sizes and digest. Null spans remove nothing; a null text counts as empty.
+
+    The digest is that of all bytes left. A character that lost some of its bytes is not in the ``text``.
+    """
 
     def remove(texts: pa.Array, lists: pa.Array) -> pa.Array:
         rows = []
         for text, own in zip(texts.to_pylist(), lists.to_pylist()):
             data = (text or "").encode()
             kept, runs = _kept(data, own or [])
-            rows.append((len(data), len(data) - len(kept), runs, sha256(kept).hexdigest()))
-        columns = zip(*rows) if rows else [()] * 4
-        kinds = [pa.int64()] * 3 + [pa.string()]
-        names = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
+            rows.append((len(data), len(data) - len(kept), runs, sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+        columns = zip(*rows) if rows else [()] * 5
+        kinds = [pa.int64()] * 3 + [pa.string()] * 2
+        names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
     return text_udf(remove, RESULT_TYPE)(text, spans)
@@ -290,7 +295,7 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans = repeated_spans(texts.select("id", "text")).checkpoint()
     # Documents that surely keep all their bytes need not be moved to where the spans are.
     touched = may_be_among(spans, "id")
-    joined = texts.where(touched).join(spans, "id", "left").select("doc_id", "text", "spans")
+    joined = spread_join(texts.where(touched), spans, ["id"], "n", "left").select("doc_id", "text", "spans")
     whole = texts.where(~touched).select("doc_id", "text", F.lit(None).cast(SPANS_TYPE).alias("spans"))
     found = joined.union(whole)
     return found.select("doc_id", without_spans(F.col("text"), F.col("spans")).alias("found")).select("doc_id", "found.*")

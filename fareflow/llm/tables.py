@@ -84,14 +84,14 @@ HOT_KEYS = 1000
 
 
 def spread_join(rows: DataFrame, found: DataFrame, keys: list[str], n: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``found``, which has one row for each key, without gathering a frequent key in one task.
+    """Join ``rows`` to ``found``, which has a row or few for each key, without gathering a frequent key in one task.
 
     ``n`` is the column of ``found`` that tells how often a key occurs. Rows with one
-    of the most frequent keys are dealt out by a salt as well, and the key's row in
-    ``found`` is repeated for each salt.
+    of the most frequent keys are dealt out by a salt as well, and the key's rows in
+    ``found`` are repeated for each salt.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(found.orderBy(F.desc(n), *keys).limit(HOT_KEYS).select(*keys, F.lit(True).alias("_hot")))
+    hot = F.broadcast(found.orderBy(F.desc(n), *keys).limit(HOT_KEYS).select(*keys, F.lit(True).alias("_hot")).distinct())
     dealt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)).cast("int")).otherwise(0)
     every = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     left = rows.join(hot, keys, "left").withColumn("_salt", dealt).drop("_hot")

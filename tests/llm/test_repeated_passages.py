@@ -30,7 +30,7 @@ def expected(texts):
                 covered[i : i + n] = True
         kept = bytes(b for b, gone in zip(t, covered) if not gone)
         runs = int((covered[1:] > covered[:-1]).sum() + covered[0])
-        out.append((len(t), int(covered.sum()), runs, sha256(kept).hexdigest()))
+        out.append((len(t), int(covered.sum()), runs, sha256(kept).hexdigest(), kept.decode(errors="ignore")))
     return out
 
 
@@ -67,3 +67,13 @@ def test_tables(spark, tmp_root, texts):
     assert sorted(tuple(r)[1:] for r in found) == sorted(expected([t for _, t in rows]))
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_root}/b/documents.parquet")
     assert rp.remove_repeated_passages(spark, f"{tmp_root}/b").count() == 0
+
+
+def test_texts_longer_than_a_chunk(spark):
+    rng = random.Random(9)
+    say = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    own, shared = say(700_000), say(1000)
+    docs = spark.createDataFrame([("a", own[:600_000] + shared + own[600_000:]), ("b", "-" + shared + "-")], "id string, text string")
+    found = {r["id"]: r["spans"] for r in rp.repeated_spans(docs).collect()}
+    covered = {k: (min(s["start"] for s in v), max(s["end"] for s in v)) for k, v in found.items()}
+    assert covered == {"a": (600_000, 601_000), "b": (1, 1001)}
