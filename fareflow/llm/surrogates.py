@@ -1,10 +1,12 @@
 """Personal data replaced by keyed surrogates of the same kind.
 
-Email addresses, phone numbers, IP addresses, card and account numbers, secret
-tokens and names are found by their form. A surrogate keeps that form: letters
-stay letters of the same script and case, digits stay digits, separators stay
-where they are, a valid card number stays valid, and a first name becomes one of
-the same gender.
+Email addresses, phone numbers, IP addresses, card and account numbers and secret
+tokens are found by their form. Names are found by a title, a common first name or
+words that introduce a name, and where an email address spells them out.
+
+A surrogate keeps the form of its value: letters stay letters of the same script and
+case, digits stay digits, separators stay where they are, a valid card number stays
+valid, and a first name becomes one of the same gender.
 
 A surrogate comes from a keyed permutation of all values of its form. So the same
 value gets the same surrogate in every document, in whichever case or punctuation
@@ -15,6 +17,7 @@ be gathered or shared.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -27,8 +30,8 @@ from pyspark.sql import functions as F
 
 from fareflow.llm.tables import read_table, text_udf
 
-# The setting that holds the secret key. Without it surrogates can be recomputed,
-# and so traced back, by anyone who has this library.
+# The setting that holds the secret key. Who knows it can recompute surrogates and so
+# trace them back. Without it each run draws a key of its own.
 KEY_SETTING = "spark.fareflow.surrogates.key"
 
 RESULT_TYPE = "struct<text: string, kinds: array<string>>"
@@ -62,6 +65,19 @@ FIRST_NAMES = [
     "Иван Пётр Алексей Дмитрий Сергей Андрей Михаил Николай".split(),
 ]
 TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora"
+# What a name follows in letters, forms and bylines.
+CUES = (
+    "[Nn]ame:|[Cc]ontact:|[Aa]uthor:|[Ss]igned:|Dear|[Rr]egards,|[Ss]incerely,|[Mm]y name is|[Mm]ein Name ist|"
+    "[Jj]e m'appelle|[Mm]e llamo|Liebe|Lieber|Querido|Querida|Cher|Chère"
+)
+# What may stand there instead of a name.
+NO_NAMES = "Sir|Sirs|Madam|All|Team|Customer|Customers|Friend|Friends|Reader|Readers|Colleagues|Kollegen|Kunden|Freunde"
+
+# Country codes of two digits; 1 and 7 stand alone, and all others have three.
+TWO_DIGIT_CODES = (
+    "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 "
+    "60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98"
+).split()
 
 _KNOWN = {name: row for row in FIRST_NAMES for name in row}
 _SURNAME = r"[^\W\d_a-zа-я][^\W\d_]+"
@@ -74,9 +90,10 @@ PATTERNS = [
                          r"|(?<![\d+])(?:0\d(?:([ .-])\d\d)(?:\1\d\d){3}|(?:\(0\d{2,4}\) ?|0\d{2,4}[ /-])\d{3,4} ?\d{3,4})(?![ .-]?\d)")),
     ("account", re.compile(r"(?<![\dA-Za-z])(?:\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{13,19}|\d{3}-\d{2}-\d{4}|[A-Z]{2}\d{2}[0-9A-Z]{11,30})(?![0-9A-Za-z])")),
     ("name", re.compile(rf"\b(?:(?:{TITLES})\b\.? {_SURNAME}(?: {_SURNAME})?|(?:{'|'.join(_KNOWN)}) {_SURNAME}(?:-{_SURNAME})?)\b")),
+    ("name", re.compile(rf"(?:^|(?<=\W))(?:{CUES})\s+(?P<own>(?!(?:{NO_NAMES})\b){_SURNAME}(?:[ -]{_SURNAME}){{0,2}})\b")),
 ]
 # What any of the patterns needs; texts without it are passed on as they are.
-_HINT = rf"@|\d\d|[0-9a-fA-F]{{32}}|AKIA|ghp_|sk-|\d\.\d|(?:{TITLES})\b|(?:{'|'.join(_KNOWN)}) "
+_HINT = rf"@|\d\d|[0-9a-fA-F]{{32}}|AKIA|ghp_|sk-|\d\.\d|(?:{TITLES})\b|(?:{'|'.join(_KNOWN)}) |{CUES}"
 
 
 def permuted(value: int, size: int, key: bytes, form: str) -> int:
@@ -159,7 +176,8 @@ def _address(text: str, key: bytes) -> str:
 
 def _phone(text: str, key: bytes) -> str:
     """The country code or the leading 0 stays; the rest is replaced by its digits alone, however they are set apart."""
-    code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|\(?0|", text)[0]
+    size = 1 if text[1:2] in ("1", "7") else 2 if text[1:3] in TWO_DIGIT_CODES else 3
+    code = text[: size + 1] if text[0] == "+" else re.match(r"\(?0|", text)[0]
     rest = text[len(code) :]
     new = iter(same_form(re.sub(r"\D", "", rest), key, "phone"))
     return code + re.sub(r"\d", lambda _: next(new), rest)
@@ -202,6 +220,13 @@ def _canonical(kind: str, text: str) -> str:
     return re.sub(r"\W", "", text).lower() if kind in ("phone", "account", "token") else text.lower()
 
 
+def _names_in_addresses(text: str) -> re.Pattern | None:
+    """Names that the text's email addresses spell out, such as Anna Becker for anna.becker@example.com."""
+    parts = [re.split(r"[._-]", m[0].split("@")[0]) for m in PATTERNS[0][1].finditer(text)]
+    names = {" ".join(p.capitalize() for p in own) for own in parts if len(own) > 1 and all(len(p) > 1 and p.isalpha() for p in own)}
+    return re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(names)))})\b") if names else None
+
+
 def replaced(text: str, key: bytes) -> tuple[str, list[str]]:
     """``text`` with surrogates for its personal data, and the kinds replaced, in the order of ``PATTERNS``.
 
@@ -212,25 +237,28 @@ def replaced(text: str, key: bytes) -> tuple[str, list[str]]:
     kinds, pieces = [], [(text, False)]
     owners: dict[str, str] = {}
     parts: dict[str, str] = {}
-    for kind, pattern in PATTERNS:
+    spelled = _names_in_addresses(text)
+    for kind, pattern in [*PATTERNS, *([("name", spelled)] if spelled else [])]:
         done = []
         for piece, fixed in pieces:
             at = 0
             for m in () if fixed else pattern.finditer(piece):
-                own, new = _canonical(kind, m[0]), REPLACE[kind](m[0], key)
+                found = m["own"] if "own" in pattern.groupindex else m[0]
+                own, new = _canonical(kind, found), REPLACE[kind](found, key)
                 for _ in range(16):
                     if owners.setdefault(_canonical(kind, new), own) == own:
                         break
                     new = REPLACE[kind](new, key)
                 if kind == "name":
-                    parts |= {a: b for a, b in zip(m[0].split(" "), new.split(" ")) if a != b and a not in parts}
-                done += [(piece[at : m.start()], False), (new, True)]
+                    parts |= {a: b for a, b in zip(found.split(" "), new.split(" ")) if a != b and a not in parts}
+                done += [(piece[at : m.end() - len(found)], False), (new, True)]
                 at = m.end()
                 kinds.append(kind)
             done.append((piece[at:], fixed))
         pieces = done
-    # What the text also writes in lower case is an ordinary word.
-    parts = {a: b for a, b in parts.items() if not re.search(rf"\b{re.escape(a.lower())}\b", text)}
+    # What the rest of the text also writes in lower case is an ordinary word.
+    rest = "\n".join(piece for piece, fixed in pieces if not fixed)
+    parts = {a: b for a, b in parts.items() if not re.search(rf"\b{re.escape(a.lower())}\b", rest)}
     if parts:
         alone = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(parts, key=len, reverse=True)))})\b")
         for i, (piece, fixed) in enumerate(pieces):
@@ -260,8 +288,8 @@ def with_surrogates(text: Column, key: str) -> Column:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's secret key for surrogates, from ``KEY_SETTING``."""
-    return spark.conf.get(KEY_SETTING, "no key set")
+    """The session's secret key for surrogates, from ``KEY_SETTING``; a new random one where it is not set."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def replace_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

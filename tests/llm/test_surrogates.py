@@ -76,3 +76,38 @@ def test_other_text_stays(spark):
     assert found[:3] == texts[:3] and found[4] == clean
     assert found[3][:100_000] == long[:100_000] and found[3][-50_000:] == long[-50_000:] and "me@example" not in found[3]
     assert s.with_private_text_replaced(spark, docs.limit(0), "").columns == docs.columns
+
+
+def test_a_surname_beside_an_email_address_is_replaced():
+    text, _ = s.replaced("Anna Becker wrote. Becker left. Mail: anna.becker@example.com", KEY)
+    assert "Becker" not in text and "becker" not in text
+    found = re.fullmatch(r"(\w+) (\w+) wrote\. (\w+) left\. Mail: .*", text)
+    assert found[2] == found[3]
+
+
+@pytest.mark.parametrize("text", [
+    "Tariq Haddad called; write to tariq.haddad@example.com.", "Dear Tariq Haddad, thank you.", "Best regards,\nTariq Haddad",
+    "My name is Tariq Haddad.", "Author: Tariq Haddad", "je m'appelle Tariq Haddad",
+])
+def test_names_with_unlisted_first_names_are_found(text):
+    new, kinds = s.replaced(text, KEY)
+    assert "Tariq" not in new and "Haddad" not in new and "name" in kinds
+    assert re.search(s._HINT, text)
+
+
+def test_one_phone_number_has_one_surrogate_in_all_spellings():
+    for spellings in (["+44 20 7946 0958", "+442079460958", "+44 (20) 7946-0958"], ["+1 499 555 6503", "+1 (499) 555-6503", "+14995556503"], ["+420 601 234 567", "+420601234567"]):
+        new = {re.sub(r"\D", "", s.replaced(x, KEY)[0]) for x in spellings}
+        code = spellings[0].split()[0].strip("+")
+        assert len(new) == 1 and new.pop().startswith(code)
+
+
+def test_the_key_is_random_unless_set(spark, tmp_root):
+    docs = [(1, "me@example.com"), (1, "me@example.com"), (None, None), (2, "fine")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_root}/documents.parquet")
+    read = lambda: sorted(str(r["text"]) for r in s.replace_personal_data(spark, tmp_root).collect())
+    first, second = read(), read()
+    assert first != second and "fine" in first and "None" in first and len(set(first)) == 3
+    spark.conf.set(s.KEY_SETTING, "a secret for this test")
+    assert read() == read() != first
+    spark.conf.unset(s.KEY_SETTING)
