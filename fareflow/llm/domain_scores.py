@@ -31,7 +31,7 @@ from fareflow.llm.text import chunks, mix, row_of, text_bytes, words_of
 from fareflow.operators.joins import broadcast_if_small
 
 # Bytes of text that a task scores together.
-LOT_BYTES = 16 << 20
+LOT_BYTES = 8 << 20
 # Weight of the pair against that of the token alone.
 PAIR_WEIGHT = 0.5
 # The token that stands before each text.

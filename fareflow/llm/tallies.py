@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Bytes of text for each bucket and lot: a task holds the keys of one at a time.
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 16 << 20
 
 
 def parts_of(texts: DataFrame, text: str, part_bytes: int = BUCKET_BYTES) -> int:
