@@ -252,7 +252,7 @@ def repeated_spans(texts: DataFrame, together: int = TOGETHER) -> DataFrame:
     wholly = stretches.where("n > 1").select("stretch", F.expr(f"cast(null as {SPANS_TYPE})").alias("spans"), "n")
     whole = F.array(F.struct("start", "end"))
     moved = F.transform("spans", lambda s: F.struct((s["start"] + F.col("start")).alias("start"), (s["end"] + F.col("start")).alias("end")))
-    every = wholly.union(partly.withColumn("n", F.lit(1)))
+    every = wholly.union(partly.withColumn("n", F.lit(1))).checkpoint()
     spans = spread_join(shared, every, ["stretch"], "n").select("id", "count", F.explode(F.coalesce(moved, whole)).alias("span"))
     return spans.groupBy("id").agg(F.collect_set("span").alias("spans"), F.max("count").alias("n"))
 
