@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.llm.tables import bitmap, is_set, read_table, spread_join
-from fareflow.llm.tallies import BLOCKS_TYPE, added, blocks, parts_of, unpack, unpack_keys
+from fareflow.llm.tallies import BLOCKS_TYPE, added, blocks, cuts, parts_of, unpack, unpack_keys
 from fareflow.llm.text import chunks, gram_hashes, mix, row_of, span_hashes, text_bytes, words_of
 from fareflow.session import checkpoint_root
 
@@ -145,18 +145,24 @@ def _frequent(bucket: pa.Table, support: int, shards: int) -> pa.Table:
     return pa.table({"slot": _slots(union[total >= support])})
 
 
-def _phrases(batches: Iterator[pa.RecordBatch], known: Search) -> Iterator[pa.RecordBatch]:
-    """How often each frequent word and phrase occurs, added up by lots, and each language's number of words as phrase of no words."""
-    names = ["lang", "phrase", "size", "n"]
-    lot: list[tuple[np.ndarray, pa.Array, pa.Array, np.ndarray, np.ndarray]] = []
+PHRASES = ["lang", "phrase", "size"]
+PHRASES_TYPE = "bucket int, lang array<string>, phrase array<string>, size array<bigint>, n array<bigint>"
+
+
+def _phrases(batches: Iterator[pa.RecordBatch], known: Search, buckets: int) -> Iterator[pa.RecordBatch]:
+    """How often each frequent word and phrase occurs, and each language's number of words as phrase of no words.
+
+    Counts are added up by lots and passed on in one row for each bucket.
+    """
+    lot: list[pa.Table] = []
 
     def added() -> pa.RecordBatch:
-        keys, langs, phrases, sizes, n = zip(*lot)
-        _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        sums = np.bincount(place, np.concatenate(n)).astype(np.int64)
-        take = pa.array(first)
-        columns = [pa.concat_arrays(langs).take(take), pa.concat_arrays(phrases).take(take)]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(sizes)[first]), pa.array(sums)], names=names)
+        sums = pa.concat_tables(lot).group_by(PHRASES).aggregate([("n", "sum"), ("key", "min")]).sort_by("key_min").combine_chunks()
+        at = cuts(sums["key_min"].to_numpy(), buckets)
+        full = np.flatnonzero(np.diff(at))
+        offsets = pa.array(np.append(at[full], len(sums)), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, sums[c].chunk(0)) for c in (*PHRASES, "n_sum")]
+        return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *lists], names=["bucket", *PHRASES, "n"])
 
     held = 0
     for texts, langs in _parts(batches):
@@ -170,19 +176,26 @@ def _phrases(batches: Iterator[pa.RecordBatch], known: Search) -> Iterator[pa.Re
             own = own[first]
             spans = zip(words.starts[own].tolist(), words.ends[own + size - 1].tolist())
             phrases = pa.array([b" ".join(raw[a:b].split()) for a, b in spans], pa.binary()).cast(pa.string())
-            lot.append((keys, langs.take(pa.array(words.row[own])), phrases, np.full(len(own), size), n))
+            lot.append(pa.table([langs.take(pa.array(words.row[own])), phrases, np.full(len(own), size), n, keys], names=[*PHRASES, "n", "key"]))
             held += len(own)
         every = pc.value_counts(langs.take(pa.array(words.row)))
-        kinds, n = every.field("values"), every.field("counts").to_numpy()
-        empty = pa.array([""] * len(kinds), pa.string())
-        yield pa.RecordBatch.from_arrays([kinds, empty, pa.array(np.zeros(len(n), np.int64)), pa.array(n)], names=names)
+        none = np.zeros(len(every), np.int64)
+        empty = pa.array([""] * len(every), pa.string())
+        lot.append(pa.table([every.field("values"), empty, none, every.field("counts"), none.view(np.uint64)], names=[*PHRASES, "n", "key"]))
         if held > LOT:
             yield added()
             lot, held = [], 0
-    if held:
+    if sum(map(len, lot)):
         yield added()
 
 
+def _summed(bucket: pa.Table, support: int) -> pa.Table:
+    """The counts of a bucket's frequent phrases over all lots."""
+    rows = pa.table({c: pc.list_flatten(bucket[c]) for c in (*PHRASES, "n")}).group_by(PHRASES).aggregate([("n", "sum")])
+    rows = rows.rename_columns([*PHRASES, "n"])
+    return rows.filter(pc.or_(pc.greater_equal(rows["n"], support), pc.equal(rows["size"], 0)))
+
+
 def phrase_counts(docs: DataFrame, support: int = SUPPORT, shards: int = SHARDS) -> DataFrame:
     """Every word and phrase of up to ``LONGEST`` words that occurs ``support`` times in a language's documents.
 
@@ -212,8 +225,8 @@ def phrase_counts(docs: DataFrame, support: int = SUPPORT, shards: int = SHARDS)
     known = known._replace(pairs=frequent(known, lambda known, words: [_runs(words, 2, known.links(words))[1]]))
     known = known._replace(phrases=known.pairs | frequent(known, longer))
     shared = spark.sparkContext.broadcast(known)
-    counted = docs.mapInArrow(lambda batches: _phrases(batches, shared.value), "lang string, phrase string, size long, n long")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= support) | (F.col("size") == 0))
+    counted = docs.mapInArrow(lambda batches: _phrases(batches, shared.value, buckets), PHRASES_TYPE)
+    return counted.groupBy("bucket").applyInArrow(lambda bucket: _summed(bucket, support), "lang string, phrase string, size long, n long")
 
 
 def collocations(docs: DataFrame, support: int = SUPPORT, top: int = TOP, shards: int = SHARDS) -> DataFrame:
