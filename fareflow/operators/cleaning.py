@@ -54,6 +54,14 @@ def trips_table(valid: DataFrame) -> DataFrame:
     return valid.select(*TRIP_COLUMNS)
 
 
+def mean_and_deviation(n: Column, s1: Column, s2: Column) -> tuple[Column, Column]:
+    """Mean and sample deviation from a count, an exact sum and an exact sum of squares; NULL below one and two values."""
+    # n * sum((d - mean)^2), exact in integers.
+    m2 = s2 * n.cast("decimal(20,0)") - s1 * s1
+    mean = F.when(n > 0, s1.cast("double") / n.cast("double"))
+    return mean, F.when(n > 1, F.sqrt(m2.cast("double") / (n.cast("double") * (n - 1).cast("double"))))
+
+
 def duration_stats(valid: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """One row: ``n_trips``, mean, sample deviation and upper bound of duration.
 
@@ -73,11 +81,7 @@ def duration_stats(valid: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
         F.sum(n_d).cast(exact).alias("_s1"),
         F.sum(n_d * F.col("_d").cast("decimal(20,0)")).cast(exact).alias("_s2"),
     )
-    n = F.col("n_trips")
-    # n * sum((d - mean)^2), exact in integers.
-    m2 = F.col("_s2") * n.cast("decimal(20,0)") - F.col("_s1") * F.col("_s1")
-    mean = F.when(n > 0, F.col("_s1").cast("double") / n.cast("double"))
-    sd = F.when(n > 1, F.sqrt(m2.cast("double") / (n.cast("double") * (n - 1).cast("double"))))
+    mean, sd = mean_and_deviation(F.col("n_trips"), F.col("_s1"), F.col("_s2"))
     return sums.select(
         "n_trips",
         mean.alias("mean_duration_min"),

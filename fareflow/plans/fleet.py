@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.columns import airport_label, day_type, rounded_mean, rounded_quotient, rounded_sum
 from fareflow.functions.predicates import is_valid_trip
-from fareflow.operators.cleaning import DURATION
+from fareflow.operators.cleaning import DURATION, MIN_MINUTES, SIGMAS, mean_and_deviation
+from fareflow.operators.intervals import peak_open_by_date
+from fareflow.session import checkpoint_root
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
@@ -46,24 +48,71 @@ def zone_vehicle_balance(clean: DataFrame) -> DataFrame:
 def zone_pair_travel_time(clean: DataFrame, min_trips: int = 100) -> DataFrame:
     """Median and 90th percentile of duration per zone pair and six-hour band, for pairs with ``min_trips`` clean trips.
 
-    Trips are first counted per duration in minutes, so percentiles are taken over
-    at most as many rows as there are different durations.
+    Each percentile is the duration of one of the trips. Trips are first counted per
+    duration in minutes, so running counts go over at most as many rows as there are
+    different durations.
     """
     band = (F.floor(F.hour(PICKUP) / 6) * 6).cast("long").alias("band_start_hour")
     pair = ["PULocationID", "DOLocationID"]
     counted = clean.where("PULocationID is not null and DOLocationID is not null").groupBy(*pair, band, DURATION).count()
+    of_band = Window.partitionBy(*pair, "band_start_hour")
+    counted = counted.withColumns({"n": F.sum("count").over(of_band), "up_to": F.sum("count").over(of_band.orderBy(DURATION))})
+    quantile = lambda tenths: F.min(F.when(F.col("up_to") * 10 >= F.col("n") * tenths, F.col(DURATION))).cast("double")
     bands = counted.groupBy(*pair, "band_start_hour").agg(
-        F.sum("count").alias("total_trips"),
-        F.percentile(DURATION, F.array(F.lit(0.5), F.lit(0.9)), F.col("count")).alias("p"),
+        F.sum("count").alias("total_trips"), quantile(5).alias("p50_min"), quantile(9).alias("p90_min")
     )
     of_pair = F.sum("total_trips").over(Window.partitionBy(*pair))
     return (
         bands.withColumn("of_pair", of_pair).where(F.col("of_pair") >= min_trips)
-        .select(*pair, "band_start_hour", "total_trips", F.col("p")[0].alias("p50_min"), F.col("p")[1].alias("p90_min"))
+        .select(*pair, "band_start_hour", "total_trips", "p50_min", "p90_min")
         .orderBy(*pair, "band_start_hour")
     )
 
 
+def peak_concurrent_trips(clean: DataFrame) -> DataFrame:
+    """Per calendar date the largest number of clean trips under way at once, and the first instant with that number."""
+    found = peak_open_by_date(clean, PICKUP, DROPOFF)
+    return found.select(F.col("date").alias("trip_date"), F.col("peak").alias("peak_trips"), "peak_at").orderBy("trip_date")
+
+
+def threshold_restatement_by_month(valid: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How each further month moves the duration threshold, and how many trips of earlier months it restates.
+
+    ``valid`` has ``source_month``. Trips are counted once, by month and duration. All
+    else follows from these counts: sums up to each month give its threshold, and the
+    thresholds divide all durations into as many ranges as there are months.
+    """
+    spark = valid.sparkSession
+    checkpoint_root(spark)
+    counted = valid.where("source_month is not null").groupBy("source_month", F.col(DURATION).alias("d")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    exact = lambda c: F.col(c).cast("decimal(20,0)")
+    sums = counted.groupBy("source_month").agg(
+        F.sum("n").alias("n"), F.sum(exact("n") * exact("d")).alias("s1"), F.sum(exact("n") * exact("d") * exact("d")).alias("s2")
+    )
+    months = catalog.select(F.col("trip_month").alias("source_month")).distinct().join(sums, "source_month", "left")
+    in_order = Window.orderBy("source_month")
+    upto = lambda c, kind: F.coalesce(F.sum(c).over(in_order), F.lit(0)).cast(kind).alias(c)
+    merged = months.select("source_month", upto("n", "long"), upto("s1", "decimal(38,0)"), upto("s2", "decimal(38,0)"))
+    mean, deviation = mean_and_deviation(F.col("n"), F.col("s1"), F.col("s2"))
+    bounds = merged.select("source_month", F.col("n").alias("n_trips"), (mean + SIGMAS * deviation).alias("upper_bound_min"))
+    bounds = bounds.withColumn("previous", F.lag("upper_bound_min").over(in_order)).checkpoint()
+
+    # A duration is below just those thresholds that the first one above it is.
+    edges = F.broadcast(bounds.agg(F.sort_array(F.collect_set("upper_bound_min")).alias("edges")))
+    ranges = counted.where(F.col("d") >= MIN_MINUTES).join(edges, how="cross")
+    ranges = ranges.withColumn("edge", F.get(F.filter("edges", lambda e: e >= F.col("d")), F.lit(0)))
+    ranges = ranges.groupBy(F.col("source_month").alias("loaded"), "edge").agg(F.sum("n").alias("n"))
+    met = bounds.join(F.broadcast(ranges), F.col("loaded") <= F.col("source_month"), "left")
+    under = lambda bound: F.coalesce(F.col("edge") <= F.col(bound), F.lit(False))
+    count = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+    changed = (F.col("loaded") < F.col("source_month")) & (under("upper_bound_min") != under("previous"))
+    return (
+        met.groupBy("source_month", "n_trips", "upper_bound_min")
+        .agg(count(under("upper_bound_min")).alias("clean_rows"), count(changed).alias("restated_rows"))
+        .orderBy("source_month")
+    )
+
+
 def reversed_trips(raw: DataFrame) -> DataFrame:
     """Per landed file, negative records, and the valid trips that one of them cancels.
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.operators import cleaning, quality
-from fareflow.plans import fleet, reports
+from fareflow.operators import cleaning, quality, records
+from fareflow.plans import fleet, reports, zone_network
 from fareflow.sources import landed
 from fareflow.sources.tables import TripTables, read_zones_csv
 
@@ -254,6 +254,42 @@ def reversed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.reversed_trips(_tables(spark, tables_dir).trips)
 
 
+def peak_concurrent_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.peak_concurrent_trips(_clean(_tables(spark, tables_dir)))
+
+
+def threshold_restatement_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return fleet.threshold_restatement_by_month(_valid(t, with_month=True), t.catalog)
+
+
+def near_repeat_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.near_repeat_trips(_tables(spark, tables_dir).trips)
+
+
+def receipt_audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.receipt_audit_sample(_tables(spark, tables_dir).trips)
+
+
+def travel_time_via_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return zone_network.travel_time_via_zones(_clean(t), t.zones)
+
+
+def zone_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_network.zone_communities(_clean(_tables(spark, tables_dir)))
+
+
+def zone_demand_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return zone_network.zone_demand_correlation(_clean(t), t.catalog)
+
+
+def demand_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return zone_network.demand_level_shifts(_clean(t), t.catalog)
+
+
 # ---------------------------------------------------------------- quality audits
 
 
