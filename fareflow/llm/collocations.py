@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareflow.llm.tables import bitmap, is_set, read_table, spread_join
+from fareflow.llm.tables import bitmap, bound_batches, is_set, read_table, spread_join
 from fareflow.llm.tallies import BLOCKS_TYPE, added, blocks, cuts, parts_of, unpack, unpack_keys
 from fareflow.llm.text import chunks, gram_hashes, mix, row_of, span_hashes, text_bytes, words_of
 from fareflow.session import checkpoint_root
@@ -83,7 +83,7 @@ def _runs(words: Words, size: int, links: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 class Search(NamedTuple):
-    """What is known before a pass: bitmaps of frequent words, of frequent word pairs, and of all frequent phrases."""
+    """What is known before a pass: bitmaps of frequent words, of frequent word pairs, and of all frequent phrases and their words."""
 
     words: np.ndarray | None = None
     pairs: np.ndarray | None = None
@@ -150,7 +150,7 @@ PHRASES_TYPE = "bucket int, lang array<string>, phrase array<string>, size array
 
 
 def _phrases(batches: Iterator[pa.RecordBatch], known: Search, buckets: int) -> Iterator[pa.RecordBatch]:
-    """How often each frequent word and phrase occurs, and each language's number of words as phrase of no words.
+    """How often each frequent phrase and each word of one occurs, and each language's number of words as phrase of no words.
 
     Counts are added up by lots and passed on in one row for each bucket.
     """
@@ -171,7 +171,7 @@ def _phrases(batches: Iterator[pa.RecordBatch], known: Search, buckets: int) ->
         links = known.links(words)
         for size in range(1, LONGEST + 1):
             at, keys = _runs(words, size, links)
-            own = at[is_set(known.words if size == 1 else known.phrases, _slots(keys))]
+            own = at[is_set(known.phrases, _slots(keys))]
             keys, first, n = np.unique(gram_hashes(words.hashes, size)[own], return_index=True, return_counts=True)
             own = own[first]
             spans = zip(words.starts[own].tolist(), words.ends[own + size - 1].tolist())
@@ -197,7 +197,7 @@ def _summed(bucket: pa.Table, support: int) -> pa.Table:
 
 
 def phrase_counts(docs: DataFrame, support: int = SUPPORT, shards: int = SHARDS) -> DataFrame:
-    """Every word and phrase of up to ``LONGEST`` words that occurs ``support`` times in a language's documents.
+    """Every phrase of up to ``LONGEST`` words that occurs ``support`` times in a language's documents, and the words of all such phrases.
 
     ``docs`` has ``text`` and ``lang``; a null language counts as ``und``. Returns
     ``lang``, ``phrase``, its number of words ``size`` and how often it occurs, ``n``.
@@ -205,6 +205,7 @@ def phrase_counts(docs: DataFrame, support: int = SUPPORT, shards: int = SHARDS)
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    bound_batches(spark)
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
 
     buckets = parts_of(docs, "text")
@@ -218,8 +219,10 @@ def phrase_counts(docs: DataFrame, support: int = SUPPORT, shards: int = SHARDS)
         return bitmap(slots, F.col("slot"), SLOTS)
 
     def longer(known: Search, words: Words) -> list[np.ndarray]:
+        """Phrases of three and more words, and the words of frequent pairs, which are all that scores ask for."""
         links = known.links(words)
-        return [_runs(words, size, links)[1] for size in range(3, LONGEST + 1)]
+        paired = np.append(links, False) | np.append(False, links) if len(links) else np.zeros(len(words.hashes), dtype=bool)
+        return [mix(words.hashes[paired]), *[_runs(words, size, links)[1] for size in range(3, LONGEST + 1)]]
 
     known = Search(words=frequent(Search(), lambda _, words: [mix(words.hashes)]))
     known = known._replace(pairs=frequent(known, lambda known, words: [_runs(words, 2, known.links(words))[1]]))

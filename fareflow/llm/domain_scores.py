@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.tables import read_table
+from fareflow.llm.tables import bound_batches, read_table
 from fareflow.llm.tallies import BLOCKS_TYPE, BUCKET_BYTES, added, blocks, cuts, pack, parts_of, unpack, unpack_keys
 from fareflow.llm.text import chunks, mix, row_of, text_bytes, words_of
 from fareflow.operators.joins import broadcast_if_small
@@ -127,6 +127,7 @@ def document_losses(docs: DataFrame, lot_bytes: int = LOT_BYTES, bucket_bytes: i
     count as often as they occur and know each other. A text without words has null
     losses. Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     lots, buckets = parts_of(docs, "text", lot_bytes), parts_of(docs, "text", bucket_bytes)
     kind = docs.schema["doc_id"].dataType.simpleString()
     sizes = corpus_sizes(docs, buckets)

@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 BATCH_BYTES = "4m"
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let batches that go to Python hold ``BATCH_BYTES`` at most, or one longer row, from now on in this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def text_udf(function: Callable, returns: str) -> Callable[..., Column]:
     """``function`` over Arrow arrays as a column function, for columns that may hold long texts.
 
     It sets the session's ``spark.sql.execution.arrow.maxBytesPerBatch``.
     """
-    SparkSession.getActiveSession().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    bound_batches(SparkSession.getActiveSession())
     return F.arrow_udf(function, returns)
 
 
