@@ -145,6 +145,11 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents whose language is clear; those that the identification rejects go."""
+    """The documents whose language is clear; those that the identification rejects go.
+
+    Where no document has a language to learn from, nothing can be told and all stay.
+    """
     dictionaries = fit_dictionaries(docs)
+    if not dictionaries:
+        return docs
     return docs.where(~language(F.col("text"), dictionaries)["rejected"])

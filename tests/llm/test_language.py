@@ -1,6 +1,7 @@
 """Language identification: held-out accuracy on invented vocabularies, and rows without a language."""
 
 import random
+import zlib
 
 import pytest
 
@@ -58,3 +59,26 @@ def test_stage_keeps_columns_and_clear_documents(spark):
     left = g.keep_identified(spark, docs, "")
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == set(range(20))
     assert g.keep_identified(spark, docs.limit(0), "").count() == 0
+
+
+def test_all_documents_stay_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert g.keep_identified(spark, docs, "").count() == 2
+
+
+def test_held_out_documents_teach_nothing(spark, tmp_root):
+    """Every label of a document that is held out is wrong here."""
+    words = {"en": "the quick brown fox jumps over a lazy dog and ", "de": "der schnelle braune fuchs springt über den faulen hund und "}
+    other = {"en": "de", "de": "en"}
+    rows = []
+    for i in range(200):
+        true = "en" if i % 2 else "de"
+        held = zlib.crc32(str(i).encode()) % 5 == 0
+        rows.append((i, words[true] * 3 + str(i), other[true] if held else true))
+    rows += [(None, "the fox", None), (900, "123", "en"), (901, None, "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_root}/documents.parquet")
+    found = {r["doc_id"]: r for r in g.predict_languages(spark, tmp_root).collect()}
+    assert len(found) == len(rows) and found[900]["lang_pred"] == found[901]["lang_pred"] == "und"
+    for i in range(200):
+        assert found[i]["held_out"] == (zlib.crc32(str(i).encode()) % 5 == 0)
+        assert found[i]["lang_pred"] == ("en" if i % 2 else "de")
