@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.functions.columns import round_half_away
+from fareflow.functions.columns import round_half_away, rounded_sum
 from fareflow.functions.predicates import PICKUP, REJECT_REASONS, is_valid_trip, reject_reason
 from fareflow.operators.joins import broadcast_if_small, with_zone
 from fareflow.sources.schema import RAW_TRIP_COLUMNS
@@ -251,16 +251,16 @@ def negative_amount_summary(raw: DataFrame) -> DataFrame:
         .groupBy("source_file", "payment_type")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            round_half_away(F.sum("total_amount"), 2).alias("total_usd"),
-            round_half_away(F.sum("fare_amount"), 2).alias("fare_usd"),
+            rounded_sum("total_amount").alias("total_usd"),
+            rounded_sum("fare_amount").alias("fare_usd"),
         )
         .orderBy(F.col("source_file").asc_nulls_last(), F.col("payment_type").asc_nulls_last())
     )
 
 
 NEGATIVE_AMOUNT_SUMMARY_SQL = """
-SELECT source_file, payment_type, COUNT(*) AS rows, ROUND(SUM(total_amount), 2) AS total_usd,
-  ROUND(SUM(fare_amount), 2) AS fare_usd
+SELECT source_file, payment_type, COUNT(*) AS rows, CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(24, 6))), 2) AS DOUBLE) AS total_usd,
+  CAST(ROUND(SUM(CAST(fare_amount AS DECIMAL(24, 6))), 2) AS DOUBLE) AS fare_usd
 FROM taxi_trips WHERE total_amount < 0 GROUP BY 1, 2 ORDER BY source_file, payment_type NULLS LAST
 """
 

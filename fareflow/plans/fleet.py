@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareflow.functions.columns import airport_label, day_type, rounded_mean, rounded_quotient, rounded_sum
 from fareflow.functions.predicates import is_valid_trip
 from fareflow.operators.cleaning import DURATION, MIN_MINUTES, SIGMAS, mean_and_deviation
-from fareflow.operators.intervals import peak_open_by_date
+from fareflow.operators.intervals import longest_gaps, peak_open_by_date
 from fareflow.session import checkpoint_root
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -75,6 +75,17 @@ def peak_concurrent_trips(clean: DataFrame) -> DataFrame:
     return found.select(F.col("date").alias("trip_date"), F.col("peak").alias("peak_trips"), "peak_at").orderBy("trip_date")
 
 
+def trip_gap_by_vendor(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per meter vendor and delivered month the longest stretch without any pickup, and the month's pickups."""
+    pickups = raw.where(f"VendorID is not null and {PICKUP} is not null")
+    gaps = longest_gaps(pickups, "VendorID", PICKUP, catalog.select(F.col("trip_month").alias("month")))
+    parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    seconds = " + ".join(f"cast(extract({part} from gap_end - gap_start) as bigint) * {size}" for part, size in parts.items())
+    return gaps.select(
+        "VendorID", F.col("month").alias("trip_month"), F.col("events").alias("pickups"), "gap_start", "gap_end", F.expr(seconds).alias("gap_seconds")
+    ).orderBy("VendorID", "trip_month")
+
+
 def threshold_restatement_by_month(valid: DataFrame, catalog: DataFrame) -> DataFrame:
     """How each further month moves the duration threshold, and how many trips of earlier months it restates.
 

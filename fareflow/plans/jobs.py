@@ -263,6 +263,11 @@ def threshold_restatement_by_month(spark: SparkSession, tables_dir: str) -> Data
     return fleet.threshold_restatement_by_month(_valid(t, with_month=True), t.catalog)
 
 
+def trip_gap_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return fleet.trip_gap_by_vendor(t.trips, t.catalog)
+
+
 def near_repeat_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.near_repeat_trips(_tables(spark, tables_dir).trips)
 

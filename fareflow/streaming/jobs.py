@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fareflow.functions.columns import round_half_away, rounded_quotient
+from fareflow.functions.columns import rounded_quotient, rounded_sum
 from fareflow.functions.predicates import PICKUP, is_valid_trip
 from fareflow.operators import cleaning, quality
 from fareflow.operators.sessions import gap_sessions
@@ -194,7 +194,7 @@ def hourly_windows(stream: DataFrame, out_root: str) -> DataFrame:
     agg = (
         stream.where(is_valid_trip())
         .groupBy(F.window(PICKUP, "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("trips"), rounded_sum("total_amount").alias("revenue"))
     )
     _run_complete(agg, out_root, f"{out_root}/_checkpoints/hourly")
     snap = latest_snapshot(stream.sparkSession, out_root, "w struct<start:timestamp_ntz,end:timestamp_ntz>, trips long, revenue double")
@@ -202,7 +202,7 @@ def hourly_windows(stream: DataFrame, out_root: str) -> DataFrame:
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         "trips",
-        round_half_away("revenue", 2).alias("revenue_usd"),
+        F.col("revenue").alias("revenue_usd"),
     ).orderBy("window_start")
 
 
@@ -213,7 +213,7 @@ def zone_totals(stream: DataFrame, out_root: str) -> DataFrame:
         .groupBy("PULocationID")
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.sum("total_amount").alias("revenue"),
+            rounded_sum("total_amount").alias("revenue"),
             F.max(PICKUP).alias("last_pickup"),
         )
     )
@@ -222,7 +222,7 @@ def zone_totals(stream: DataFrame, out_root: str) -> DataFrame:
         stream.sparkSession, out_root, "PULocationID long, trips long, revenue double, last_pickup timestamp_ntz"
     )
     return snap.select(
-        "PULocationID", "trips", round_half_away("revenue", 2).alias("revenue_usd"), "last_pickup"
+        "PULocationID", "trips", F.col("revenue").alias("revenue_usd"), "last_pickup"
     ).orderBy(F.col("trips").desc(), F.col("PULocationID").asc_nulls_last())
 
 

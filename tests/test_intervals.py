@@ -6,7 +6,7 @@ from statistics import mean, stdev
 
 from fareflow.operators import cleaning
 from fareflow.plans import fleet
-from tests.helpers import raw_frame, trip
+from tests.helpers import BASE, raw_frame, trip
 
 DAY = timedelta(days=1)
 
@@ -55,3 +55,21 @@ def test_percentiles_are_durations_of_trips(spark):
     rows = [trip(PULocationID=1, DOLocationID=2, minutes=m) for m in (5, 5, 5, 90, 90, 91)]
     found = fleet.zone_pair_travel_time(cleaning.valid_trips(raw_frame(spark, rows)), min_trips=6)
     assert [(r["p50_min"], r["p90_min"]) for r in found.collect()] == [(5.0, 91.0)]
+
+
+def test_longest_gaps_equal_a_walk_over_sorted_pickups(spark):
+    rng = random.Random(8)
+    months = [datetime(2024, m, 1) for m in (1, 2, 4, 12)]
+    rows = [(v, datetime(2023, 12, 30) + timedelta(seconds=rng.randrange(70 * 86400), microseconds=rng.choice([0, 1]))) for v in (1, 1, 1, 2) for _ in range(60)]
+    rows += [(6, datetime(2020, 1, 1)), (None, months[0]), (2, months[1]), (2, None)] + rows[:30]
+    raw = raw_frame(spark, [trip(VendorID=v, tpep_pickup_datetime=at, tpep_dropoff_datetime=BASE) for v, at in rows])
+    catalog = spark.createDataFrame([(str(i), m.date()) for i, m in enumerate([*months, months[0]])], "file_name string, trip_month date")
+    expected = []
+    for v in (1, 2, 6):
+        for start in months:
+            end = (start + 31 * DAY).replace(day=1)
+            own = sorted(at for o, at in rows if o == v and at and start <= at < end)
+            edges = [start, *own, end]
+            gap, first = max(((b - a), -i) for i, (a, b) in enumerate(zip(edges, edges[1:])))
+            expected.append((v, start.date(), len(own), edges[-first], edges[-first] + gap, gap // timedelta(seconds=1)))
+    assert [tuple(r) for r in fleet.trip_gap_by_vendor(raw, catalog).collect()] == expected
