@@ -44,6 +44,8 @@ def write_report_csv(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
+        # Quotes inside text are doubled, as spreadsheets and BI tools expect.
+        .option("escape", '"')
         .csv(path)
     )
 
@@ -60,7 +62,7 @@ def read_back_counts(
     known = columns or {}
 
     def _read(name: str, path: str) -> DataFrame:
-        reader = spark.read.option("header", True)
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
         if name in known:
             reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in known[name]]))
         return reader.csv(path).select(F.lit(name).alias("report_name"))

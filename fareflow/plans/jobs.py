@@ -420,6 +420,20 @@ def export_reports(spark: SparkSession, tables_dir: str, warehouse_root: str | N
     return warehouse_main_run(spark, tables_dir, warehouse_root)
 
 
+def checked_report_release(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Run the seven reports, check their totals against the tables, and publish all of them or none."""
+    t, wh = _tables(spark, tables_dir), _warehouse(spark, warehouse_root)
+    wh.ensure_built(t.trips, t.catalog, t.zones)
+    return wh.release_reports()
+
+
+def dashboard_extract(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Write sums of clean trips by month, hour, day type, zone, payment and trip type as CSV for dashboards."""
+    t, wh = _tables(spark, tables_dir), _warehouse(spark, warehouse_root)
+    wh.ensure_built(t.trips, t.catalog, t.zones)
+    return wh.export_dashboard()
+
+
 def full_refresh(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Rebuild every table from every landed file, export the reports, and count the tables."""
     t = _tables(spark, tables_dir)

@@ -20,7 +20,8 @@ Layout under the warehouse root::
     trips/<run>/source_month=YYYY-MM-DD/       quarantine/<run>/source_month=.../
     stats/<run>/                               trips_clean/<run>/source_month=.../
     zones/<run>/                               audit/<run>/{schema_profile,file_rows}/
-    exports/<run>/<report>/                    _commits/<seq>-<run>/
+    exports/<run>/<report>/                    dashboard/<run>/{trips,zones}/
+    _commits/<seq>-<run>/
 
 Stopping at any point leaves either an uncommitted folder, which is ignored
 and rebuilt, or a committed table; a restart therefore neither trusts a
@@ -39,12 +40,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareflow.functions.columns import AIRPORT_TRIP
 from fareflow.operators import cleaning, quality
 from fareflow.operators.joins import with_source_month
 from fareflow.operators.rollup import trip_rollup
 from fareflow.plans import reports
+from fareflow.plans.export import read_back_counts, write_report_csv
 from fareflow.plans.snapshots import CommitLog
-from fareflow.session import new_run_id, run_concurrently
+from fareflow.session import checkpoint_root, new_run_id, run_concurrently
 from fareflow.sources import landed
 from fareflow.sources.schema import RAW_TRIP_SCHEMA, STATS_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
 
@@ -394,23 +397,18 @@ class Warehouse:
             "q6_airport_zone": reports.airport_zone_detail_from_rollup(r, zones),
         }
 
-    def export_reports(self) -> DataFrame:
-        """Run the seven reports and write each as one headed CSV.
+    def _computed_reports(self) -> dict[str, DataFrame]:
+        """The seven reports, computed and checkpointed.
 
-        Six reports come from one rollup of trips_clean, checkpointed once.
-        All reports are computed and checkpointed first; the CSV files are
-        written only once every report has succeeded, into a new export
-        folder that the commit then makes current. Returns one row per
-        report with the rows read back from its file.
+        One scan of trips_clean feeds six reports: the rollup is bounded by its
+        key ranges, not by the trips, and is kept for the report jobs.
         """
-        from fareflow.plans.export import read_back_counts, write_report_csv
-        from fareflow.session import checkpoint_root
-
         checkpoint_root(self.spark)
-        # One scan of trips_clean feeds six reports: the rollup is bounded by
-        # its key ranges, not by the trips, and is kept for the report jobs.
         rollup = trip_rollup(self.trips_clean()).checkpoint()
-        computed = run_concurrently({name: df.checkpoint for name, df in self.reports(rollup).items()})
+        return run_concurrently({name: df.checkpoint for name, df in self.reports(rollup).items()})
+
+    def _publish(self, computed: dict[str, DataFrame]) -> dict[str, str]:
+        """Write each report as one headed CSV into a new export folder, then make that folder current."""
         folder = self._folder("exports")
         paths = {name: f"{folder}/{name}" for name in REPORT_NAMES}
         run_concurrently(
@@ -419,8 +417,77 @@ class Warehouse:
         st = self.state()
         st["export"] = {"dir": folder, "reports": paths}
         self._commit(st)
+        return paths
+
+    def export_reports(self) -> DataFrame:
+        """Run the seven reports and write each as one headed CSV.
+
+        The CSV files are written only once every report has succeeded. Returns
+        one row per report with the rows read back from its file.
+        """
+        computed = self._computed_reports()
+        paths = self._publish(computed)
         return read_back_counts(self.spark, paths, {name: computed[name].columns for name in REPORT_NAMES})
 
+    def release_reports(self) -> DataFrame:
+        """Run the seven reports and publish them only if their totals agree with the tables.
+
+        Returns one row per report: the trips it accounts for, the number it is
+        held against, and whether it passed. If any fails, the published files
+        stay as they were.
+        """
+        computed = self._computed_reports()
+        checks = self._report_checks(computed)
+        if all(passed for *_, passed in checks):
+            self._publish(computed)
+        schema = "report_name string, report_total long, expected_total long, passed boolean"
+        return self.spark.createDataFrame(checks, schema).orderBy("report_name")
+
+    def _report_checks(self, computed: dict[str, DataFrame]) -> list[tuple[str, int, int, bool]]:
+        """Name, total, expected total and verdict of each report.
+
+        What is expected is counted from the tables, not from the rollup that the
+        reports share. Reports that leave trips out may only stay below it.
+        """
+        anomalies, airport = "q4_anomaly_detection", "q6_airport_compare"
+        sums = {
+            name: df.agg(F.count(F.lit(1)) if name == anomalies else F.sum("total_trips")) for name, df in computed.items()
+        }
+        sums["trips"] = self.trips().agg(F.count(F.lit(1)))
+        sums["clean"] = self.trips_clean().agg(F.count(F.lit(1)))
+        sums["tipped"] = self.trips_clean().agg(F.count("tip_amount"))
+        sums["airport"] = computed[airport].where(F.col("trip_type") == AIRPORT_TRIP).agg(F.sum("total_trips"))
+        found = {name: row[0] or 0 for name, row in run_concurrently({name: df.first for name, df in sums.items()}).items()}
+        equal = {"q1_demand_pattern": "clean", "q3_tip_analysis": "tipped", "q5_weekday_weekend": "clean", airport: "clean"}
+        at_most = {
+            "q2_revenue_zone": found["clean"],
+            anomalies: found["trips"] - found["clean"],
+            "q6_airport_zone": found["airport"],
+        }
+        checks = [(name, found[name], found[of], found[name] == found[of]) for name, of in equal.items()]
+        return checks + [(name, found[name], limit, found[name] <= limit) for name, limit in at_most.items()]
+
+    def export_dashboard(self) -> DataFrame:
+        """Write the additive dashboard table and, beside it, the zone lookup, each as one headed CSV.
+
+        Both go to a new folder, which then replaces the former one as the
+        current extract. Returns the extract.
+        """
+        checkpoint_root(self.spark)
+        extract = reports.dashboard_extract(self.trips_clean()).checkpoint()
+        folder = self._folder("dashboard")
+        paths = {"trips": f"{folder}/trips", "zones": f"{folder}/zones"}
+        write_report_csv(extract, paths["trips"])
+        write_report_csv(self.zones().orderBy("LocationID"), paths["zones"])
+        st = self.state()
+        st["dashboard"] = paths
+        self._commit(st)
+        return extract
+
+    def current_dashboard(self) -> dict[str, str]:
+        """Folders of the current extract: ``trips`` and ``zones``."""
+        return self.state().get("dashboard", {})
+
     def current_export(self) -> dict[str, str]:
         return self.state().get("export", {}).get("reports", {})
 

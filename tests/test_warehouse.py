@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareflow.plans import jobs
 from fareflow.plans.export import write_report_csv
 from fareflow.plans.warehouse import Warehouse
-from fareflow.sources.tables import MissingColumnError, TripTables, read_raw_trips
+from fareflow.sources.tables import MissingColumnError, TripTables, read_raw_trips, read_zones_csv
 from tests.helpers import raw_frame, trip, zones_frame
 
 
@@ -75,6 +75,51 @@ def test_export_runs_the_seven_reports(spark, small_dir, tmp_root):
     assert header == "pickup_hour,day_type,total_trips,moving_avg_3hr"
 
 
+def test_reports_are_released_only_if_all_checks_pass(spark, odd_dir, tmp_root, monkeypatch):
+    checks = jobs.checked_report_release(spark, odd_dir, tmp_root).collect()
+    wh = Warehouse(spark, tmp_root)
+    published = wh.current_export()
+    assert [r["report_name"] for r in checks] == sorted(published) and all(r["passed"] for r in checks)
+    expected = {r["report_name"]: r["expected_total"] for r in checks}
+    clean = wh.trips_clean()
+    assert expected["q1_demand_pattern"] == expected["q2_revenue_zone"] == clean.count()
+    assert expected["q3_tip_analysis"] == clean.where("tip_amount is not null").count()
+    assert expected["q4_anomaly_detection"] == wh.trips().count() - clean.count()
+    assert expected["q6_airport_zone"] == clean.where("airport_fee > 0").count()
+
+    # One report loses an hour: nothing may be published, the other six included.
+    whole = Warehouse.reports
+    short = lambda self, rollup=None: {
+        name: df.where("pickup_hour <> 12") if name == "q1_demand_pattern" else df for name, df in whole(self, rollup).items()
+    }
+    monkeypatch.setattr(Warehouse, "reports", short)
+    failed = [r["report_name"] for r in Warehouse(spark, tmp_root).release_reports().collect() if not r["passed"]]
+    assert failed == ["q1_demand_pattern"]
+    assert Warehouse(spark, tmp_root).current_export() == published
+    monkeypatch.undo()
+    wh.release_reports()
+    assert Warehouse(spark, tmp_root).current_export() != published
+
+
+def test_dashboard_files_give_the_reports_back(spark, small_dir, tmp_root):
+    extract = jobs.dashboard_extract(spark, small_dir, tmp_root)
+    wh = Warehouse(spark, tmp_root)
+    paths = wh.current_dashboard()
+    written = spark.read.option("header", True).schema(extract.schema).csv(paths["trips"])
+    assert written.count() == extract.count()
+    demand = written.groupBy("pickup_hour", "day_type").agg(F.sum("total_trips")).collect()
+    report = jobs.hourly_demand(spark, small_dir).select("pickup_hour", "day_type", "total_trips").collect()
+    assert sorted(map(tuple, demand)) == sorted(map(tuple, report))
+    assert sorted(map(tuple, read_zones_csv(spark, paths["zones"]).collect())) == sorted(map(tuple, wh.zones().collect()))
+
+
+def test_zone_names_are_exported_unchanged(spark, tmp_root):
+    # Made-up names with everything a CSV field can hold.
+    zones = zones_frame(spark, [(1, "N/A", ' a, "b" \\ ', None), (2, "NULL", "two\nlines", ""), (3, "C\\", '"', "x")])
+    write_report_csv(zones, f"{tmp_root}/zones")
+    assert sorted(map(tuple, read_zones_csv(spark, f"{tmp_root}/zones").collect())) == sorted(map(tuple, zones.collect()))
+
+
 def _delivered(spark, files):
     """Made-up catalog rows: (file name, month) each."""
     rows = [(name, month, "2024-03-01 00:00:00", 10) for name, month in files]
