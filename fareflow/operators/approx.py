@@ -1,6 +1,6 @@
 """Approximate and bounded-memory aggregates.
 
-Quantiles use Spark's mergeable quantile sketch (``percentile_approx``) and
+Quantiles of durations use Spark's mergeable quantile sketch (``percentile_approx``) and
 distinct counts its HyperLogLog++ sketch (``approx_count_distinct``). Both
 are partial aggregates: each task builds a small sketch and only sketches
 cross the shuffle, so a hot group costs no more than a cold one.
@@ -8,7 +8,7 @@ cross the shuffle, so a hot group costs no more than a cold one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.columns import tip_percent
@@ -54,14 +54,26 @@ def distinct_routes_by_month(valid: DataFrame) -> DataFrame:
 
 
 def zone_fare_medians(clean: DataFrame) -> DataFrame:
-    """Approximate median total and tip percentage per pickup zone ID (NULL ID its own row)."""
-    tip = F.when(F.col("tip_amount").isNotNull(), tip_percent("tip_amount", "fare_amount"))
+    """Median total and tip percentage per pickup zone ID (NULL ID its own row), each the value of one of the trips.
+
+    Trips are first counted per zone and value, in every task and then over all.
+    Running counts go over different values only, however many trips a zone has.
+    """
+    tip = tip_percent("tip_amount", "fare_amount")
+    values = clean.select("PULocationID", F.posexplode(F.array("total_amount", tip)).alias("measure", "value"))
+    counted = values.groupBy("PULocationID", "measure", "value").count()
+    of_measure = Window.partitionBy("PULocationID", "measure")
+    known = F.when(F.col("value").isNotNull(), F.col("count"))
+    ranked = counted.withColumns(
+        {"n": F.sum(known).over(of_measure), "up_to": F.sum("count").over(of_measure.orderBy(F.col("value").asc_nulls_last()))}
+    )
+    median = lambda measure: F.min(F.when((F.col("measure") == measure) & (F.col("up_to") * 2 >= F.col("n")), F.col("value")))
     return (
-        clean.groupBy("PULocationID")
+        ranked.groupBy("PULocationID")
         .agg(
-            F.count(F.lit(1)).alias("total_trips"),
-            F.percentile_approx("total_amount", 0.5, QUANTILE_ACCURACY).cast("double").alias("median_total_usd"),
-            F.percentile_approx(tip, 0.5, QUANTILE_ACCURACY).cast("double").alias("median_tip_pct"),
+            F.sum(F.when(F.col("measure") == 0, F.col("count"))).alias("total_trips"),
+            median(0).alias("median_total_usd"),
+            median(1).alias("median_tip_pct"),
         )
         .orderBy(F.col("total_trips").desc(), F.col("PULocationID").asc_nulls_last())
     )

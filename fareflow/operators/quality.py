@@ -91,10 +91,15 @@ GROUP BY source_file ORDER BY source_file
 def duplicate_rows_by_file(raw: DataFrame) -> DataFrame:
     """Exact repeats per file: rows equal in every column, NULLs equal to NULLs.
 
-    Rows are first counted per distinct value (a partial aggregate per task),
-    then summarised per file.
+    Rows are known by a 128-bit digest of all columns, so what is shuffled is a
+    file name and two numbers a row. They are first counted per digest (a partial
+    aggregate per task), then summarised per file. Two different rows among a
+    trillion share a digest with a probability of about one in 10^14.
     """
-    copies = raw.groupBy(*RAW_TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    # Hashes pass over NULLs, so each value goes in with a flag that says whether it is one.
+    cells = [x for c in RAW_TRIP_COLUMNS for x in (F.col(c).isNull(), F.col(c))]
+    digest = [F.xxhash64(*cells).alias("_a"), F.xxhash64(F.lit(1), *cells).alias("_b")]
+    copies = raw.groupBy("source_file", *digest).agg(F.count(F.lit(1)).alias("_n"))
     return (
         copies.groupBy("source_file")
         .agg(

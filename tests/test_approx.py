@@ -1,5 +1,6 @@
 from fareflow.operators import approx, cleaning
 from fareflow.sources.tables import TripTables
+from tests.helpers import raw_frame, trip
 
 
 def test_quantiles_fall_within_their_rank_band(spark, mid_dir):
@@ -47,3 +48,11 @@ def test_zone_medians_fall_within_their_rank_band(spark, odd_dir):
         lo = sum(1 for x in values if x < v)
         hi = sum(1 for x in values if x <= v)
         assert lo - 0.01 * m <= m / 2 <= hi + 0.01 * m
+
+
+def test_zone_medians_are_values_of_the_zone(spark):
+    # Zone 1: totals 1, 2, 2, 9 and one unknown, tips of 10 % and 50 %. Zone 2 has no totals at all.
+    rows = [trip(total_amount=a, tip_amount=t) for a, t in [(1.0, 1.0), (2.0, 5.0), (2.0, None), (9.0, None), (None, None)]]
+    rows += [trip(PULocationID=None, total_amount=3.0, tip_amount=0.0), trip(PULocationID=2, total_amount=None, tip_amount=None)]
+    found = approx.zone_fare_medians(cleaning.valid_trips(raw_frame(spark, rows))).collect()
+    assert [tuple(r) for r in found] == [(1, 5, 2.0, 10.0), (2, 1, None, None), (None, 1, 3.0, 0.0)]

@@ -2,7 +2,10 @@
 
 import pytest
 
-from fareflow.plans import jobs
+from fareflow.operators import quality
+from fareflow.plans import jobs, models
+from fareflow.sources.tables import read_raw_trips, trips_path
+from tests.helpers import raw_frame, trip
 
 
 def _plan(df) -> str:
@@ -44,3 +47,19 @@ def test_anomaly_top_k_avoids_a_full_sort(spark, small_dir):
 def test_threshold_is_a_scalar_subquery_not_a_join(spark, small_dir):
     text = _formatted(jobs.hourly_demand(spark, small_dir))
     assert "Subquery" in text and "NestedLoopJoin" not in text
+
+
+def test_repeated_rows_are_counted_by_digest(spark, small_dir):
+    text = _formatted(quality.duplicate_rows_by_file(read_raw_trips(spark, trips_path(small_dir))))
+    shuffled = [line for line in text.splitlines() if "hashpartitioning" in line]
+    assert shuffled and all("fare_amount" not in line for line in shuffled)
+
+
+def test_zone_medians_need_no_sort_of_the_trips(spark, small_dir):
+    text = _formatted(jobs.approx_zone_fare_median(spark, small_dir))
+    assert "ObjectHashAggregate" not in text and "SortAggregate" not in text
+
+
+def test_zone_profiles_scan_the_trips_once(spark, tmp_root):
+    raw_frame(spark, [trip()]).selectExpr("*", "12L as pickup_hour").write.parquet(f"{tmp_root}/trips")
+    assert _formatted(models.zone_profiles(spark.read.parquet(f"{tmp_root}/trips"))).count("Scan parquet") == 2  # once in the tree, once in the list below it
