@@ -75,3 +75,25 @@ def gap_sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 10) ->
         "session_end",
         "trips",
     )
+
+
+def merged_sessions(sessions: DataFrame, key: str) -> DataFrame:
+    """Sessions of several sets of events as those of all events together.
+
+    Takes and returns the columns of ``gap_sessions``. Two sessions of a key join
+    where one begins no later than the other ends. Within one set they lie more
+    than the gap apart, so a key has at most as many as fit into its time span,
+    however many events it has.
+    """
+    in_order = Window.partitionBy(key).orderBy("session_start", "session_end")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.coalesce(F.col("session_start") > F.max("session_end").over(before), F.lit(True))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.max(F.when(F.col("_opens"), F.col("session_start"))).over(so_far)
+    return (
+        sessions.withColumn("_opens", opens)
+        .withColumn("_first", first)
+        .groupBy(key, "_first")
+        .agg(F.max("session_end").alias("session_end"), F.sum("trips").alias("trips"))
+        .select(key, F.col("_first").alias("session_start"), "session_end", "trips")
+    )

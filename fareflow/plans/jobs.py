@@ -530,8 +530,7 @@ def streaming_raw_dedup(spark: SparkSession, tables_dir: str, output_root: str |
 def streaming_pickup_sessions(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     from fareflow.streaming import jobs as streaming
 
-    path = streaming.pickup_events(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-pickups", output_root))
-    return streaming.pickup_sessions(spark, path)
+    return streaming.pickup_sessions(_trip_stream(spark, tables_dir), _stream_out(spark, "stream-pickups", output_root))
 
 
 def streaming_file_ingest(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ sinks:
 * append outputs use the Parquet file sink, whose commit log makes each
   batch visible exactly once, even after a restart;
 * running aggregates use complete mode, and each batch's full result is
-  written to a new snapshot folder recorded in a commit log.
+  written to a new snapshot folder recorded in a commit log;
+* pickup sessions merge each batch into the last snapshot in the same way.
 
 Late rows are never dropped: aggregates carry no watermark and keep every
 group in the state store, which is partitioned by group key across the
@@ -25,7 +26,7 @@ from pyspark.sql.streaming import DataStreamReader
 from fareflow.functions.columns import rounded_quotient, rounded_sum
 from fareflow.functions.predicates import PICKUP, is_valid_trip
 from fareflow.operators import cleaning, quality
-from fareflow.operators.sessions import gap_sessions
+from fareflow.operators.sessions import gap_sessions, merged_sessions
 from fareflow.plans.snapshots import CommitLog
 from fareflow.session import new_run_id
 from fareflow.sources.schema import RAW_TRIP_SCHEMA, TRIP_COLUMNS
@@ -35,7 +36,7 @@ ALERT_SCHEMA = (
     "VendorID long, tpep_pickup_datetime timestamp_ntz, PULocationID long, trip_distance double, fare_amount double, "
     "trip_duration_min long, alert_kind string"
 )
-PICKUP_SCHEMA = "PULocationID long, tpep_pickup_datetime timestamp_ntz"
+SESSION_SCHEMA = "PULocationID long, session_start timestamp_ntz, session_end timestamp_ntz, trips long"
 
 # Keeps state on each executor's disk rather than in its memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -166,24 +167,36 @@ def dedup_raw(stream: DataFrame, out_root: str) -> str:
     return path
 
 
-def pickup_events(stream: DataFrame, out_root: str) -> str:
-    """Append (zone, pickup time) of arriving valid trips, the input of pickup sessions."""
-    events = stream.where(is_valid_trip()).select("PULocationID", PICKUP)
-    path = f"{out_root}/pickups"
-    _run_append(events, path, f"{out_root}/_checkpoints/pickups")
-    return path
-
-
-def pickup_sessions(spark: SparkSession, events_path: str, gap_minutes: int = 10) -> DataFrame:
-    """Sessions per pickup zone over every pickup received so far.
+def pickup_sessions(stream: DataFrame, out_root: str, gap_minutes: int = 10) -> DataFrame:
+    """Sessions per pickup zone over all valid pickups so far.
 
-    Recomputed from the stored pickups, so a late row merges into whatever
-    sessions its time falls in.
+    Only the sessions are kept. Each batch's pickups form sessions of their own,
+    which are then merged into the stored ones, so a late row joins whatever
+    sessions its time falls in and no pickup is read twice.
     """
-    events = spark.read.schema(PICKUP_SCHEMA).parquet(events_path)
-    return gap_sessions(events, "PULocationID", PICKUP, gap_minutes).orderBy(
-        F.col("PULocationID").asc_nulls_last(), "session_start"
+    spark, log = stream.sparkSession, CommitLog(stream.sparkSession, out_root)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = log.latest()
+        if latest and latest[1]["batch_id"] >= batch_id:
+            return  # Merged before a restart.
+        found = gap_sessions(batch, "PULocationID", PICKUP, gap_minutes)
+        if latest:
+            found = merged_sessions(found.unionByName(spark.read.schema(SESSION_SCHEMA).parquet(latest[1]["dir"])), "PULocationID")
+        folder = f"{out_root}/snapshots/{batch_id:012d}-{new_run_id()}"
+        found.write.mode("errorifexists").parquet(folder)
+        log.commit({"batch_id": batch_id, "dir": folder}, latest[0] if latest else None)
+
+    (
+        stream.where(is_valid_trip())
+        .select("PULocationID", PICKUP)
+        .writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/sessions")
+        .foreachBatch(merge)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
     )
+    return latest_snapshot(spark, out_root, SESSION_SCHEMA).orderBy(F.col("PULocationID").asc_nulls_last(), "session_start")
 
 
 # ---------------------------------------------------------------- running aggregates
@@ -291,7 +304,6 @@ __all__ = [
     "ingest_landed_files",
     "ingest_trips",
     "ingested_by_file",
-    "pickup_events",
     "pickup_sessions",
     "table_stream",
     "trip_stream",

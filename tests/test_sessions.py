@@ -1,7 +1,7 @@
 import random
 from datetime import datetime, timedelta
 
-from fareflow.operators.sessions import gap_sessions
+from fareflow.operators.sessions import gap_sessions, merged_sessions
 
 
 def _brute(events, gap):
@@ -46,3 +46,15 @@ def test_equal_times_join_and_a_single_event_is_one_session(spark):
     df = spark.createDataFrame(events, "PULocationID long, t timestamp_ntz")
     got = sorted(tuple(r) for r in gap_sessions(df, "PULocationID", "t").collect())
     assert got == [(5, t, t + timedelta(minutes=20), 3), (6, t, t + timedelta(minutes=10), 1)]
+
+
+def test_merged_sessions_of_parts_equal_those_of_all_events(spark):
+    rnd = random.Random(9)
+    base = datetime(2024, 3, 9, 22, 0)
+    # Times on a five-minute grid, so that many gaps are exactly ten minutes.
+    events = [(rnd.choice([1, 2, None]), base + timedelta(minutes=5 * rnd.randrange(900))) for _ in range(500)]
+    merged = None
+    for part in (events[:200], events[200:210], events[210:]):
+        own = gap_sessions(spark.createDataFrame(part, "k long, t timestamp_ntz"), "k", "t", 10)
+        merged = own if merged is None else merged_sessions(merged.union(own), "k")
+    assert sorted((tuple(r) for r in merged.collect()), key=repr) == _brute(events, timedelta(minutes=10))
