@@ -45,6 +45,8 @@ LEVEL = 3
 KNOWN_WORDS = 1_500_000
 # New words that are encoded in one call.
 LOT = 500
+# Punctuation after a word, which has IDs of its own.
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{}~"
 
 
 def open_folder(uri: str) -> tuple[pa.fs.FileSystem, str]:
@@ -144,8 +146,9 @@ class WordEncoder:
     """Token IDs of whole texts, encoding every distinct word once.
 
     The vocabulary's rules split texts at white space and compare ASCII letters in
-    lower case, so a text's IDs are those of its words. Texts with special tokens,
-    which are told apart by case, keep theirs.
+    lower case, so a text's IDs are those of its words. They never join a letter or
+    digit to punctuation, so a word and the marks after it are encoded apart. Texts
+    with special tokens, which are told apart by case, keep theirs.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -166,9 +169,16 @@ class WordEncoder:
             self.known.clear()
         new = set(chain.from_iterable(split)).difference(self.known)
         with_bar = [w for w in new if b"|" in w]
-        new = list(new.difference(with_bar))
+        new.difference_update(with_bar)
+        marked = [w for w in new if w[-1] in MARKS]
+        stems = [w.rstrip(MARKS) for w in marked]
+        ended = [(w, stem, w[len(stem) :]) for w, stem in zip(marked, stems) if stem[-1:].isalnum()]
+        new.difference_update([w for w, _, _ in ended])
+        new.update([stem for _, stem, _ in ended], [marks for _, _, marks in ended])
+        new = list(new.difference(self.known))
         for lot in [*([w] for w in with_bar), *(new[i : i + LOT] for i in range(0, len(new), LOT))]:
             self.known.update(zip(lot, self._encode_lot(lot)))
+        self.known.update((w, self.known[stem] + self.known[marks]) for w, stem, marks in ended)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
     def _encode_lot(self, words: list[bytes]) -> list[bytes]:

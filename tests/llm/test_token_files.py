@@ -40,7 +40,7 @@ class Sized(io.BytesIO):
 
 def odd_texts():
     rng = random.Random(2)
-    words = ["The", "naïve", "CAFÉ", "don't", "I'LL", "...", "!!x", "42nd", "日本", "é", "ΟΔΟΣ", "İ", "<|endoftext|>", "<|ENDOFTEXT|>", "a<|startoftext|>b"]
+    words = ["The", "naïve", "CAFÉ", "don't", "I'LL", "...", "!!x", "42nd", "42nd).", "it's!'", "Café.", "x|.", "日本", "é", "ΟΔΟΣ", "İ", "<|endoftext|>", "<|ENDOFTEXT|>", "a<|startoftext|>b"]
     gaps = [" ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", ", "]
     texts = ["".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.randrange(1, 40))) for _ in range(80)]
     return [None, "", " \n", *texts, "long " * 50_000]
