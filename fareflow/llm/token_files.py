@@ -27,7 +27,7 @@ import pyarrow.fs
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from fareflow.llm.tables import key_bounds, read_table, with_range
 from fareflow.llm.text import chunks, text_bytes
@@ -45,6 +45,8 @@ LEVEL = 3
 KNOWN_WORDS = 1_500_000
 # New words that are encoded in one call.
 LOT = 500
+# How the vocabulary marks the last token of a word.
+WORD_END = "</w>"
 # Punctuation after a word, which has IDs of its own.
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{}~"
 
@@ -156,6 +158,11 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
         (self.bar,) = self.tokenizer.encode("|", add_special_tokens=False).ids
+        # Words of a to z alone need no rules but white space, and their last ID shows where they end.
+        self.letters = Tokenizer.from_str(vocabulary)
+        self.letters.normalizer, self.letters.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
+        self.ends = np.zeros(self.letters.get_vocab_size(), dtype=bool)
+        self.ends[[i for token, i in self.letters.get_vocab().items() if token.endswith(WORD_END)]] = True
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The IDs of each text; none for a null or empty one."""
@@ -175,12 +182,22 @@ class WordEncoder:
         ended = [(w, stem, w[len(stem) :]) for w, stem in zip(marked, stems) if stem[-1:].isalnum()]
         new.difference_update([w for w, _, _ in ended])
         new.update([stem for _, stem, _ in ended], [marks for _, _, marks in ended])
-        new = list(new.difference(self.known))
-        for lot in [*([w] for w in with_bar), *(new[i : i + LOT] for i in range(0, len(new), LOT))]:
+        new = new.difference(self.known)
+        simple = [w for w in new if w.isalpha() and w.islower()]
+        other = list(new.difference(simple))
+        for i in range(0, len(simple), LOT):
+            self.known.update(zip(simple[i : i + LOT], self._encode_letters(simple[i : i + LOT])))
+        for lot in [*([w] for w in with_bar), *(other[i : i + LOT] for i in range(0, len(other), LOT))]:
             self.known.update(zip(lot, self._encode_lot(lot)))
         self.known.update((w, self.known[stem] + self.known[marks]) for w, stem, marks in ended)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
+    def _encode_letters(self, words: list[bytes]) -> list[bytes]:
+        """The IDs of each word, for words of a to z alone."""
+        ids = np.array(self.letters.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
+        raw, cuts = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+        return [raw[a:b] for a, b in zip([0, *cuts], cuts)]
+
     def _encode_lot(self, words: list[bytes]) -> list[bytes]:
         """The IDs of each word. Several are encoded as one text, with bars between them, which costs less than one by one."""
         ids = np.array(self.tokenizer.encode(b" | ".join(words).decode(), add_special_tokens=False).ids, "<u4")
