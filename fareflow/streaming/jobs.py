@@ -1,9 +1,9 @@
 """Structured Streaming jobs over arriving trip rows and landed files.
 
 Every job reads its source with a file stream (new files are picked up as
-they land; ``max_files_per_trigger`` sets the batch size), keeps its progress
-and state in a checkpoint folder, and writes only through fault-tolerant
-sinks:
+they land, as many in one batch as fit into ``BATCH_BYTES``), keeps its
+progress and state in a checkpoint folder, and writes only through
+fault-tolerant sinks:
 
 * append outputs use the Parquet file sink, whose commit log makes each
   batch visible exactly once, even after a restart;
@@ -42,21 +42,35 @@ SESSION_SCHEMA = "PULocationID long, session_start timestamp_ntz, session_end ti
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _reader(spark: SparkSession, schema, max_files_per_trigger: int, file_glob: str | None) -> DataStreamReader:
-    r = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+# Waiting files that one batch takes in. A batch has a fixed cost, the larger the more state a job keeps,
+# so their number must follow the size of what arrives and not the number of files it comes in.
+BATCH_BYTES = 1 << 30
+
+
+def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None, file_glob: str | None) -> DataStreamReader:
+    r = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        r = r.option("maxBytesPerTrigger", BATCH_BYTES)
     if file_glob:
         r = r.option("pathGlobFilter", file_glob)
     return r
 
 
 def trip_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int = 1, file_glob: str | None = None
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
 ) -> DataFrame:
-    """Raw trip rows arriving as Parquet files under ``source``."""
+    """Raw trip rows arriving as Parquet files under ``source``.
+
+    A batch takes in ``max_files_per_trigger`` files, or up to ``BATCH_BYTES`` when no number is given.
+    """
     return _reader(spark, RAW_TRIP_SCHEMA, max_files_per_trigger, file_glob).parquet(source)
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def table_stream(
+    spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The rows of one table of a table directory, as they arrive.
 
     A table that is a folder of part files is watched itself. A table in a single
