@@ -118,7 +118,7 @@ def latest_snapshot(spark: SparkSession, out_root: str, schema) -> DataFrame:
     return spark.read.parquet(latest[1]["dir"])
 
 
-# ---------------------------------------------------------------- append jobs
+# ---------------------------------------------------------------- landed files
 
 
 def ingest_trips(stream: DataFrame, catalog: DataFrame, out_root: str) -> tuple[str, str]:
@@ -171,13 +171,18 @@ def duration_alerts(stream: DataFrame, stats: DataFrame, out_root: str) -> str:
 def dedup_raw(stream: DataFrame, out_root: str) -> str:
     """Append the first copy of every distinct raw row; later repeats are dropped.
 
-    The state holds one entry per distinct row, keyed by the whole row, so a
-    repeat arriving long after its first copy is still recognised. It outgrows
-    memory, so the session is set to keep state on disk.
+    The state holds one entry per distinct row, so a repeat arriving long after
+    its first copy is still recognised. An entry is the row's digest of 128 bits,
+    a small part of the row's own size. All of them outgrow memory, so the session
+    is set to keep state on disk.
     """
-    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    conf = stream.sparkSession.conf
+    conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Counting the entries costs a second lookup for every row that is added.
+    conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
     path = f"{out_root}/distinct"
-    _run_append(stream.dropDuplicates(), path, f"{out_root}/_checkpoints/distinct")
+    distinct = stream.select("*", *quality.row_digest()).dropDuplicates(["_a", "_b"]).drop("_a", "_b")
+    _run_append(distinct, path, f"{out_root}/_checkpoints/distinct")
     return path
 
 
@@ -213,7 +218,7 @@ def pickup_sessions(stream: DataFrame, out_root: str, gap_minutes: int = 10) ->
     return latest_snapshot(spark, out_root, SESSION_SCHEMA).orderBy(F.col("PULocationID").asc_nulls_last(), "session_start")
 
 
-# ---------------------------------------------------------------- running aggregates
+# ---------------------------------------------------------------- landed files
 
 
 def hourly_windows(stream: DataFrame, out_root: str) -> DataFrame:
