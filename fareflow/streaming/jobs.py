@@ -190,31 +190,41 @@ def pickup_sessions(stream: DataFrame, out_root: str, gap_minutes: int = 10) ->
     """Sessions per pickup zone over all valid pickups so far.
 
     Only the sessions are kept. Each batch's pickups form sessions of their own,
-    which are then merged into the stored ones, so a late row joins whatever
-    sessions its time falls in and no pickup is read twice.
+    which are stored beside the earlier ones. When all that waits is taken in, the
+    stored sessions are merged once, so a late row joins whatever sessions its time
+    falls in, no pickup is read twice, and no batch rewrites what others found.
     """
     spark, log = stream.sparkSession, CommitLog(stream.sparkSession, out_root)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def store(found: DataFrame, batch_id: int) -> str:
+        folder = f"{out_root}/snapshots/{batch_id:012d}-{new_run_id()}"
+        found.write.mode("errorifexists").parquet(folder)
+        return folder
+
+    def add(batch: DataFrame, batch_id: int) -> None:
         latest = log.latest()
         if latest and latest[1]["batch_id"] >= batch_id:
-            return  # Merged before a restart.
-        found = gap_sessions(batch, "PULocationID", PICKUP, gap_minutes)
+            return  # Stored before a restart.
+        folder = store(gap_sessions(batch, "PULocationID", PICKUP, gap_minutes), batch_id)
         if latest:
-            found = merged_sessions(found.unionByName(spark.read.schema(SESSION_SCHEMA).parquet(latest[1]["dir"])), "PULocationID")
-        folder = f"{out_root}/snapshots/{batch_id:012d}-{new_run_id()}"
-        found.write.mode("errorifexists").parquet(folder)
-        log.commit({"batch_id": batch_id, "dir": folder}, latest[0] if latest else None)
+            log.commit({**latest[1], "batch_id": batch_id, "unmerged": [*latest[1].get("unmerged", []), folder]}, latest[0])
+        else:
+            log.commit({"batch_id": batch_id, "dir": folder})
 
     (
         stream.where(is_valid_trip())
         .select("PULocationID", PICKUP)
         .writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/sessions")
-        .foreachBatch(merge)
+        .foreachBatch(add)
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
+    latest = log.latest()
+    if latest and latest[1].get("unmerged"):
+        batch_id, folders = latest[1]["batch_id"], [latest[1]["dir"], *latest[1]["unmerged"]]
+        merged = merged_sessions(spark.read.schema(SESSION_SCHEMA).parquet(*folders), "PULocationID")
+        log.commit({"batch_id": batch_id, "dir": store(merged, batch_id)}, latest[0])
     return latest_snapshot(spark, out_root, SESSION_SCHEMA).orderBy(F.col("PULocationID").asc_nulls_last(), "session_start")
 
 
