@@ -9,7 +9,7 @@ fault-tolerant sinks:
   batch visible exactly once, even after a restart;
 * running aggregates use complete mode, and each batch's full result is
   written to a new snapshot folder recorded in a commit log;
-* pickup sessions merge each batch into the last snapshot in the same way.
+* pickup sessions are stored batch by batch and merged into one snapshot at the end of a run.
 
 Late rows are never dropped: aggregates carry no watermark and keep every
 group in the state store, which is partitioned by group key across the
@@ -28,7 +28,7 @@ from fareflow.functions.predicates import PICKUP, is_valid_trip
 from fareflow.operators import cleaning, quality
 from fareflow.operators.sessions import gap_sessions, merged_sessions
 from fareflow.plans.snapshots import CommitLog
-from fareflow.session import new_run_id
+from fareflow.session import new_run_id, run_concurrently
 from fareflow.sources.schema import RAW_TRIP_SCHEMA, TRIP_COLUMNS
 
 
@@ -118,20 +118,24 @@ def latest_snapshot(spark: SparkSession, out_root: str, schema) -> DataFrame:
     return spark.read.parquet(latest[1]["dir"])
 
 
-# ---------------------------------------------------------------- landed files
+# ---------------------------------------------------------------- append jobs
 
 
 def ingest_trips(stream: DataFrame, catalog: DataFrame, out_root: str) -> tuple[str, str]:
     """Append valid rows with derived columns to ``trips`` and invalid rows to ``quarantine``.
 
     Trips also carry their ``source_file``. Two queries over the same source, each with its own checkpoint, so each
-    output is exactly once and a restart resumes where it stopped.
+    output is exactly once and a restart resumes where it stopped. They run side by side.
     """
     trips = cleaning.valid_trips(stream, catalog).select(*TRIP_COLUMNS, "source_file")
     bad = quality.quarantine(stream)
     trips_path, q_path = f"{out_root}/trips", f"{out_root}/quarantine"
-    _run_append(trips, trips_path, f"{out_root}/_checkpoints/trips", ["source_month"])
-    _run_append(bad, q_path, f"{out_root}/_checkpoints/quarantine")
+    run_concurrently(
+        {
+            "trips": lambda: _run_append(trips, trips_path, f"{out_root}/_checkpoints/trips", ["source_month"]),
+            "quarantine": lambda: _run_append(bad, q_path, f"{out_root}/_checkpoints/quarantine"),
+        }
+    )
     return trips_path, q_path
 
 
@@ -228,7 +232,7 @@ def pickup_sessions(stream: DataFrame, out_root: str, gap_minutes: int = 10) ->
     return latest_snapshot(spark, out_root, SESSION_SCHEMA).orderBy(F.col("PULocationID").asc_nulls_last(), "session_start")
 
 
-# ---------------------------------------------------------------- landed files
+# ---------------------------------------------------------------- running aggregates
 
 
 def hourly_windows(stream: DataFrame, out_root: str) -> DataFrame:
