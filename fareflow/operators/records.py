@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.predicates import DROPOFF, PICKUP
 from fareflow.operators.joins import broadcast_if_small
+from fareflow.session import checkpoint_root
 from fareflow.sources.schema import RAW_TRIP_COLUMNS
 
 NEAR_SECONDS = 120
 NEAR_CENTS = 100
 SAMPLE_SIZE = 100
 SEED = 20240101
+# The more bins, the fewer receipts are put in order: about one in so many.
+BINS_PER_DRAW = 100
 
 
 def near_repeat_trips(raw: DataFrame, seconds: int = NEAR_SECONDS, cents: int = NEAR_CENTS) -> DataFrame:
@@ -45,21 +48,41 @@ def receipt_audit_sample(raw: DataFrame, sample_size: int = SAMPLE_SIZE, seed: i
     Each receipt waits for a random time that is the shorter the larger its total,
     and the first ones are drawn. The time comes from a hash of the row and the seed,
     so it does not depend on where the row stands. Of equal rows only the earliest
-    times are made, one after another, as no more can be drawn.
+    times are made, one after another, as no more can be drawn. Only rows that may
+    be among the first are grouped and put in order.
     """
     values = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in RAW_TRIP_COLUMNS]
     receipts = raw.where("total_amount > 0").withColumn("row", F.xxhash64(*values))
-    groups = receipts.groupBy("source_file", "row").agg(F.count(F.lit(1)).alias("copies"), F.first("total_amount").alias("amount"))
 
-    def wait(i):
+    def wait(i, amount):
         chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("row"), i), 11) + F.lit(0.5)) / F.lit(2.0**53)
-        return -F.log(chance) / (F.col("amount") * (F.col("copies") - i + 1))
+        return -F.log(chance) / amount
 
-    times = F.transform(F.sequence(F.lit(1).cast("long"), F.least("copies", F.lit(sample_size))), wait)
+    early = _early_receipts(receipts, wait(F.lit(1).cast("long"), F.col("total_amount")), sample_size)
+    groups = early.groupBy("source_file", "row").agg(F.count(F.lit(1)).alias("copies"), F.first(F.struct(*RAW_TRIP_COLUMNS)).alias("receipt"))
+    counts = F.sequence(F.lit(1).cast("long"), F.least("copies", F.lit(sample_size)))
+    times = F.transform(counts, lambda i: wait(i, F.col("receipt.total_amount") * (F.col("copies") - i + 1)))
     summed = F.transform(times, lambda _, i: F.aggregate(F.slice(times, 1, i + 1), F.lit(0.0), lambda a, x: a + x))
-    drawn = groups.select("source_file", "row", F.posexplode(F.when(F.col("copies") > 1, summed).otherwise(times)).alias("copy", "time"))
+    drawn = groups.select("source_file", "row", "receipt", F.posexplode(F.when(F.col("copies") > 1, summed).otherwise(times)).alias("copy", "time"))
     order = Window.partitionBy("source_file").orderBy("time", "row", "copy")
     first = drawn.withColumn("draw", F.row_number().over(order).cast("long")).where(F.col("draw") <= sample_size)
-    rows = receipts.join(broadcast_if_small(first.select("source_file", "row").distinct()), ["source_file", "row"], "left_semi")
-    rows = rows.dropDuplicates(["source_file", "row"])
-    return rows.join(first, ["source_file", "row"]).select(*RAW_TRIP_COLUMNS, "draw").orderBy("source_file", "draw")
+    return first.select("receipt.*", "draw").orderBy("source_file", "draw")
+
+
+def _early_receipts(receipts: DataFrame, alone: Column, sample_size: int) -> DataFrame:
+    """The receipts that may be among the first ``sample_size`` of their file, with all their copies.
+
+    ``alone`` is the time that a row waits if it has no copies; with n copies the first
+    of them waits an n-th of it. Rows are dealt into bins by their hash. The earliest
+    rows of ``sample_size`` bins are as many different receipts, so nothing later than
+    the last of them is drawn. A row has at most as many copies as its bin has rows.
+    """
+    timed = receipts.withColumns({"alone": alone, "bin": F.pmod("row", F.lit(BINS_PER_DRAW * sample_size))})
+    bins = timed.groupBy("source_file", "bin").agg(F.count(F.lit(1)).alias("n"), F.min("alone").alias("earliest"))
+    checkpoint_root(receipts.sparkSession)
+    bins = bins.checkpoint()
+    last = bins.groupBy("source_file").agg(F.get(F.sort_array(F.collect_list("earliest")), F.lit(sample_size - 1)).alias("last"))
+    # A little later than the bound, as times are rounded. Files with fewer bins have no bound.
+    bounds = bins.join(last, "source_file").select("source_file", "bin", (F.col("last") * F.col("n") * F.lit(1 + 1e-9)).alias("bound"))
+    may_be_drawn = F.col("bound").isNull() | (F.col("alone") <= F.col("bound"))
+    return timed.join(broadcast_if_small(bounds), ["source_file", "bin"]).where(may_be_drawn)

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from fareflow.operators import records
 from tests.helpers import BASE, raw_frame, trip
 
@@ -53,3 +55,16 @@ def test_larger_amounts_are_drawn_in_proportion(spark):
     assert sum(first.values()) == 3000
     for amount, share in ((30.0, 0.3), (10.0, 0.2), (50.0, 0.5)):
         assert abs(first[amount] / 3000 - share) < 0.04
+
+
+def test_a_small_sample_puts_few_receipts_in_order_and_draws_the_same(spark):
+    rows = [trip(total_amount=float(1 + i % 60), trip_distance=float(i)) for i in range(1, 3001)]
+    rows += [trip(total_amount=9.0, trip_distance=0.5)] * 300
+    all_rows = raw_frame(spark, rows).repartition(3)
+    everything = [tuple(r) for r in records.receipt_audit_sample(all_rows, sample_size=3300).collect()]
+    assert Counter(r[:-1] for r in everything) == Counter(rows)
+    assert [tuple(r) for r in records.receipt_audit_sample(all_rows, sample_size=20).collect()] == everything[:20]
+    hashed = all_rows.withColumn("row", F.xxhash64("trip_distance"))
+    early = records._early_receipts(hashed, F.col("trip_distance") / F.col("total_amount"), sample_size=20)
+    copies = early.where("trip_distance = 0.5").count()
+    assert copies == 300 and 20 <= early.count() - copies < 600
