@@ -46,6 +46,9 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 # so their number must follow the size of what arrives and not the number of files it comes in.
 BATCH_BYTES = 1 << 30
 
+# What one task of an ingest takes in. A batch then keeps many cores busy, and a task has memory to sort its rows by month.
+TASK_BYTES = 32 << 20
+
 
 def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None, file_glob: str | None) -> DataStreamReader:
     r = spark.readStream.schema(schema)
@@ -130,12 +133,18 @@ def ingest_trips(stream: DataFrame, catalog: DataFrame, out_root: str) -> tuple[
     trips = cleaning.valid_trips(stream, catalog).select(*TRIP_COLUMNS, "source_file")
     bad = quality.quarantine(stream)
     trips_path, q_path = f"{out_root}/trips", f"{out_root}/quarantine"
-    run_concurrently(
-        {
-            "trips": lambda: _run_append(trips, trips_path, f"{out_root}/_checkpoints/trips", ["source_month"]),
-            "quarantine": lambda: _run_append(bad, q_path, f"{out_root}/_checkpoints/quarantine"),
-        }
-    )
+    conf, setting = stream.sparkSession.conf, "spark.sql.files.maxPartitionBytes"
+    before = conf.get(setting)
+    conf.set(setting, TASK_BYTES)
+    try:
+        run_concurrently(
+            {
+                "trips": lambda: _run_append(trips, trips_path, f"{out_root}/_checkpoints/trips", ["source_month"]),
+                "quarantine": lambda: _run_append(bad, q_path, f"{out_root}/_checkpoints/quarantine"),
+            }
+        )
+    finally:
+        conf.set(setting, before)
     return trips_path, q_path
 
 
