near_repeat_trips: leave out lone trips before comparing

Symptom: near_repeat_trips read the trips twice and shuffled every record several times, though few records have another one close to them.
Evidence: Over 4.2 million trips (0.09 GB) it read 8.4 million rows, wrote 962 MB of shuffle data and took 969 CPU seconds a GB.
Fix: Records are shuffled once by vendor, zones and a stretch of time, and those without another one within two minutes are dropped there. Only the rest is counted and compared, as before.
Effect: at 1 GB of input CPU 1358 -> 674 s, shuffle 10.24 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.91 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 570 -> 306 MB; at 6 GB of input CPU 8183 -> 4083 s, shuffle 61.06 -> 22.64 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 5.45 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 1525 -> 772 s, shuffle 10.14 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.90 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 570 -> 487 MB.

@@ -12,6 +12,8 @@ from fareflow.sources.schema import RAW_TRIP_COLUMNS
 
 NEAR_SECONDS = 120
 NEAR_CENTS = 100
+# The longer a stretch of time, the fewer records lie near its edges: about two in so many.
+REACHES_PER_STRETCH = 100
 SAMPLE_SIZE = 100
 SEED = 20240101
 # The more bins, the fewer receipts are put in order: about one in so many.
@@ -21,27 +23,46 @@ BINS_PER_DRAW = 100
 def near_repeat_trips(raw: DataFrame, seconds: int = NEAR_SECONDS, cents: int = NEAR_CENTS) -> DataFrame:
     """Records with near repeats, and their number: same vendor and zones, pickups and totals close together.
 
-    Exact copies count as one record. Records are first counted by vendor, zones,
-    pickup and total, and each such point is compared with those of its own time
-    slot and the two beside it.
+    Exact copies count as one record. Records without any other close in time are
+    left out first. The others are counted by vendor, zones, pickup and total, and
+    each record is compared with such points of its own time slot and the two beside it.
     """
     shown = ["VendorID", PICKUP, DROPOFF, "PULocationID", "DOLocationID", "total_amount", "source_file"]
     same = ["VendorID", "PULocationID", "DOLocationID"]
     whole = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in RAW_TRIP_COLUMNS]).alias("whole")
-    records = raw.where(" and ".join(f"{c} is not null" for c in (*same, PICKUP, "total_amount"))).select(*shown, whole).distinct()
-    points = records.withColumn("cents", F.round(F.round("total_amount", 2) * 100).cast("long"))
-    key = [*same, PICKUP, "cents"]
-    counted = points.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     day = F.datediff(F.to_date(PICKUP), F.lit("1970-01-01").cast("date")).cast("long")
-    slot = F.floor((day * 86400 + F.hour(PICKUP) * 3600 + F.minute(PICKUP) * 60 + F.second(PICKUP)) / seconds)
-    own = counted.withColumn("slot", slot)
-    other = own.select(*same, F.col(PICKUP).alias("at"), F.col("cents").alias("amount"), "n", F.explode(F.array(*[F.col("slot") + i for i in (-1, 0, 1)])).alias("slot"))
+    second = day * 86400 + F.hour(PICKUP) * 3600 + F.minute(PICKUP) * 60 + F.second(PICKUP)
+    full = raw.where(" and ".join(f"{c} is not null" for c in (*same, PICKUP, "total_amount"))).select(*shown, whole)
+    records = _close_in_time(full, same, second, seconds).distinct()
+    # With the same filter and columns in all that is made of them, the records are read and shuffled once.
+    points = records.withColumns({"cents": F.round(F.round("total_amount", 2) * 100).cast("long"), "slot": F.floor(second / seconds)})
+    points = points.where("cents is not null and slot is not null")
+    key = [*same, "slot", PICKUP, "cents"]
+    own = points.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    beside = F.explode(F.array(*[F.col("slot") + i for i in (-1, 0, 1)])).alias("slot")
+    other = own.select(*same, F.col(PICKUP).alias("at"), F.col("cents").alias("amount"), F.col("n").alias("others"), beside)
     reach = F.make_dt_interval(secs=F.lit(seconds))
     near = F.col("at").between(F.col(PICKUP) - reach, F.col(PICKUP) + reach) & (F.abs(F.col("amount") - F.col("cents")) <= cents)
-    found = own.drop("n").join(other, [*same, "slot"]).where(near).groupBy(*key).agg((F.sum("n") - 1).alias("near_repeats"))
+    found = own.join(other, [*same, "slot"]).where(near).groupBy(*key, "n").agg((F.sum("others") - 1).alias("near_repeats"))
     return points.join(found.where("near_repeats > 0"), key).select(*shown, "near_repeats")
 
 
+def _close_in_time(records: DataFrame, same: list[str], second: Column, seconds: int) -> DataFrame:
+    """The records that may have another one with equal ``same`` columns within ``seconds``.
+
+    Each is compared with the one before and the one after it in a stretch of time,
+    so a busy pair of zones is dealt to many tasks. Records near the edge of a
+    stretch all stay, as their neighbours may lie beyond it.
+    """
+    length = seconds * REACHES_PER_STRETCH
+    order = Window.partitionBy(*same, F.floor(second / length)).orderBy(PICKUP)
+    reach = F.make_dt_interval(secs=F.lit(seconds))
+    beside = {"before": F.lag(PICKUP).over(order), "after": F.lead(PICKUP).over(order)}
+    edge = ~F.pmod(second, F.lit(length)).between(seconds, length - seconds - 1)
+    close = (F.col("before") >= F.col(PICKUP) - reach) | (F.col("after") <= F.col(PICKUP) + reach)
+    return records.withColumns(beside).where(edge | close).drop(*beside)
+
+
 def receipt_audit_sample(raw: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """``sample_size`` receipts of each file, drawn one after another with a chance in proportion to their total.
 

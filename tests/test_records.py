@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -34,6 +34,32 @@ def test_near_repeats_equal_a_comparison_of_all_records(spark):
     assert found == expected and len(found) > 50
 
 
+def test_near_repeats_are_found_across_the_edges_of_stretches(spark):
+    """Pairs of pickups around an edge: those 120 seconds apart are near repeats, those 121 seconds apart are not."""
+    stretch = records.NEAR_SECONDS * records.REACHES_PER_STRETCH
+    edge = datetime(1970, 1, 1) + timedelta(seconds=stretch * 142_000)
+    rows = []
+    for i in range(122):
+        first = edge - timedelta(seconds=i)
+        rows += [trip(PULocationID=i, tpep_pickup_datetime=first + timedelta(seconds=s)) for s in (0, 120)]
+        rows += [trip(PULocationID=1000 + i, tpep_pickup_datetime=first + timedelta(seconds=s)) for s in (0, 121)]
+    found = records.near_repeat_trips(raw_frame(spark, rows)).collect()
+    assert sorted((r["PULocationID"], r["near_repeats"]) for r in found) == [(i, 1) for i in range(122) for _ in range(2)]
+
+
+def test_near_repeats_read_the_trips_once_and_drop_lone_records_early(spark, tmp_root):
+    at = lambda minutes: BASE + timedelta(minutes=minutes)
+    rows = [trip(PULocationID=i, tpep_pickup_datetime=at(m)) for i in range(50) for m in (10, 40)]
+    raw_frame(spark, rows + [trip(PULocationID=7, tpep_pickup_datetime=at(11))]).write.parquet(f"{tmp_root}/trips")
+    trips = spark.read.parquet(f"{tmp_root}/trips")
+    found = records.near_repeat_trips(trips)
+    assert [r["PULocationID"] for r in found.collect()] == [7, 7]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
+    second = F.unix_timestamp(F.col("tpep_pickup_datetime").cast("timestamp"))
+    assert records._close_in_time(trips, ["VendorID", "PULocationID", "DOLocationID"], second, records.NEAR_SECONDS).count() == 2
+
+
 def test_a_sample_depends_on_rows_and_seed_alone(spark):
     rng = random.Random(6)
     rows = [trip(total_amount=rng.choice([None, -1.0, 0.0, *range(1, 50)]) and float(rng.randrange(1, 50)), trip_distance=float(i), source_file=rng.choice("ab")) for i in range(300)]
