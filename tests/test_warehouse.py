@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from fareflow.operators import quality
 from fareflow.plans import jobs
 from fareflow.plans.export import write_report_csv
 from fareflow.plans.warehouse import Warehouse
@@ -166,6 +167,29 @@ def test_table_jobs_register_their_tables(spark, small_dir, tmp_root):
     assert fares["distinct_values"] == spark.table("trips").select("fare_amount").distinct().count()
 
 
+def test_a_profile_tells_values_of_each_type_apart(spark):
+    at = datetime(2024, 3, 1)
+    rows = [
+        (0.0, at, 2**53, "a", at.date()), (-0.0, at, 2**53 + 1, "A", at.date()), (float("nan"), at.replace(microsecond=1), None, "", None),
+        (float("nan"), None, 2**53, None, None), (None, None, None, "a ", None), (0.1 + 0.2, at, 0, "a", at.date()), (0.3, at, 0, "a", at.date()),
+    ]
+    schema = "amount double, time timestamp_ntz, number long, text string, day date"
+    spark.createDataFrame(rows, schema).createOrReplaceTempView("odd_values")
+    spark.createDataFrame([], "amount double").createOrReplaceTempView("no_rows")
+    profile = quality.table_profile(spark, ("odd_values", "no_rows"))
+    assert [tuple(r) for r in profile.collect()] == [
+        ("no_rows", 1, "amount", 0, 0, 0),
+        ("odd_values", 1, "amount", 7, 1, 4),
+        ("odd_values", 2, "time", 7, 2, 2),
+        ("odd_values", 3, "number", 7, 2, 3),
+        ("odd_values", 4, "text", 7, 1, 4),
+        ("odd_values", 5, "day", 7, 3, 1),
+    ]
+    # Amounts and times are compared as they are, not as text.
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert "cast(number#" in plan and "cast(amount#" not in plan and "cast(time#" not in plan and "cast((amount#" not in plan
+
+
 def test_zones_come_back_from_csv_as_delivered(spark, tmp_root):
     # Made-up names with everything a CSV field can hold.
     text = 'LocationID,Borough,Zone,service_zone\n1,"N/A"," a, ""b"" \\ ",\n2,"NULL","two\nlines",""\n'
