@@ -237,10 +237,13 @@ class Warehouse:
         kept = {n: meta for n, meta in known.items() if meta["month"] not in months}
         tables["trips"] = {**tables.get("trips", {"months": {}}), "files": kept | {n: listed[n] for n in names}}
         if months:
-            arrived = F.col("source_file").isin(names)
-            if NO_MONTH in months and drop_missing:
-                arrived = arrived | F.col("source_file").isNull() | ~F.col("source_file").isin(list(listed))
-            subset = raw.where(arrived)
+            staying = sorted(set(listed) - set(names))
+            if not drop_missing:
+                subset = raw.where(F.col("source_file").isin(names))
+            elif staying:
+                subset = raw.where(F.col("source_file").isNull() | ~F.col("source_file").isin(staying))
+            else:
+                subset = raw
             lookup = self.spark.createDataFrame(
                 [(n, None if listed[n]["month"] == NO_MONTH else listed[n]["month"]) for n in names],
                 "file_name string, trip_month string",

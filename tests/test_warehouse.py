@@ -154,6 +154,20 @@ def test_two_files_of_one_month_and_files_outside_the_catalog_all_stay(spark, tm
     assert held() == [("2024-01-01", 2), ("2024-02-01", 2), ("None", 4)]
 
 
+def test_a_full_build_takes_every_row_without_comparing_file_names(spark, tmp_root, monkeypatch):
+    taken, whole = [], quality.quarantine
+    monkeypatch.setattr(quality, "quarantine", lambda rows: taken.append(rows) or whole(rows))
+    raw = raw_frame(spark, [trip(source_file=n, fare_amount=f) for n in ("a", "b", "stray", None) for f in (1.0, -1.0)])
+    catalog = _delivered(spark, [("a", "2024-01-01"), ("b", "2024-02-01")])
+    wh = Warehouse(spark, tmp_root)
+    wh.write_trips(raw, catalog)
+    wh.write_trips(raw, catalog, ["b"])
+    wh.write_trips(raw, catalog, ["b"], drop_missing=False)
+    assert [{r["source_file"] for r in rows.collect()} for rows in taken] == [{"a", "b", "stray", None}, {"b", "stray", None}, {"b"}]
+    assert ["Filter" in rows._jdf.queryExecution().optimizedPlan().toString() for rows in taken] == [False, True, True]
+    assert (wh.trips().count(), wh.quarantine().count()) == (4, 4)
+
+
 def test_table_jobs_register_their_tables(spark, small_dir, tmp_root):
     for job, name in ((jobs.build_trips, "trips"), (jobs.build_trips_clean, "trips_clean"), (jobs.load_zones, "zones")):
         found = job(spark, small_dir, f"{tmp_root}/{name}")
